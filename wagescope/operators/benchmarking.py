@@ -57,16 +57,22 @@ def approx_market_stats(postings: DataFrame, accuracy: int = APPROX_ACCURACY) ->
                     F.col(q)[2].cast("double").alias("market_p75"), "count"))
 
 
-def offer_percentiles(offers: DataFrame, postings: DataFrame, key: list[str],
+def market_value_counts(postings: DataFrame) -> DataFrame:
+    """Rows per (JobTitle, Location, SalaryMid): the market reduced to its distinct salaries."""
+    return _markets(postings).groupBy(*MARKET_KEYS, "SalaryMid").agg(F.count(F.lit(1)).alias("rows"))
+
+
+def offer_percentiles(offers: DataFrame, value_counts: DataFrame, key: list[str],
                       role: str, location: str, salary: str) -> DataFrame:
     """Per offer ``key``: MarketPercentile = 100 x market rows with SalaryMid <= salary / market rows.
 
-    Offers without a market or without a salary get null.
+    ``value_counts`` is :func:`market_value_counts`. Offers without a market or
+    without a salary get null.
     """
     inner = [f"_key{i}" for i in range(len(key))]
-    values = (_markets(postings).groupBy(*MARKET_KEYS, "SalaryMid")
-              .agg(F.count(F.lit(1)).alias("_w"))
-              .select(*MARKET_KEYS, F.col("SalaryMid").cast("double").alias("_salary"), "_w",
+    values = (value_counts
+              .select(*MARKET_KEYS, F.col("SalaryMid").cast("double").alias("_salary"),
+                      F.col("rows").alias("_w"),
                       *[F.lit(None).cast(offers.schema[k].dataType).alias(i) for k, i in zip(key, inner)],
                       F.lit(False).alias("_offer")))
     asks = (offers.where(F.col(role).isNotNull() & F.col(location).isNotNull()
@@ -93,23 +99,27 @@ def _gaps(df: DataFrame, salary: str) -> DataFrame:
 def benchmarking(offers: DataFrame, postings: DataFrame) -> DataFrame:
     """Each employer offer with its market statistics, gap to the median and percentile."""
     stats = market_stats(postings).withColumnRenamed("JobTitle", "Role")
-    pct = offer_percentiles(offers, postings, ["Role", "Location"], "Role", "Location", "SalaryOffer")
+    pct = offer_percentiles(offers, market_value_counts(postings), ["Role", "Location"],
+                            "Role", "Location", "SalaryOffer")
     out = (offers.join(stats, ["Role", "Location"], "left")
            .join(pct, ["Role", "Location"], "left"))
     out = _gaps(out, "SalaryOffer")
     return out.select(*OFFER_COLUMNS, *MARKET_COLUMNS, "Gap", "GapPct", "MarketPercentile")
 
 
-def benchmark_offer_submissions(submissions: DataFrame, postings: DataFrame,
-                                market: DataFrame | None = None) -> DataFrame:
+def benchmark_offer_submissions(submissions: DataFrame, postings: DataFrame | None = None,
+                                market: DataFrame | None = None,
+                                value_counts: DataFrame | None = None) -> DataFrame:
     """Each submitted offer with its market statistics, gap and percentile.
 
-    Many offers may share a market. ``market`` may pass precomputed
-    :func:`market_stats` (for example a snapshot used by a stream).
+    Many offers may share a market. Either ``postings`` or both precomputed
+    ``market`` (:func:`market_stats`) and ``value_counts``
+    (:func:`market_value_counts`) are given, e.g. a snapshot used by a stream.
     """
     stats = market if market is not None else market_stats(postings)
+    counts = value_counts if value_counts is not None else market_value_counts(postings)
     stats = stats.withColumnRenamed("JobTitle", "role").withColumnRenamed("Location", "location")
-    pct = offer_percentiles(submissions, postings, ["offer_id"], "role", "location", "salary_offer")
+    pct = offer_percentiles(submissions, counts, ["offer_id"], "role", "location", "salary_offer")
     out = (submissions.select("offer_id", "role", "location", "salary_offer")
            .join(stats, ["role", "location"], "left")
            .join(pct, "offer_id", "left"))

@@ -55,11 +55,15 @@ def primary_industry(job_industries: DataFrame, industry_map: DataFrame) -> Data
 
 
 def curate_postings_ordered(raw: DataFrame, companies: DataFrame,
-                            primary: DataFrame) -> DataFrame:
+                            primary: DataFrame, keep_unsalaried: bool = False,
+                            carry: tuple[str, ...] = ()) -> DataFrame:
     """Curated postings plus ``_row`` (raw order) and ``industry_id``.
 
     ``raw`` is the landed advert table (see ``sources.raw.read_raw_postings``);
-    ``primary`` is :func:`primary_industry`.
+    ``primary`` is :func:`primary_industry`. With ``keep_unsalaried`` adverts
+    without a usable salary stay (with null salaries), which incremental merges
+    need to retire a job whose latest version lost its salary. ``carry`` names
+    raw columns passed through unchanged.
     """
     employer = companies.select(
         "company_id",
@@ -86,9 +90,9 @@ def curate_postings_ordered(raw: DataFrame, companies: DataFrame,
         A.with_default(F.col("source"), "LinkedIn").alias("Source"),
         A.remote_type(F.col("work_type")).alias("RemoteType"),
         F.col("Industry"),
-        F.col(ROW), F.col("industry_id"),
+        F.col(ROW), F.col("industry_id"), *[F.col(c) for c in carry],
     )
-    return curated.where(F.col("SalaryMid").isNotNull())
+    return curated if keep_unsalaried else curated.where(F.col("SalaryMid").isNotNull())
 
 
 def curate_postings(raw: DataFrame, companies: DataFrame, primary: DataFrame) -> DataFrame:
