@@ -139,3 +139,337 @@ SELECT JobTitle AS Role, Location, arg_min(SalaryMid, _row) AS SalaryOffer,
        arg_min(PostedDate, _row) AS PostedDate, 'Active' AS Status
 FROM postings GROUP BY JobTitle, Location
 """)
+
+SALARY_COVERAGE = with_curation("""
+SELECT count(*) AS total_rows,
+       count(*) FILTER (WHERE med_salary IS NOT NULL OR max_salary IS NOT NULL OR min_salary IS NOT NULL) AS with_any_salary,
+       count(med_salary) AS med_present, count(max_salary) AS max_present, count(min_salary) AS min_present
+FROM landed
+""")
+
+UPSERT_POSTINGS = with_curation(f"""
+SELECT {POSTING_COLUMNS_SQL} FROM postings
+WHERE _row IN (SELECT arg_max(_row, ingested_at) FROM landed WHERE job_id IS NOT NULL GROUP BY job_id)
+""")
+
+# ---- listings and filter values ---------------------------------------------
+
+LIST_POSTINGS = CURATED_POSTINGS
+LIST_SKILLS = CURATED_SKILLS
+LIST_OFFERS = EMPLOYER_OFFERS
+
+_KNOWN = "Industry IS NOT NULL AND Industry NOT IN ('Unknown', 'nan')"
+
+DISTINCT_INDUSTRIES = with_curation(f"""
+SELECT DISTINCT Industry FROM postings WHERE {_KNOWN} AND Industry <> '' ORDER BY Industry
+""")
+DISTINCT_EXPERIENCE_LEVELS = with_curation("""
+SELECT DISTINCT RoleLevel FROM postings WHERE RoleLevel IS NOT NULL AND RoleLevel NOT IN ('', 'nan')
+ORDER BY RoleLevel
+""")
+DISTINCT_COMPENSATION_TYPES = with_curation("""
+SELECT CompensationType FROM (
+  SELECT CompensationType FROM postings WHERE CompensationType IS NOT NULL AND CompensationType NOT IN ('', 'nan')
+  UNION SELECT 'Yearly' UNION SELECT 'Hourly') ORDER BY CompensationType
+""")
+
+# ---- salary statistics --------------------------------------------------------
+
+def _stats(minmax: bool = True) -> str:
+    cols = ("CAST(quantile_cont(SalaryMid, 0.5) AS DOUBLE) AS median, "
+            "CAST(avg(SalaryMid) AS DOUBLE) AS average, ")
+    if minmax:
+        cols += "min(SalaryMid) AS min, max(SalaryMid) AS max, "
+    return cols + "count(*) AS count"
+
+
+COMPENSATION_DISTRIBUTION = with_curation("""
+SELECT CompensationType, count(*) AS count,
+       100.0::DOUBLE * count(*) / (SELECT count(*) FROM postings) AS percentage,
+       (SELECT count(*) FROM postings) AS total
+FROM postings WHERE CompensationType IS NOT NULL GROUP BY CompensationType
+""")
+
+SALARY_SUMMARY = with_curation("""
+SELECT CAST(quantile_cont(SalaryMid, 0.5) AS DOUBLE) AS median, CAST(avg(SalaryMid) AS DOUBLE) AS average,
+       min(SalaryMin) AS min, max(SalaryMax) AS max,
+       CAST(quantile_cont(SalaryMid, 0.25) AS DOUBLE) AS percentile_25,
+       CAST(quantile_cont(SalaryMid, 0.75) AS DOUBLE) AS percentile_75, count(*) AS count
+FROM postings
+""")
+
+SALARY_BY_ROLE = with_curation(f"""
+SELECT JobTitle, {_stats()} FROM postings GROUP BY JobTitle ORDER BY average DESC, JobTitle
+""")
+SALARY_BY_LOCATION = with_curation(f"""
+SELECT Location, {_stats(False)} FROM postings GROUP BY Location ORDER BY average DESC, Location
+""")
+SALARY_BY_EXPERIENCE_LEVEL = with_curation(f"""
+SELECT RoleLevel, {_stats()} FROM postings WHERE RoleLevel IS NOT NULL AND RoleLevel <> 'nan'
+GROUP BY RoleLevel
+ORDER BY CASE RoleLevel WHEN 'Junior' THEN 1 WHEN 'Mid' THEN 2 WHEN 'Senior' THEN 3 ELSE 4 END, RoleLevel
+""")
+SALARY_BY_INDUSTRY = with_curation(f"""
+SELECT Industry, {_stats()} FROM postings WHERE {_KNOWN} GROUP BY Industry ORDER BY average DESC, Industry
+""")
+TOP_INDUSTRIES = with_curation(f"""
+SELECT Industry, {_stats()} FROM postings WHERE {_KNOWN} GROUP BY Industry
+ORDER BY average DESC, Industry LIMIT 10
+""")
+HIGHEST_PAYING_INDUSTRY = with_curation(f"""
+SELECT Industry AS industry, CAST(avg(SalaryMid) AS DOUBLE) AS salary FROM postings WHERE {_KNOWN}
+GROUP BY Industry ORDER BY salary DESC, industry LIMIT 1
+""")
+
+SALARY_DISTRIBUTION = with_curation("""
+SELECT b.range, count(p.SalaryMid) AS count
+FROM (VALUES (0, '$0-50K', 0, 50000), (1, '$50-75K', 50000, 75000), (2, '$75-100K', 75000, 100000),
+             (3, '$100-125K', 100000, 125000), (4, '$125-150K', 125000, 150000),
+             (5, '$150-175K', 150000, 175000), (6, '$175-200K', 175000, 200000),
+             (7, '$200-250K', 200000, 250000), (8, '$250-300K', 250000, 300000),
+             (9, '$300K+', 300000, 500000)) b(pos, range, lo, hi)
+LEFT JOIN (SELECT SalaryMid FROM postings WHERE SalaryMid BETWEEN 20000 AND 500000) p
+  ON p.SalaryMid <= b.hi AND (b.pos = 0 OR p.SalaryMid > b.lo)
+GROUP BY b.pos, b.range ORDER BY b.pos
+""")
+
+SALARY_TRENDS = with_curation(f"""
+SELECT strftime(PostedDate, '%Y-%m') AS YearMonth, {_stats(False)} FROM postings
+GROUP BY YearMonth ORDER BY YearMonth
+""")
+INDUSTRY_MONTHLY_TRENDS = with_curation(f"""
+SELECT Industry, strftime(PostedDate, '%Y-%m') AS YearMonth, {_stats(False)} FROM postings
+WHERE {_KNOWN} GROUP BY Industry, YearMonth ORDER BY Industry, YearMonth
+""")
+
+_SCORE = ("CASE RoleLevel WHEN 'Entry' THEN 1 WHEN 'Junior' THEN 1 WHEN 'Mid' THEN 3 WHEN 'Senior' THEN 4 "
+          "WHEN 'Lead' THEN 4 WHEN 'Executive' THEN 5 WHEN 'Principal' THEN 5 ELSE 3 END")
+
+EXPERIENCE_SCORE = with_curation(f"""
+SELECT coalesce(CAST(avg({_SCORE}) AS DOUBLE), 0.0) AS average_experience_level FROM postings
+""")
+
+DASHBOARD_CUBE = with_curation("""
+SELECT industry, experience_level, compensation_type, median, average, min, max,
+       percentile_25, percentile_75, count
+FROM (
+  SELECT Industry AS industry, RoleLevel AS experience_level, CompensationType AS compensation_type,
+         CAST(quantile_cont(SalaryMid, 0.5) AS DOUBLE) AS median, CAST(avg(SalaryMid) AS DOUBLE) AS average,
+         min(SalaryMin) AS min, max(SalaryMax) AS max,
+         CAST(quantile_cont(SalaryMid, 0.25) AS DOUBLE) AS percentile_25,
+         CAST(quantile_cont(SalaryMid, 0.75) AS DOUBLE) AS percentile_75, count(*) AS count,
+         grouping(Industry) AS gi, grouping(RoleLevel) AS gl, grouping(CompensationType) AS gc
+  FROM postings GROUP BY CUBE (Industry, RoleLevel, CompensationType))
+WHERE (gi = 1 OR industry IS NOT NULL) AND (gl = 1 OR experience_level IS NOT NULL)
+  AND (gc = 1 OR compensation_type IS NOT NULL)
+""")
+
+_BOUNDED_YEARLY = "CompensationType = 'Yearly' AND SalaryMid BETWEEN 20000 AND 500000"
+_TOP_INDUSTRY = f"""(SELECT Industry AS industry, CAST(avg(SalaryMid) AS DOUBLE) AS salary FROM postings
+  WHERE {_KNOWN} GROUP BY Industry ORDER BY salary DESC, industry LIMIT 1)"""
+
+OVERVIEW_KPIS = with_curation(f"""
+SELECT count(DISTINCT PostingID) AS total_jobs,
+       coalesce((SELECT industry FROM {_TOP_INDUSTRY}), 'N/A') AS highest_paying_industry,
+       coalesce((SELECT salary FROM {_TOP_INDUSTRY}), 0.0) AS highest_paying_salary,
+       coalesce(CAST(avg(SalaryMid) FILTER (WHERE {_BOUNDED_YEARLY}) AS DOUBLE), 0.0) AS average_salary,
+       coalesce(CAST(avg({_SCORE}) AS DOUBLE), 0.0) AS average_experience_level
+FROM postings
+""")
+
+_SKILL_STATS = """(SELECT l.Skills AS skill, sum(l.n) AS frequency, sum(p.pay) / sum(p.rows) AS average_salary
+  FROM (SELECT PostingID, Skills, count(*) AS n FROM skills GROUP BY PostingID, Skills) l
+  JOIN (SELECT PostingID, sum(SalaryMid) AS pay, count(*) AS rows FROM postings GROUP BY PostingID) p
+    ON p.PostingID = l.PostingID
+  GROUP BY l.Skills)"""
+
+HIGHEST_PAYING_SKILL = with_curation(f"""
+SELECT skill, CAST(average_salary AS DOUBLE) AS salary FROM {_SKILL_STATS}
+ORDER BY salary DESC, skill LIMIT 1
+""")
+TOP_SKILLS = with_curation(f"""
+SELECT skill, frequency, coalesce(CAST(average_salary AS DOUBLE), 0.0) AS average_salary FROM {_SKILL_STATS}
+ORDER BY frequency DESC, skill LIMIT 20
+""")
+RANKED_SKILLS = with_curation(f"""
+SELECT CAST(row_number() OVER (ORDER BY frequency DESC, skill) AS INTEGER) AS rank, skill, frequency,
+       coalesce(CAST(average_salary AS DOUBLE), 0.0) AS average_salary
+FROM {_SKILL_STATS} ORDER BY frequency DESC, skill LIMIT 10
+""")
+
+SALARY_INSIGHTS_KPIS = with_curation(f"""
+SELECT coalesce(CAST(quantile_cont(SalaryMid, 0.5) FILTER (WHERE {_BOUNDED_YEARLY}) AS DOUBLE), 0.0) AS median_salary,
+       coalesce(CAST(avg(SalaryMid) FILTER (WHERE {_BOUNDED_YEARLY}) AS DOUBLE), 0.0) AS average_salary,
+       coalesce((SELECT industry FROM {_TOP_INDUSTRY}), 'N/A') AS highest_paying_industry,
+       coalesce((SELECT salary FROM {_TOP_INDUSTRY}), 0.0) AS highest_paying_industry_salary,
+       coalesce((SELECT skill FROM {_SKILL_STATS} ORDER BY average_salary DESC, skill LIMIT 1), 'N/A') AS highest_paying_skill,
+       coalesce((SELECT CAST(average_salary AS DOUBLE) FROM {_SKILL_STATS} ORDER BY average_salary DESC, skill LIMIT 1), 0.0)
+         AS highest_paying_skill_salary
+FROM postings
+""")
+
+_LISTS = """(SELECT PostingID, string_agg(Skills, ',' ORDER BY _row) AS AllSkills FROM skills GROUP BY PostingID)"""
+
+POSTING_SKILL_LISTS = with_curation(f"""
+SELECT p.PostingID, l.AllSkills FROM postings p LEFT JOIN {_LISTS} l ON l.PostingID = p.PostingID
+""")
+
+_VOCAB = """(SELECT DISTINCT trim(piece) AS skill FROM (SELECT unnest(string_split(Skills, ',')) AS piece FROM skills)
+  WHERE trim(piece) <> '')"""
+
+SKILL_VOCABULARY = with_curation(f"SELECT skill FROM {_VOCAB} ORDER BY skill")
+
+# ---- benchmarking -------------------------------------------------------------
+
+_MARKET = """(SELECT JobTitle, Location,
+         CAST(quantile_cont(SalaryMid, 0.5) AS DOUBLE) AS market_median, CAST(avg(SalaryMid) AS DOUBLE) AS market_avg,
+         CAST(quantile_cont(SalaryMid, 0.25) AS DOUBLE) AS market_p25,
+         CAST(quantile_cont(SalaryMid, 0.75) AS DOUBLE) AS market_p75, count(*) AS count
+  FROM postings WHERE JobTitle IS NOT NULL AND Location IS NOT NULL GROUP BY JobTitle, Location)"""
+
+MARKET_STATS = with_curation(f"SELECT * FROM {_MARKET}")
+
+_OFFERS = """(SELECT JobTitle AS Role, Location, arg_min(SalaryMid, _row) AS SalaryOffer,
+       arg_min(CompensationType, _row) AS CompensationType, arg_min(PostedDate, _row) AS PostedDate,
+       'Active' AS Status FROM postings GROUP BY JobTitle, Location)"""
+
+BENCHMARKING = with_curation(f"""
+SELECT o.Role, o.Location, o.SalaryOffer, o.CompensationType, o.PostedDate, o.Status,
+       m.market_median, m.market_avg, m.market_p25, m.market_p75, m.count,
+       o.SalaryOffer - m.market_median AS Gap,
+       100.0::DOUBLE * (o.SalaryOffer - m.market_median) / m.market_median AS GapPct,
+       (SELECT 100.0::DOUBLE * count(*) FILTER (WHERE p.SalaryMid <= o.SalaryOffer) / nullif(count(*), 0)
+        FROM postings p WHERE p.JobTitle = o.Role AND p.Location = o.Location) AS MarketPercentile
+FROM {_OFFERS} o LEFT JOIN {_MARKET} m ON m.JobTitle = o.Role AND m.Location = o.Location
+""")
+
+BENCHMARK_OFFER_SUBMISSIONS = with_curation(f"""
+SELECT s.offer_id, s.role, s.location, s.salary_offer,
+       m.market_median, m.market_avg, m.market_p25, m.market_p75, m.count,
+       s.salary_offer - m.market_median AS Gap,
+       100.0::DOUBLE * (s.salary_offer - m.market_median) / m.market_median AS GapPct,
+       CASE WHEN s.salary_offer IS NOT NULL AND m.count IS NOT NULL THEN
+         (SELECT 100.0::DOUBLE * count(*) FILTER (WHERE p.SalaryMid <= s.salary_offer) / count(*)
+          FROM postings p WHERE p.JobTitle = s.role AND p.Location = s.location) END AS MarketPercentile
+FROM offer_submissions s LEFT JOIN {_MARKET} m ON m.JobTitle = s.role AND m.Location = s.location
+""")
+
+ESTIMATE_SALARY = with_curation("""
+SELECT r.request_id, coalesce(m.med, g.med) AS predicted_salary,
+       0.85::DOUBLE * coalesce(m.med, g.med) AS predicted_lower,
+       1.15::DOUBLE * coalesce(m.med, g.med) AS predicted_upper,
+       'Yearly' AS predicted_comp_type, 0.85::DOUBLE AS confidence
+FROM estimate_requests r
+LEFT JOIN (SELECT JobTitle, Location, RoleLevel, CAST(quantile_cont(SalaryMid, 0.5) AS DOUBLE) AS med
+           FROM postings GROUP BY JobTitle, Location, RoleLevel) m
+  ON m.JobTitle = r.job_title AND m.Location = r.location AND m.RoleLevel = r.role_level
+CROSS JOIN (SELECT CAST(quantile_cont(SalaryMid, 0.5) AS DOUBLE) AS med FROM postings) g
+""")
+
+# ---- features and quality ---------------------------------------------------
+
+_YEARLY = ("CAST(CASE upper(CompensationType) WHEN 'HOURLY' THEN SalaryMid * 2080 "
+           "WHEN 'MONTHLY' THEN SalaryMid * 12 ELSE SalaryMid END AS BIGINT)")
+_CAPPED = f"CASE WHEN {_YEARLY} < 20000 THEN 20000 WHEN {_YEARLY} > 400000 THEN 400000 ELSE {_YEARLY} END"
+
+ANNUALIZE_SALARY = with_curation(f"""
+SELECT PostingID, CompensationType, SalaryMid, {_YEARLY} AS SalaryMid_Normalized FROM postings
+""")
+CAP_SALARY = with_curation(f"""
+SELECT PostingID, {_YEARLY} AS SalaryMid_Normalized_Original, CAST({_CAPPED} AS BIGINT) AS SalaryMid_Normalized
+FROM postings
+""")
+NORMALIZATION_COUNTS = with_curation("""
+SELECT count(*) FILTER (WHERE upper(coalesce(CompensationType, 'YEARLY')) = 'HOURLY') AS hourly,
+       count(*) FILTER (WHERE upper(coalesce(CompensationType, 'YEARLY')) = 'MONTHLY') AS monthly,
+       count(*) FILTER (WHERE upper(coalesce(CompensationType, 'YEARLY')) = 'YEARLY') AS yearly
+FROM postings
+""")
+
+
+def _profile(expr: str, stage: str, capped: bool) -> str:
+    bound = (f"count(*) FILTER (WHERE v IN (20000, 400000))" if capped else "CAST(NULL AS BIGINT)")
+    return f"""SELECT '{stage}' AS stage, count(v) AS count, CAST(avg(v) AS DOUBLE) AS mean,
+       CAST(stddev_samp(v) AS DOUBLE) AS std, CAST(min(v) AS DOUBLE) AS min,
+       CAST(quantile_cont(v, 0.25) AS DOUBLE) AS p25, CAST(quantile_cont(v, 0.5) AS DOUBLE) AS median,
+       CAST(quantile_cont(v, 0.75) AS DOUBLE) AS p75, CAST(max(v) AS DOUBLE) AS max, {bound} AS capped
+FROM (SELECT CAST({expr} AS DOUBLE) AS v FROM postings)"""
+
+
+CAPPING_PROFILE = with_curation(
+    _profile(_YEARLY, "before", False) + "\nUNION ALL\n" + _profile(_CAPPED, "after", True))
+
+VALIDATE_INPUTS = with_curation(f"""
+SELECT * FROM (VALUES
+  ('postings_not_empty', (SELECT count(*) FROM postings)),
+  ('skills_not_empty', (SELECT count(*) FROM skills)),
+  ('salary_present', (SELECT count(SalaryMid) FROM postings)),
+  ('annual_salary_present', (SELECT count({_YEARLY}) FROM postings))) t(check_name, rows)
+""").replace("SELECT * FROM (VALUES", "SELECT check_name, rows, rows > 0 AS passed FROM (VALUES", 1)
+
+SKILL_INDICATORS = with_curation(f"""
+SELECT p.PostingID,
+       CASE WHEN l.AllSkills IS NULL THEN []::VARCHAR[]
+            ELSE list_filter(v.vocab, lambda s: contains(l.AllSkills, s)) END AS present_skills
+FROM postings p LEFT JOIN {_LISTS} l ON l.PostingID = p.PostingID
+CROSS JOIN (SELECT list_sort(list(skill)) AS vocab FROM {_VOCAB}) v
+""")
+
+
+def _codes(column: str) -> str:
+    return (f"(SELECT value, CAST(row_number() OVER (ORDER BY value) - 1 AS INTEGER) AS code FROM "
+            f"(SELECT DISTINCT coalesce({column}, 'nan') AS value FROM postings))")
+
+
+ENCODE_CATEGORIES = with_curation(f"""
+SELECT p.PostingID, a.code AS JobTitle_Encoded, b.code AS RoleLevel_Encoded, c.code AS Location_Encoded,
+       d.code AS Industry_Encoded, e.code AS RemoteType_Encoded
+FROM postings p
+JOIN {_codes('JobTitle')} a ON a.value = coalesce(p.JobTitle, 'nan')
+JOIN {_codes('RoleLevel')} b ON b.value = coalesce(p.RoleLevel, 'nan')
+JOIN {_codes('Location')} c ON c.value = coalesce(p.Location, 'nan')
+JOIN {_codes('Industry')} d ON d.value = coalesce(p.Industry, 'nan')
+JOIN {_codes('RemoteType')} e ON e.value = coalesce(p.RemoteType, 'nan')
+""")
+
+PREPARE_FEATURES = with_curation(f"""
+SELECT p.PostingID, p.JobTitle, p.RoleLevel, p.Location, p.Industry, p.RemoteType, p.CompensationType,
+       l.AllSkills,
+       CASE WHEN l.AllSkills IS NULL THEN []::VARCHAR[]
+            ELSE list_filter(v.vocab, lambda s: contains(l.AllSkills, s)) END AS present_skills,
+       {_YEARLY.replace('CompensationType', 'p.CompensationType').replace('SalaryMid', 'p.SalaryMid')} AS SalaryMid_Normalized
+FROM postings p LEFT JOIN {_LISTS} l ON l.PostingID = p.PostingID
+CROSS JOIN (SELECT list_sort(list(skill)) AS vocab FROM {_VOCAB}) v
+""")
+
+ASSEMBLE_FEATURES = with_curation(f"""
+SELECT p.PostingID,
+       list_concat([CAST(a.code AS DOUBLE), CAST(b.code AS DOUBLE), CAST(c.code AS DOUBLE),
+                    CAST(d.code AS DOUBLE), CAST(e.code AS DOUBLE)],
+                   list_transform(v.vocab, lambda s: CASE WHEN contains(coalesce(l.AllSkills, ''), s)
+                                                     AND l.AllSkills IS NOT NULL THEN 1.0 ELSE 0.0 END::DOUBLE))
+         AS features
+FROM postings p
+LEFT JOIN {_LISTS} l ON l.PostingID = p.PostingID
+CROSS JOIN (SELECT list_sort(list(skill)) AS vocab FROM {_VOCAB}) v
+JOIN {_codes('JobTitle')} a ON a.value = coalesce(p.JobTitle, 'nan')
+JOIN {_codes('RoleLevel')} b ON b.value = coalesce(p.RoleLevel, 'nan')
+JOIN {_codes('Location')} c ON c.value = coalesce(p.Location, 'nan')
+JOIN {_codes('Industry')} d ON d.value = coalesce(p.Industry, 'nan')
+JOIN {_codes('RemoteType')} e ON e.value = coalesce(p.RemoteType, 'nan')
+""")
+
+CURATION_JOB = with_curation("""
+SELECT 'job_postings' AS table_name, 'input' AS role, (SELECT count(*) FROM job_postings) AS rows
+UNION ALL SELECT 'companies', 'input', (SELECT count(*) FROM companies)
+UNION ALL SELECT 'job_industries', 'input', (SELECT count(*) FROM job_industries)
+UNION ALL SELECT 'job_skills', 'input', (SELECT count(*) FROM job_skills)
+UNION ALL SELECT 'job_salaries', 'input', (SELECT count(*) FROM job_salaries)
+UNION ALL SELECT 'skill_map', 'input', (SELECT count(*) FROM skill_map)
+UNION ALL SELECT 'industry_map', 'input', (SELECT count(*) FROM industry_map)
+UNION ALL SELECT 'postings', 'output', (SELECT count(*) FROM postings)
+UNION ALL SELECT 'skills', 'output', (SELECT count(*) FROM skills)
+UNION ALL SELECT 'employer_offers', 'output', (SELECT count(*) FROM (SELECT DISTINCT JobTitle, Location FROM postings))
+UNION ALL SELECT 'predictions', 'output', 0
+UNION ALL SELECT 'skipped_no_salary', 'dropped', (SELECT count(*) FROM salary_ranges WHERE SalaryMid IS NULL)
+""")

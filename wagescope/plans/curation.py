@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from .. import schemas
 from ..operators import curation, quality
-from ..session import job_dir
+from ..session import data_job_dir
 from ..sources import curated as store
 from ..sources import raw as rawsrc
 from . import inputs
@@ -21,7 +21,7 @@ CURATION_INPUTS = ["job_postings", "companies", "job_industries", "job_skills",
 
 def read_raw_postings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Land the raw adverts: typed, tokens and NaN as null, ``_row`` added; written and returned."""
-    out = output_dir or job_dir(spark, "landed", "job_postings")
+    out = output_dir or data_job_dir(spark, data_dir, "landed", "job_postings")
     rawsrc.write_landed_postings(inputs.landed_postings(spark, data_dir), out)
     return spark.read.parquet(out)
 
@@ -44,19 +44,19 @@ def curate_postings(spark: SparkSession, data_dir: str, output_dir: str | None =
     The number of adverts dropped for lacking a salary is available from
     :func:`curation_job` (``skipped_no_salary``).
     """
-    out = output_dir or job_dir(spark, "curated", "postings")
+    out = output_dir or data_job_dir(spark, data_dir, "curated", "postings")
     store.write_table(inputs.postings_ordered(spark, data_dir), out)
     return store.read_postings(spark, out)
 
 
 def curate_skills(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    out = output_dir or job_dir(spark, "curated", "skills")
+    out = output_dir or data_job_dir(spark, data_dir, "curated", "skills")
     store.write_table(inputs.skills_ordered(spark, data_dir), out)
     return store.read_skills(spark, out)
 
 
 def employer_offers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    out = output_dir or job_dir(spark, "curated", "employer_offers")
+    out = output_dir or data_job_dir(spark, data_dir, "curated", "employer_offers")
     store.write_table(curation.employer_offers(inputs.postings_ordered(spark, data_dir)), out)
     return spark.read.parquet(out).select(schemas.OFFER_COLUMNS)
 
@@ -73,7 +73,7 @@ def curation_job(spark: SparkSession, data_dir: str, output_dir: str | None = No
     after a failure leaves the same tables. Curated postings are written once
     and the skills and offers are derived from the written copy.
     """
-    out = output_dir or job_dir(spark, "curated")
+    out = output_dir or data_job_dir(spark, data_dir, "curated")
     paths = {name: os.path.join(out, name)
              for name in ("postings", "skills", "employer_offers", "predictions")}
     store.write_table(inputs.postings_ordered(spark, data_dir), paths["postings"])

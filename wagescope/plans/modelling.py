@@ -7,7 +7,6 @@ keyed by the data folder, so scoring jobs reuse the models that
 
 from __future__ import annotations
 
-import hashlib
 import json
 import os
 
@@ -20,7 +19,7 @@ from ..operators import quality
 from ..operators.predictions import (compensation_model_metrics, salary_model_metrics,
                                      validate_predictions)
 from ..schemas import PREDICTION_COLUMNS, ROW
-from ..session import job_dir
+from ..session import data_job_dir, shared_dir
 from ..sources import curated as store
 from . import inputs
 
@@ -30,8 +29,7 @@ class InputCheckFailed(RuntimeError):
 
 
 def default_model_dir(spark: SparkSession, data_dir: str) -> str:
-    key = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
-    return job_dir(spark, "models", key)
+    return data_job_dir(spark, data_dir, "models")
 
 
 # ---- features ---------------------------------------------------------------
@@ -118,6 +116,7 @@ class Training:
     def __init__(self, spark: SparkSession, data_dir: str, num_trees: int = mdl.NUM_TREES,
                  max_depth: int = mdl.MAX_DEPTH):
         self.spark, self.data_dir = spark, data_dir
+        shared_dir(spark)
         self.num_trees, self.max_depth = num_trees, max_depth
         table = training_table(spark, data_dir)
         # Code tables and the feature table are checkpointed: forests make many
@@ -271,7 +270,7 @@ def score_new_postings(spark: SparkSession, data_dir: str, model_dir: str | None
     """Score curated postings with saved models (no retraining) and write the predictions."""
     bundle = trained_bundle(spark, data_dir, model_dir)
     predictions = mdl.predictions_table(score_postings(spark, data_dir, bundle))
-    path = output_dir or job_dir(spark, "scored", hashlib.sha1(data_dir.encode()).hexdigest()[:12])
+    path = output_dir or data_job_dir(spark, data_dir, "scored")
     store.write_table(predictions, path)
     written = spark.read.parquet(path)
     _require_valid(written, inputs.postings(spark, data_dir))
@@ -285,7 +284,7 @@ def top_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_roundtrip(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Save the bundle, load it back and count rows whose scores differ between the copies."""
     bundle = trained_bundle(spark, data_dir)
-    target = folder or job_dir(spark, "roundtrip", hashlib.sha1(data_dir.encode()).hexdigest()[:12])
+    target = folder or data_job_dir(spark, data_dir, "roundtrip")
     mdl.save_bundle(bundle, target)
     loaded = mdl.load_bundle(spark, target)
     if mdl.bundle_metadata(loaded) != mdl.bundle_metadata(bundle):
@@ -317,6 +316,6 @@ def export_json(spark: SparkSession, data_dir: str, result: DataFrame | None = N
     """
     from . import analytics
     frame = result if result is not None else analytics.salary_by_industry(spark, data_dir)
-    target = path or job_dir(spark, "exports", hashlib.sha1(data_dir.encode()).hexdigest()[:12])
+    target = path or data_job_dir(spark, data_dir, "exports")
     store.export_json(frame, target)
     return spark.read.text(target)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 
@@ -59,3 +60,19 @@ def shared_dir(spark: SparkSession) -> str:
 def job_dir(spark: SparkSession, *parts: str) -> str:
     """A sub-folder of :func:`shared_dir` for one job's tables."""
     return os.path.join(shared_dir(spark), *parts)
+
+
+def data_key(data_dir: str) -> str:
+    """Stable short key of an input folder (and library version) for default job folders.
+
+    Restarting a job on the same input finds its previous progress; a
+    different input, or a new library version, gets its own folders.
+    """
+    from . import __version__
+    text = os.path.abspath(data_dir) + "|" + __version__
+    return hashlib.sha1(text.encode()).hexdigest()[:16]
+
+
+def data_job_dir(spark: SparkSession, data_dir: str, *parts: str) -> str:
+    """:func:`job_dir` for one input folder: ``<shared>/<parts...>/<data_key>``."""
+    return job_dir(spark, *parts, data_key(data_dir))

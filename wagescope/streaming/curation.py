@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import curation
 from ..schemas import POSTING_COLUMNS
-from ..session import job_dir
+from ..session import data_job_dir
 from ..sources import raw as rawsrc
 from ..plans import inputs
 from .sources import stream_raw_postings
@@ -44,7 +44,7 @@ def run_curation_stream(spark: SparkSession, data_dir: str, output_dir: str,
 def stream_curate_postings(spark: SparkSession, data_dir: str, output_dir: str | None = None,
                            checkpoint_dir: str | None = None) -> DataFrame:
     """Curate every advert that has arrived and return the appended postings table."""
-    out = output_dir or job_dir(spark, "stream", "postings")
-    ckpt = checkpoint_dir or job_dir(spark, "stream", "postings_checkpoint")
+    out = output_dir or data_job_dir(spark, data_dir, "stream", "postings")
+    ckpt = checkpoint_dir or data_job_dir(spark, data_dir, "stream", "postings_checkpoint")
     run_curation_stream(spark, data_dir, out, ckpt)
     return spark.read.parquet(out).select(POSTING_COLUMNS)

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from .. import schemas
 from ..operators import benchmarking as bench
 from ..plans import inputs
-from ..session import job_dir
+from ..session import data_job_dir
 from ..sources import raw as rawsrc
 from .sources import read_stream
 
@@ -56,7 +56,7 @@ def run_offer_stream(spark: SparkSession, data_dir: str, output_dir: str, checkp
 def stream_offer_benchmarks(spark: SparkSession, data_dir: str, output_dir: str | None = None,
                             checkpoint_dir: str | None = None) -> DataFrame:
     """Benchmark every submitted offer that has arrived; returns all benchmarked offers."""
-    out = output_dir or job_dir(spark, "stream", "offer_benchmarks")
-    ckpt = checkpoint_dir or job_dir(spark, "stream", "offer_benchmarks_checkpoint")
-    run_offer_stream(spark, data_dir, out, ckpt, job_dir(spark, "stream", "offer_market_snapshot"))
+    out = output_dir or data_job_dir(spark, data_dir, "stream", "offer_benchmarks")
+    ckpt = checkpoint_dir or data_job_dir(spark, data_dir, "stream", "offer_benchmarks_checkpoint")
+    run_offer_stream(spark, data_dir, out, ckpt, data_job_dir(spark, data_dir, "stream", "offer_market_snapshot"))
     return spark.read.parquet(out).select(OUTPUT_COLUMNS)

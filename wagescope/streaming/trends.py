@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.salaries import year_month
-from ..session import job_dir
+from ..session import data_job_dir
 from .curation import curated_stream
 
 
@@ -53,7 +53,7 @@ def run_trends_stream(spark: SparkSession, data_dir: str, counts_dir: str, check
 def stream_salary_trends(spark: SparkSession, data_dir: str, counts_dir: str | None = None,
                          checkpoint_dir: str | None = None) -> DataFrame:
     """Bring the monthly counts up to date with every arrived advert and return the trends."""
-    out = counts_dir or job_dir(spark, "stream", "monthly_salary_counts")
-    ckpt = checkpoint_dir or job_dir(spark, "stream", "monthly_salary_checkpoint")
+    out = counts_dir or data_job_dir(spark, data_dir, "stream", "monthly_salary_counts")
+    ckpt = checkpoint_dir or data_job_dir(spark, data_dir, "stream", "monthly_salary_checkpoint")
     run_trends_stream(spark, data_dir, out, ckpt)
     return trends_from_counts(spark.read.parquet(out))

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from ..operators import curation
 from ..plans import inputs
 from ..schemas import POSTING_COLUMNS, POSTINGS
-from ..session import job_dir
+from ..session import data_job_dir
 from ..sources import raw as rawsrc
 from .sources import stream_raw_postings
 
@@ -124,7 +124,7 @@ def run_upsert_stream(spark: SparkSession, data_dir: str, table_dir: str, checkp
 def upsert_postings(spark: SparkSession, data_dir: str, table_dir: str | None = None,
                     checkpoint_dir: str | None = None) -> DataFrame:
     """Merge every arrived advert into the job-keyed postings table and return the live table."""
-    out = table_dir or job_dir(spark, "upsert", "postings")
-    ckpt = checkpoint_dir or job_dir(spark, "upsert", "postings_checkpoint")
+    out = table_dir or data_job_dir(spark, data_dir, "upsert", "postings")
+    ckpt = checkpoint_dir or data_job_dir(spark, data_dir, "upsert", "postings_checkpoint")
     run_upsert_stream(spark, data_dir, out, ckpt)
     return PostingsTable(spark, out).read()
