@@ -13,7 +13,8 @@ def attach_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
 
     ``one_row`` must be a global aggregate or a ``limit(1)`` result, so its size
     is bounded by construction and it is broadcast. Left join: when it has no
-    row, its columns are null.
+    row, its columns are null. Spark plans this as a broadcast nested-loop join
+    whose build side is that single row, so the cost is linear in ``df``.
     """
     keyed = F.broadcast(one_row.withColumn(_KEY, F.lit(1)))
     return df.withColumn(_KEY, F.lit(1)).join(keyed, _KEY, "left").drop(_KEY)
