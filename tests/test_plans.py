@@ -44,7 +44,7 @@ def test_no_python_or_pairing_join(spark, sf0001, name):
         assert node not in text, f"{name} uses {node}"
     # The only nested-loop join allowed attaches a one-row aggregate to every row.
     for line in text.splitlines():
-        if "BroadcastNestedLoopJoin" in line:
+        if "BroadcastNestedLoopJoin" in line and not line.strip().startswith("("):
             assert "LeftOuter BuildRight" in line, line
 
 
