@@ -28,6 +28,9 @@ CASES = {
     "salary_distribution": (analytics.salary_distribution, sql.SALARY_DISTRIBUTION),
     "salary_trends": (analytics.salary_trends, sql.SALARY_TRENDS),
     "industry_monthly_trends": (analytics.industry_monthly_trends, sql.INDUSTRY_MONTHLY_TRENDS),
+    "salary_by_region": (analytics.salary_by_region, sql.SALARY_BY_REGION),
+    "annualized_salary_by_industry": (analytics.annualized_salary_by_industry,
+                                      sql.ANNUALIZED_SALARY_BY_INDUSTRY),
     "experience_score": (analytics.experience_score, sql.EXPERIENCE_SCORE),
     "dashboard_cube": (analytics.dashboard_cube, sql.DASHBOARD_CUBE),
     "overview_kpis": (analytics.overview_kpis, sql.OVERVIEW_KPIS),

@@ -473,3 +473,13 @@ UNION ALL SELECT 'employer_offers', 'output', (SELECT count(*) FROM (SELECT DIST
 UNION ALL SELECT 'predictions', 'output', 0
 UNION ALL SELECT 'skipped_no_salary', 'dropped', (SELECT count(*) FROM salary_ranges WHERE SalaryMid IS NULL)
 """)
+
+SALARY_BY_REGION = with_curation(f"""
+SELECT Region, {_stats()} FROM postings WHERE Region IS NOT NULL GROUP BY Region ORDER BY average DESC, Region
+""")
+
+ANNUALIZED_SALARY_BY_INDUSTRY = with_curation(f"""
+SELECT Industry, {_stats().replace('SalaryMid', 'YearlySalary')}
+FROM (SELECT Industry, {_YEARLY} AS YearlySalary FROM postings WHERE {_KNOWN})
+GROUP BY Industry ORDER BY average DESC, Industry
+""")

@@ -138,7 +138,7 @@ def validate_predictions(predictions: DataFrame, postings: DataFrame) -> DataFra
     """One row: prediction rows, posting rows, predictions naming no posting, passed."""
     counts = predictions.agg(F.count(F.lit(1)).alias("prediction_rows"))
     posting_rows = postings.agg(F.count(F.lit(1)).alias("posting_rows"))
-    unknown = (predictions.join(postings.select("PostingID").distinct(), "PostingID", "left_anti")
+    unknown = (predictions.join(postings.select("PostingID"), "PostingID", "left_anti")
                .agg(F.count(F.lit(1)).alias("unknown_ids")))
     out = attach_row(attach_row(counts, posting_rows), unknown)
     return out.select("prediction_rows", "posting_rows", "unknown_ids",

@@ -197,3 +197,22 @@ def approx_total_jobs(postings: DataFrame, f: Filters | None = None,
               .agg(F.approx_count_distinct("PostingID", rsd).alias("jobs"),
                    F.grouping("Industry").alias("_all")))
     return rolled.where((F.col("_all") == 1) | known_industry()).select("Industry", "jobs")
+
+
+def salary_by_region(postings: DataFrame, f: Filters | None = None) -> DataFrame:
+    """Per Region (West / East of the employer's state): median, mean, min, max and count."""
+    return (apply_filters(postings, f).where(F.col("Region").isNotNull())
+            .groupBy("Region").agg(*_stats()).orderBy(F.desc("average"), "Region"))
+
+
+def annualized_salary_by_industry(postings: DataFrame, f: Filters | None = None) -> DataFrame:
+    """Per known industry, statistics of the yearly salary (hourly x 2080, monthly x 12).
+
+    Unlike :func:`salary_by_industry`, hourly and yearly postings are put on
+    one scale before they are averaged.
+    """
+    from ..functions.salary import annualized
+    yearly = apply_filters(postings, f).where(known_industry()).withColumn(
+        "YearlySalary", annualized(F.col("SalaryMid"), F.col("CompensationType")))
+    return (yearly.groupBy("Industry").agg(*_stats(measure="YearlySalary"))
+            .orderBy(F.desc("average"), "Industry"))

@@ -167,3 +167,12 @@ def benchmark_offer_submissions(spark: SparkSession, data_dir: str) -> DataFrame
 def estimate_salary(spark: SparkSession, data_dir: str) -> DataFrame:
     return bench.estimate_salary(rawsrc.read_table(spark, data_dir, "estimate_requests"),
                                  inputs.postings(spark, data_dir))
+
+
+def salary_by_region(spark: SparkSession, data_dir: str, f: Filters | None = None) -> DataFrame:
+    return salaries.salary_by_region(inputs.postings(spark, data_dir), f)
+
+
+def annualized_salary_by_industry(spark: SparkSession, data_dir: str,
+                                  f: Filters | None = None) -> DataFrame:
+    return salaries.annualized_salary_by_industry(inputs.postings(spark, data_dir), f)
