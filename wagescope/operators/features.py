@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from ..functions.salary import annualized, clipped
 from ..schemas import ROW
 from .frames import attach_row
-from .skills import posting_skill_lists
+from .skills import skill_lists
 
 # Categorical model inputs, encoded as 0-based codes in sorted value order.
 CATEGORY_COLUMNS = ["JobTitle", "RoleLevel", "Location", "Industry", "RemoteType"]
@@ -66,8 +66,7 @@ def present_skills(all_skills: Column, vocabulary: Column) -> Column:
 
 def skill_indicators(postings: DataFrame, skills_ordered: DataFrame) -> DataFrame:
     """Per posting row: AllSkills, the vocabulary and the skills present."""
-    lists = posting_skill_lists(postings.select("PostingID").distinct(), skills_ordered)
-    with_lists = postings.join(lists, "PostingID", "left")
+    with_lists = postings.join(skill_lists(skills_ordered), "PostingID", "left")
     vocab = vocabulary_row(skills_ordered)
     out = attach_row(with_lists, vocab)
     return out.withColumn("present_skills",

@@ -9,17 +9,21 @@ from ..schemas import ROW
 from .filters import Filters, apply_filters
 
 
-def posting_skill_lists(postings: DataFrame, skills_ordered: DataFrame) -> DataFrame:
-    """Each curated posting row with AllSkills: its skills comma-joined in link order.
+def skill_lists(skills_ordered: DataFrame) -> DataFrame:
+    """(PostingID, AllSkills): each posting's skills comma-joined in link order.
 
-    Links are grouped per posting (bounded by that posting's links), sorted by
-    their stored position and joined; postings without skills get null.
+    Links are grouped per posting (bounded by that posting's links) and sorted
+    by their stored position.
     """
-    lists = (skills_ordered.groupBy("PostingID")
-             .agg(F.array_sort(F.collect_list(F.struct(ROW, "Skills"))).alias("_links"))
-             .select("PostingID",
-                     F.array_join(F.transform("_links", lambda x: x["Skills"]), ",").alias("AllSkills")))
-    return postings.select("PostingID").join(lists, "PostingID", "left")
+    return (skills_ordered.groupBy("PostingID")
+            .agg(F.array_sort(F.collect_list(F.struct(ROW, "Skills"))).alias("_links"))
+            .select("PostingID",
+                    F.array_join(F.transform("_links", lambda x: x["Skills"]), ",").alias("AllSkills")))
+
+
+def posting_skill_lists(postings: DataFrame, skills_ordered: DataFrame) -> DataFrame:
+    """Each curated posting row with AllSkills; postings without skills get null."""
+    return postings.select("PostingID").join(skill_lists(skills_ordered), "PostingID", "left")
 
 
 def skill_vocabulary(skills: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import json
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -118,17 +119,29 @@ class Training:
         self.spark, self.data_dir = spark, data_dir
         shared_dir(spark)
         self.num_trees, self.max_depth = num_trees, max_depth
+        # The per-posting training table is written once to the shared folder,
+        # spread over at least the cluster's parallelism: forests make many
+        # passes over it and the lineage back to the raw tables is cut. Code
+        # tables are fitted from the written copy.
+        self.work = os.path.join(data_job_dir(spark, data_dir, "training"), uuid.uuid4().hex)
         table = training_table(spark, data_dir)
-        # Code tables and the feature table are checkpointed: forests make many
-        # passes over their input, and the lineage back to the raw tables is cut.
-        self.codes = {c: t.checkpoint() for c, t in feat.fit_all_category_codes(table).items()}
-        self.assembled = feat.assemble_features(feat.apply_category_codes(table, self.codes)).checkpoint()
+        parts = max(table.rdd.getNumPartitions(), spark.sparkContext.defaultParallelism)
+        table = self._written(table.repartition(parts), "table")
+        self.codes = {c: self._written(t, f"codes/{c}") for c, t in feat.fit_all_category_codes(table).items()}
+        self.assembled = self._written(
+            feat.assemble_features(feat.apply_category_codes(table, self.codes)).repartition(parts),
+            "assembled")
         self.vocabulary = self.assembled.select("vocabulary").first()[0] or []
         self.salary_model = None
         self.compensation_model = None
         self.labels: list[str] = []
         self.metrics: dict = {}
 
+    def _written(self, df: DataFrame, name: str) -> DataFrame:
+        path = os.path.join(self.work, name)
+        df.write.mode("overwrite").parquet(path)
+        return self.spark.read.parquet(path)
+
     def check_inputs(self) -> DataFrame:
         postings, skill_rows = _curated(self.spark, self.data_dir)
         report = quality.validate_inputs(feat.annualize_salary(postings), skill_rows)
