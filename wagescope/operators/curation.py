@@ -100,6 +100,17 @@ def curate_postings(raw: DataFrame, companies: DataFrame, primary: DataFrame) ->
     return curate_postings_ordered(raw, companies, primary).select(POSTING_COLUMNS)
 
 
+def curated_posting_ids(raw: DataFrame) -> DataFrame:
+    """PostingID of every advert that curation keeps (those with a usable salary).
+
+    The same set as the PostingID column of :func:`curate_postings`, without its
+    joins: enough for restricting child tables to curated postings.
+    """
+    _, smid, _ = salary_range(F.col("med_salary"), F.col("min_salary"), F.col("max_salary"))
+    return raw.where(smid.isNotNull()).select(
+        F.coalesce(F.col("job_id"), F.col(ROW) + 1).alias("PostingID"))
+
+
 def unsalaried_count(raw: DataFrame) -> DataFrame:
     """One row: how many raw adverts curation drops for lacking a usable salary."""
     _, smid, _ = salary_range(F.col("med_salary"), F.col("min_salary"), F.col("max_salary"))
@@ -108,19 +119,20 @@ def unsalaried_count(raw: DataFrame) -> DataFrame:
 
 def curate_skills_ordered(job_skills: DataFrame, skill_map: DataFrame,
                           postings: DataFrame) -> DataFrame:
-    """Curated skills plus ``_row`` (stored order of the link).
+    """Curated skills, plus ``_row`` (stored order of the link) when the links carry it.
 
     Keeps each link whose job is a curated posting (semi join, so a posting
     listed several times does not multiply its links) and maps the code to its
-    name by exact match, keeping unmapped codes as they are.
+    name by exact match, keeping unmapped codes as they are. ``postings`` needs
+    only a PostingID column (see :func:`curated_posting_ids`).
     """
     retained = job_skills.join(
         postings.select(F.col("PostingID").alias("job_id")), "job_id", "left_semi")
     names = skill_map.select("skill_abr", "skill_name")
+    order = [F.col(ROW)] if ROW in job_skills.columns else []
     return (retained.join(F.broadcast(names), "skill_abr", "left")
             .select(F.col("job_id").alias("PostingID"),
-                    F.coalesce(F.col("skill_name"), F.col("skill_abr")).alias("Skills"),
-                    F.col(ROW)))
+                    F.coalesce(F.col("skill_name"), F.col("skill_abr")).alias("Skills"), *order))
 
 
 def curate_skills(job_skills: DataFrame, skill_map: DataFrame, postings: DataFrame) -> DataFrame:

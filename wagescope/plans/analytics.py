@@ -119,27 +119,27 @@ def overview_kpis(spark: SparkSession, data_dir: str, f: Filters | None = None)
 
 def salary_insights_kpis(spark: SparkSession, data_dir: str, f: Filters | None = None) -> DataFrame:
     postings = inputs.postings_ordered(spark, data_dir)
-    return kpis.salary_insights_kpis(postings, inputs.skills(spark, data_dir, postings), f)
+    return kpis.salary_insights_kpis(postings, inputs.skills(spark, data_dir), f)
 
 
 def highest_paying_skill(spark: SparkSession, data_dir: str, f: Filters | None = None) -> DataFrame:
     postings = inputs.postings_ordered(spark, data_dir)
-    return skills.highest_paying_skill(postings, inputs.skills(spark, data_dir, postings), f)
+    return skills.highest_paying_skill(postings, inputs.skills(spark, data_dir), f)
 
 
 def top_skills(spark: SparkSession, data_dir: str, f: Filters | None = None) -> DataFrame:
     postings = inputs.postings_ordered(spark, data_dir)
-    return skills.top_skills(postings, inputs.skills(spark, data_dir, postings), f)
+    return skills.top_skills(postings, inputs.skills(spark, data_dir), f)
 
 
 def ranked_skills(spark: SparkSession, data_dir: str, f: Filters | None = None) -> DataFrame:
     postings = inputs.postings_ordered(spark, data_dir)
-    return skills.ranked_skills(postings, inputs.skills(spark, data_dir, postings), f)
+    return skills.ranked_skills(postings, inputs.skills(spark, data_dir), f)
 
 
 def posting_skill_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     postings = inputs.postings_ordered(spark, data_dir)
-    return skills.posting_skill_lists(postings, inputs.skills_ordered(spark, data_dir, postings))
+    return skills.posting_skill_lists(postings, inputs.skills_ordered(spark, data_dir))
 
 
 def skill_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -32,16 +32,24 @@ def postings(spark: SparkSession, data_dir: str) -> DataFrame:
     return postings_ordered(spark, data_dir).select(POSTING_COLUMNS)
 
 
+def _posting_ids(spark: SparkSession, data_dir: str, posting_table: DataFrame | None) -> DataFrame:
+    if posting_table is not None:
+        return posting_table.select("PostingID")
+    return curation.curated_posting_ids(landed_postings(spark, data_dir))
+
+
 def skills_ordered(spark: SparkSession, data_dir: str,
                    posting_table: DataFrame | None = None) -> DataFrame:
     """Curated skills with the link's stored position in ``_row``."""
-    if posting_table is None:
-        posting_table = postings_ordered(spark, data_dir)
     return curation.curate_skills_ordered(
         rawsrc.read_ordered(spark, data_dir, "job_skills"),
         rawsrc.read_table(spark, data_dir, "skill_map"),
-        posting_table)
+        _posting_ids(spark, data_dir, posting_table))
 
 
 def skills(spark: SparkSession, data_dir: str, posting_table: DataFrame | None = None) -> DataFrame:
-    return skills_ordered(spark, data_dir, posting_table).select("PostingID", "Skills")
+    """Curated skills (no order needed, so the links are read without positions)."""
+    return curation.curate_skills_ordered(
+        rawsrc.read_table(spark, data_dir, "job_skills"),
+        rawsrc.read_table(spark, data_dir, "skill_map"),
+        _posting_ids(spark, data_dir, posting_table)).select("PostingID", "Skills")

@@ -37,7 +37,7 @@ def default_model_dir(spark: SparkSession, data_dir: str) -> str:
 
 def _curated(spark: SparkSession, data_dir: str):
     postings = inputs.postings_ordered(spark, data_dir)
-    return postings, inputs.skills_ordered(spark, data_dir, postings)
+    return postings, inputs.skills_ordered(spark, data_dir)
 
 
 def training_table(spark: SparkSession, data_dir: str) -> DataFrame:
