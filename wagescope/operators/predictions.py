@@ -38,6 +38,22 @@ def _actual():
     return F.col("ActualSalaryYearly")
 
 
+def enrich_predictions(predictions: DataFrame, postings: DataFrame) -> DataFrame:
+    """Add the posting attributes a predictions table lacks (Industry, RoleLevel, CompensationType).
+
+    A posting listed several times contributes its first row in raw order (or
+    any row when the postings carry no order), so predictions are never multiplied.
+    """
+    wanted = [c for c in ("Industry", "RoleLevel", "CompensationType") if c not in predictions.columns]
+    if not wanted:
+        return predictions
+    order = ROW if ROW in postings.columns else "PostingID"
+    first = (postings.groupBy("PostingID")
+             .agg(F.min_by(F.struct(*wanted), F.col(order)).alias("_attrs"))
+             .select("PostingID", *[F.col(f"_attrs.{c}").alias(c) for c in wanted]))
+    return predictions.join(first, "PostingID", "left")
+
+
 def list_predictions(predictions: DataFrame, postings: DataFrame,
                      f: Filters | None = None, keep_order: bool = False) -> DataFrame:
     """Predictions whose posting passes ``f`` and whose salaries lie in [10000, 500000]."""

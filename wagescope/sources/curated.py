@@ -13,9 +13,30 @@ from pyspark.sql import DataFrame, SparkSession
 from .. import schemas
 
 
-def write_table(df: DataFrame, path: str) -> None:
-    """Write ``df`` as Parquet at ``path``, replacing any previous table whole."""
-    df.write.mode("overwrite").parquet(path)
+def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
+    """Write ``df`` at ``path`` (Parquet, or header CSV), replacing any previous table whole."""
+    writer = df.write.mode("overwrite")
+    if fmt == "csv":
+        (writer.option("header", True).option("escape", '"')
+         .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
+    else:
+        writer.parquet(path)
+
+
+def read_curated_csv(spark: SparkSession, path: str, schema) -> DataFrame:
+    """A curated table exported as header CSV, read back with its declared schema.
+
+    Missing-value tokens such as 'nan' or 'NA' in any column are read as null.
+    """
+    from pyspark.sql import functions as F
+    from .raw import MISSING_TOKENS
+    strings = (spark.read.option("header", True).option("multiLine", True).option("escape", '"')
+               .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+               .csv(path))
+    return strings.select(*[
+        (F.when(~F.col(f.name).isin(MISSING_TOKENS), F.col(f.name)).try_cast(f.dataType)
+         if f.name in strings.columns else F.lit(None).cast(f.dataType)).alias(f.name)
+        for f in schema.fields])
 
 
 def read_postings(spark: SparkSession, path: str, ordered: bool = False) -> DataFrame:
@@ -41,12 +62,6 @@ def empty_predictions(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame([], schemas.PREDICTIONS)
 
 
-def read_csv_table(spark: SparkSession, path: str, schema) -> DataFrame:
-    """Read a header CSV export with a declared schema; quoted fields may span lines."""
-    return (spark.read.schema(schema).option("header", True).option("multiLine", True)
-            .option("escape", '"').csv(path))
-
-
 def export_json(result: DataFrame, path: str) -> None:
     """Write any result as JSON records (one per line), keeping null fields."""
     result.write.mode("overwrite").option("ignoreNullFields", False).json(path)
