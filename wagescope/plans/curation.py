@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,8 @@ from ..sources import curated as store
 from ..sources import raw as rawsrc
 from . import inputs
 
+LOG = logging.getLogger("wagescope.curation")
+
 # Raw tables the curation job reads.
 CURATION_INPUTS = ["job_postings", "companies", "job_industries", "job_skills",
                    "job_salaries", "skill_map", "industry_map"]
@@ -41,11 +44,12 @@ def primary_industry(spark: SparkSession, data_dir: str) -> DataFrame:
 def curate_postings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Curated postings, written (replacing the previous table) and read back.
 
-    The number of adverts dropped for lacking a salary is available from
-    :func:`curation_job` (``skipped_no_salary``).
+    Logs the number of adverts dropped for lacking a usable salary.
     """
     out = output_dir or data_job_dir(spark, data_dir, "curated", "postings")
     store.write_table(inputs.postings_ordered(spark, data_dir), out)
+    dropped = curation.unsalaried_count(inputs.landed_postings(spark, data_dir)).first()["rows"]
+    LOG.info("curated postings written to %s; %d adverts dropped without a usable salary", out, dropped)
     return store.read_postings(spark, out)
 
 

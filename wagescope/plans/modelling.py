@@ -8,6 +8,7 @@ keyed by the data folder, so scoring jobs reuse the models that
 from __future__ import annotations
 
 import json
+import logging
 import os
 import uuid
 
@@ -25,6 +26,9 @@ from ..sources import curated as store
 from . import inputs
 
 
+LOG = logging.getLogger("wagescope.modelling")
+
+
 class InputCheckFailed(RuntimeError):
     """Raised when the modelling inputs fail :func:`validate_inputs`."""
 
@@ -217,6 +221,10 @@ def train_and_score(spark: SparkSession, data_dir: str, output_dir: str | None =
     out = output_dir or default_model_dir(spark, data_dir)
     training = Training(spark, data_dir, num_trees, max_depth)
     training.check_inputs()
+    for report in (quality.normalization_counts(training.assembled),
+                   quality.capping_profile(training.assembled)):
+        for row in report.collect():
+            LOG.info("training target profile: %s", row.asDict())
     bundle = training.bundle()
     mdl.save_bundle(bundle, os.path.join(out, "bundle"))
     importances = mdl.top_features(spark, bundle)
