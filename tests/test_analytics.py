@@ -191,3 +191,26 @@ def test_prediction_accuracy_single_row_r2_is_zero(postings, preds):
 def test_filter_on_pay_type_for_predictions(postings, preds):
     hourly = predictions.list_predictions(preds, postings, Filters(compensation_type="Hourly"))
     assert [r["PostingID"] for r in hourly.collect()] == [4]
+
+
+def test_exact_median_interpolates(spark, postings):
+    four = postings.limit(4).select(
+        *[c for c in postings.columns if c != "SalaryMid"],
+        F.element_at(F.array(*[F.lit(v) for v in (1, 2, 4, 10)]), F.col("_row").cast("int") + 1)
+        .cast("long").alias("SalaryMid"))
+    assert sorted(r["SalaryMid"] for r in four.collect()) == [1, 2, 4, 10]
+    assert salaries.salary_summary(four).first()["median"] == 3.0
+
+
+def test_prediction_rounding_is_half_even(spark):
+    from wagescope.operators.models import predictions_table
+    rows = [(1, 2.5, 1.5, 3.5, 100000, "Tech", "Mid", "Yearly", 0.0005, 0.0015, 0),
+            (2, 3.5, 2.5, 4.5, None, "Tech", "Mid", "Yearly", 0.8885, 0.7775, 1)]
+    scored = spark.createDataFrame(rows, "PostingID long, prediction double, lower double, upper double, "
+                                         "SalaryMid_Normalized_Original long, Industry string, RoleLevel string, "
+                                         "PredictedCompType string, PredictedCompTypeConfidence double, "
+                                         "ConfidenceScore double, _row long").withColumn(
+        "SalaryMid_Normalized", F.lit(20000).cast("long"))
+    got = sorted((r["PredictedSalary"], r["PredictedSalaryLower"], r["PredictedSalaryUpper"],
+                  r["ActualSalaryYearly"]) for r in predictions_table(scored).collect())
+    assert got == [(2, 2, 4, 100000), (4, 2, 4, 20000)]

@@ -83,3 +83,12 @@ def test_salary_range_is_all_or_nothing(spark, triples):
         assert (lo is None) == (mid is None) == (hi is None)
         if mid is not None:
             assert lo >= 0 and mid >= 0 and hi >= 0
+
+
+@PROFILE
+@given(st.lists(st.text(min_size=0, max_size=6), min_size=1, max_size=60), st.integers(1, 6))
+def test_dense_ranks_follow_code_point_order(spark, words, partitions):
+    from wagescope.operators.features import dense_ranks
+    values = spark.createDataFrame([(w,) for w in words], "value string").distinct()
+    got = {r["value"]: r["code"] for r in dense_ranks(values, "value", "code", partitions).collect()}
+    assert got == {w: i for i, w in enumerate(sorted(set(words)))}

@@ -82,16 +82,33 @@ def prepare_features(postings: DataFrame, skills_ordered: DataFrame) -> DataFram
     return annualize_salary(skill_indicators(postings, skills_ordered))
 
 
-def fit_category_codes(postings: DataFrame, column: str) -> DataFrame:
+def dense_ranks(values: DataFrame, column: str, rank: str, partitions: int) -> DataFrame:
+    """0-based rank of each (distinct) value of ``column`` in ascending order.
+
+    The values are range-partitioned and sorted in parallel; each range
+    partition counts its rows, the counts (one row per partition) give every
+    partition its offset, and a row's rank is its offset plus its position
+    inside the partition. No task sorts all values.
+    """
+    ranged = (values.repartitionByRange(partitions, column)
+              .withColumn("_part", F.spark_partition_id()))
+    sizes = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    inside = Window.partitionBy("_part").orderBy(column)
+    return (ranged.join(F.broadcast(offsets), "_part")
+            .select(column, (F.col("_offset") + F.row_number().over(inside) - 1).cast("int").alias(rank)))
+
+
+def fit_category_codes(postings: DataFrame, column: str, partitions: int | None = None) -> DataFrame:
     """(value, code) for one category column: 0-based rank among its distinct values.
 
-    The window runs over distinct values only (not over postings), ordered by
-    binary string comparison, which is Unicode code-point order.
+    Values compare as binary strings, which is Unicode code-point order.
     """
     values = (postings.select(F.coalesce(F.col(column), F.lit(MISSING_CATEGORY)).alias("value"))
               .distinct())
-    return values.select("value", (F.row_number().over(Window.orderBy("value")) - 1)
-                         .cast("int").alias("code"))
+    parts = partitions or postings.sparkSession.sparkContext.defaultParallelism
+    return dense_ranks(values, "value", "code", parts)
 
 
 def fit_all_category_codes(postings: DataFrame) -> dict[str, DataFrame]:

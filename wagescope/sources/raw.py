@@ -50,6 +50,10 @@ def with_stored_position(df: DataFrame, name: str = ROW) -> DataFrame:
     ``df`` must come straight from ``spark.read...parquet``. Files are ordered
     by path; inside a file the Parquet row index is used.
     """
+    files = df.inputFiles()
+    if len(files) == 1:
+        # One file: its row index is already the position.
+        return df.withColumn(name, F.col("_metadata.row_index"))
     located = df.select(
         "*",
         F.col("_metadata.file_path").alias("_file"),
@@ -59,7 +63,7 @@ def with_stored_position(df: DataFrame, name: str = ROW) -> DataFrame:
     before = Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_file.select(
         "_file", F.coalesce(F.sum("_file_rows").over(before), F.lit(0)).alias("_offset"))
-    if len(df.inputFiles()) <= MAX_BROADCAST_FILES:
+    if len(files) <= MAX_BROADCAST_FILES:
         offsets = F.broadcast(offsets)
     return (located.join(offsets, "_file")
             .withColumn(name, F.col("_offset") + F.col("_file_row"))
