@@ -194,7 +194,7 @@ def test_filter_on_pay_type_for_predictions(postings, preds):
 
 
 def test_exact_median_interpolates(spark, postings):
-    four = postings.limit(4).select(
+    four = postings.where("_row < 4").select(
         *[c for c in postings.columns if c != "SalaryMid"],
         F.element_at(F.array(*[F.lit(v) for v in (1, 2, 4, 10)]), F.col("_row").cast("int") + 1)
         .cast("long").alias("SalaryMid"))
