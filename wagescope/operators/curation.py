@@ -4,8 +4,9 @@ The whole curation is one Spark plan: adverts are enriched with their
 employer (left join on company_id) and primary industry (left join on
 job_id), every curated column is derived with built-in expressions and
 adverts without a usable salary are dropped. Adaptive execution splits the
-skewed join partition of a hot employer; the two lookup maps have a fixed
-size and are broadcast.
+skewed join partition of a hot employer; adverts without an employer or job
+id are spread instead of all landing in the null-key partition; the two
+lookup maps have a fixed size and are broadcast.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from ..functions import attributes as A
 from ..functions.salary import salary_range
 from ..schemas import OFFER_COLUMNS, POSTING_COLUMNS, ROW
+from .frames import left_join_spreading_nulls
 
 
 def salary_ranges(raw: DataFrame) -> DataFrame:
@@ -72,8 +74,9 @@ def curate_postings_ordered(raw: DataFrame, companies: DataFrame,
     smin, smid, smax = salary_range(F.col("med_salary"), F.col("min_salary"), F.col("max_salary"))
     title = F.coalesce(F.col("title"), F.col("_company_name"), F.lit("Unknown"))
     location = F.coalesce(F.col("_company_city"), F.col("location"), F.lit("Unknown"))
-    enriched = (raw.join(employer, "company_id", "left")
-                .join(primary.select("job_id", "industry_id", "Industry"), "job_id", "left"))
+    with_employer = left_join_spreading_nulls(raw, employer, "company_id", ROW)
+    enriched = left_join_spreading_nulls(
+        with_employer, primary.select("job_id", "industry_id", "Industry"), "job_id", ROW)
     curated = enriched.select(
         F.coalesce(F.col("job_id"), F.col(ROW) + 1).alias("PostingID"),
         title.alias("JobTitle"),
