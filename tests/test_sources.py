@@ -74,3 +74,11 @@ def test_enrich_predictions_adds_missing_attributes_once(spark):
         "PostingID", "PredictedSalary", "Industry", "RoleLevel", "CompensationType"]
 
 
+
+
+def test_command_line_lists_and_runs(spark, sf0001, tmp_path, capsys):
+    from wagescope.__main__ import jobs, main
+    assert {"salary_by_industry", "curation_job", "train_and_score", "upsert_postings"} <= set(jobs())
+    out = str(tmp_path / "kpis")
+    assert main(["overview_kpis", sf0001, "--level", "Senior", "--output", out, "--format", "json"]) == 0
+    assert spark.read.json(out).count() == 1
