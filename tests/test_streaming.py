@@ -101,3 +101,60 @@ def test_upsert_stream_over_raw_table(spark, sf001, tmp_path):
     assert got.count() == got.select("PostingID").distinct().count()
     raw = inputs.landed_postings(spark, sf001)
     assert got.count() <= raw.where(F.col("job_id").isNotNull()).select("job_id").distinct().count()
+
+
+def _arrivals_folder(spark, sf001, tmp_path, files=4):
+    """A copy of the raw tables whose adverts are split into several files (one per arrival)."""
+    folder = tmp_path / "raw"
+    for name in ("companies", "job_industries", "industry_map", "job_skills", "skill_map", "offer_submissions"):
+        rawsrc.read_table(spark, sf001, name).write.parquet(str(folder / f"{name}.parquet"))
+    adverts = rawsrc.read_table(spark, sf001, "job_postings").withColumn(
+        "_part", F.pmod(F.xxhash64("job_id", "ingested_at", "title"), F.lit(files)))
+    paths = []
+    for part in range(files):
+        path = str(tmp_path / f"arrival{part}")
+        adverts.where(F.col("_part") == part).drop("_part").coalesce(1).write.parquet(path)
+        paths.append(path)
+    return str(folder), paths
+
+
+def _deliver(paths, target):
+    import shutil
+    os.makedirs(target, exist_ok=True)
+    for path in paths:
+        for name in os.listdir(path):
+            if name.endswith(".parquet"):
+                shutil.copy(os.path.join(path, name), os.path.join(target, f"{os.path.basename(path)}-{name}"))
+
+
+def test_upsert_stream_resumes_across_arrivals(spark, sf001, tmp_path):
+    folder, paths = _arrivals_folder(spark, sf001, tmp_path)
+    target = os.path.join(folder, "job_postings.parquet")
+    table, ckpt = str(tmp_path / "table"), str(tmp_path / "ckpt")
+    _deliver(paths[:2], target)
+    upsert.run_upsert_stream(spark, folder, table, ckpt, max_files_per_trigger=1)
+    first = upsert.PostingsTable(spark, table)
+    assert len(first.commits()) == 2
+    _deliver(paths[2:], target)
+    upsert.run_upsert_stream(spark, folder, table, ckpt, max_files_per_trigger=1)
+    resumed = upsert.PostingsTable(spark, table)
+    assert len(resumed.commits()) == 4
+    once = upsert.upsert_postings(spark, folder, str(tmp_path / "once"), str(tmp_path / "ckpt_once"))
+    assert _same(resumed.read(), once)
+    landed = inputs.landed_postings(spark, sf001).where(F.col("job_id").isNotNull())
+    assert resumed.read().count() <= landed.select("job_id").distinct().count()
+
+
+def test_curation_stream_resumes_across_arrivals(spark, sf001, tmp_path):
+    folder, paths = _arrivals_folder(spark, sf001, tmp_path, files=3)
+    target = os.path.join(folder, "job_postings.parquet")
+    out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
+    _deliver(paths[:1], target)
+    stream_curation.run_curation_stream(spark, folder, out, ckpt, max_files_per_trigger=1)
+    _deliver(paths[1:], target)
+    stream_curation.run_curation_stream(spark, folder, out, ckpt, max_files_per_trigger=1)
+    got = spark.read.parquet(out).where(F.col("PostingID") > 1000000).drop("_row", "industry_id")
+    expected = inputs.postings(spark, sf001).where(F.col("PostingID") > 1000000)
+    assert _same(got.select(expected.columns), expected)
+    trends = stream_trends.stream_salary_trends(spark, folder, str(tmp_path / "c"), str(tmp_path / "k"))
+    assert _same(trends, salaries.salary_trends(inputs.postings(spark, sf001)))
