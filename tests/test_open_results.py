@@ -103,3 +103,18 @@ def test_small_job_end_to_end(spark, data_root, tmp_path):
     for r in rows:
         assert r["PredictedSalaryLower"] <= r["PredictedSalary"] <= r["PredictedSalaryUpper"]
         assert 20000 <= r["PredictedSalary"] <= 400000
+
+
+def test_prediction_pages_on_model_output(spark, data_root, tmp_path):
+    from wagescope.plans import predictions as pages
+    data_dir = f"{data_root}/sf0.001"
+    path = str(tmp_path / "models")
+    modelling.train_and_score(spark, data_dir, path, num_trees=10, max_depth=6)
+    table = f"{path}/predictions"
+    assert pages.model_validate_predictions(spark, data_dir, table).first()["passed"]
+    gaps = pages.model_prediction_gaps(spark, data_dir, predictions_path=table)
+    counts = pages.model_gap_category_counts(spark, data_dir, predictions_path=table).collect()
+    assert sum(r["value"] for r in counts) == gaps.count()
+    acc = pages.model_prediction_accuracy(spark, data_dir, predictions_path=table).first()
+    assert acc["count"] > 0 and acc["mae"] >= 0
+    assert pages.model_prediction_residuals(spark, data_dir, predictions_path=table).count() <= 1000

@@ -15,7 +15,7 @@ import inspect
 import sys
 
 from .operators.filters import Filters
-from .plans import analytics, curation, modelling
+from .plans import analytics, curation, modelling, predictions
 from .session import build_session
 from .sources.curated import export_json, write_table
 from .streaming import curation as stream_curation
@@ -27,7 +27,7 @@ from .streaming import upsert
 def jobs() -> dict:
     """Every public ``(spark, data_dir, ...)`` job of the plans and streaming modules."""
     found = {}
-    for module in (curation, analytics, modelling):
+    for module in (curation, analytics, modelling, predictions):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             params = list(inspect.signature(fn).parameters)
             if (fn.__module__ == module.__name__ and not name.startswith("_")
