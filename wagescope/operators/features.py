@@ -64,13 +64,33 @@ def present_skills(all_skills: Column, vocabulary: Column) -> Column:
     return F.filter(vocabulary, lambda s: F.coalesce(F.instr(all_skills, s) > 0, F.lit(False)))
 
 
-def skill_indicators(postings: DataFrame, skills_ordered: DataFrame) -> DataFrame:
-    """Per posting row: AllSkills, the vocabulary and the skills present."""
-    with_lists = postings.join(skill_lists(skills_ordered), "PostingID", "left")
-    vocab = vocabulary_row(skills_ordered)
-    out = attach_row(with_lists, vocab)
+def skill_presence(skills: DataFrame, vocabulary: DataFrame | Column) -> DataFrame:
+    """(PostingID, present_skills) for postings with at least one skill.
+
+    Vocabulary entries contain no comma, so an entry occurs in a posting's
+    comma-joined skill list exactly when it occurs inside one of its skill
+    names. The test therefore runs once per distinct skill name, and each
+    posting collects a set bounded by the vocabulary, however many links it has.
+    ``vocabulary`` is a one-row frame with a ``vocabulary`` column
+    (:func:`vocabulary_row`) or an array column such as a literal.
+    """
+    names = skills.select("Skills").distinct()
+    if isinstance(vocabulary, DataFrame):
+        names, vocabulary = attach_row(names, vocabulary), F.col("vocabulary")
+    hits = names.select("Skills", present_skills(F.col("Skills"), vocabulary).alias("_hits"))
+    pairs = skills.select("PostingID", "Skills").distinct()
+    return (pairs.join(hits, "Skills")
+            .select("PostingID", F.explode("_hits").alias("_skill"))
+            .groupBy("PostingID").agg(F.array_sort(F.collect_set("_skill")).alias("present_skills")))
+
+
+def skill_indicators(postings: DataFrame, skills: DataFrame) -> DataFrame:
+    """Per posting row: the vocabulary and the vocabulary skills it has (sorted)."""
+    vocab = vocabulary_row(skills)
+    presence = skill_presence(skills, vocab)
+    out = attach_row(postings.join(presence, "PostingID", "left"), vocab)
     return out.withColumn("present_skills",
-                          present_skills(F.col("AllSkills"), F.col("vocabulary")))
+                          F.coalesce(F.col("present_skills"), F.array().cast("array<string>")))
 
 
 def prepare_features(postings: DataFrame, skills_ordered: DataFrame) -> DataFrame:
@@ -79,7 +99,13 @@ def prepare_features(postings: DataFrame, skills_ordered: DataFrame) -> DataFram
     Keeps every input column (for example ``_row``) plus AllSkills,
     vocabulary, present_skills and SalaryMid_Normalized (not capped).
     """
-    return annualize_salary(skill_indicators(postings, skills_ordered))
+    with_lists = postings.join(skill_lists(skills_ordered), "PostingID", "left")
+    return annualize_salary(skill_indicators(with_lists, skills_ordered))
+
+
+def model_inputs(postings: DataFrame, skills: DataFrame) -> DataFrame:
+    """What the forests need per posting row: skill flags and the yearly and capped salary."""
+    return cap_salary(annualize_salary(skill_indicators(postings, skills)))
 
 
 def dense_ranks(values: DataFrame, column: str, rank: str, partitions: int) -> DataFrame:

@@ -45,9 +45,8 @@ def _curated(spark: SparkSession, data_dir: str):
 
 
 def training_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per curated posting row: categories, skills, yearly and capped salary."""
-    postings, skill_rows = _curated(spark, data_dir)
-    return feat.cap_salary(feat.prepare_features(postings, skill_rows))
+    """Per curated posting row: categories, skill flags, yearly and capped salary."""
+    return feat.model_inputs(inputs.postings_ordered(spark, data_dir), inputs.skills(spark, data_dir))
 
 
 def annualize_salary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -198,10 +197,13 @@ def train_compensation_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encoded_for_scoring(spark: SparkSession, data_dir: str, bundle: mdl.ModelBundle) -> DataFrame:
     """Every curated posting row assembled with the bundle's codes and vocabulary."""
-    table = training_table(spark, data_dir).drop("vocabulary")
     vocab = F.array(*[F.lit(s) for s in bundle.vocabulary]).cast("array<string>")
-    table = table.withColumn("vocabulary", vocab).withColumn(
-        "present_skills", feat.present_skills(F.col("AllSkills"), F.col("vocabulary")))
+    presence = feat.skill_presence(inputs.skills(spark, data_dir), vocab)
+    table = (inputs.postings_ordered(spark, data_dir).join(presence, "PostingID", "left")
+             .withColumn("present_skills",
+                         F.coalesce(F.col("present_skills"), F.array().cast("array<string>")))
+             .withColumn("vocabulary", vocab))
+    table = feat.cap_salary(feat.annualize_salary(table))
     return feat.assemble_features(feat.apply_category_codes(table, bundle.codes))
 
 
