@@ -19,6 +19,9 @@ from .skills import skill_lists
 
 # Categorical model inputs, encoded as 0-based codes in sorted value order.
 CATEGORY_COLUMNS = ["JobTitle", "RoleLevel", "Location", "Industry", "RemoteType"]
+# Categories whose values come from a small fixed set (curation rules or the
+# fixed-size industry lookup); their distinct values are ranked in one sort.
+SMALL_DOMAIN_COLUMNS = ["RoleLevel", "Industry", "RemoteType"]
 # Stand-in string for a missing category before encoding.
 MISSING_CATEGORY = "nan"
 # Training target bounds.
@@ -130,9 +133,14 @@ def fit_category_codes(postings: DataFrame, column: str, partitions: int | None
     """(value, code) for one category column: 0-based rank among its distinct values.
 
     Values compare as binary strings, which is Unicode code-point order.
+    Open-ended columns (titles, locations) are ranked with :func:`dense_ranks`;
+    small fixed domains with one window over their few distinct values.
     """
     values = (postings.select(F.coalesce(F.col(column), F.lit(MISSING_CATEGORY)).alias("value"))
               .distinct())
+    if column in SMALL_DOMAIN_COLUMNS and partitions is None:
+        return values.select("value", (F.row_number().over(Window.orderBy("value")) - 1)
+                             .cast("int").alias("code"))
     parts = partitions or postings.sparkSession.sparkContext.defaultParallelism
     return dense_ranks(values, "value", "code", parts)
 

@@ -12,7 +12,7 @@ from .salaries import PLAUSIBLE_HIGH, PLAUSIBLE_LOW, highest_paying_industry, pl
 from .skills import highest_paying_skill
 
 
-def _bounded_yearly(postings: DataFrame) -> tuple:
+def _bounded_yearly() -> tuple:
     mid = F.when(plausible_yearly(), F.col("SalaryMid"))
     return (F.coalesce(F.median(mid), F.lit(0.0)).alias("median_salary"),
             F.coalesce(F.avg(mid), F.lit(0.0)).alias("average_salary"))
@@ -47,7 +47,7 @@ def overview_kpis(postings: DataFrame, f: Filters | None = None) -> DataFrame:
 def salary_insights_kpis(postings: DataFrame, skills: DataFrame,
                          f: Filters | None = None) -> DataFrame:
     """Bounded yearly median and mean, top-paying industry and top-paying skill."""
-    base = apply_filters(postings, f).agg(*_bounded_yearly(postings))
+    base = apply_filters(postings, f).agg(*_bounded_yearly())
     out = attach_row(base, _top_industry(postings, f, "highest_paying_industry",
                                          "highest_paying_industry_salary"))
     out = attach_row(out, highest_paying_skill(postings, skills, f).select(
@@ -63,7 +63,7 @@ def salary_insights_kpis(postings: DataFrame, skills: DataFrame,
 def prediction_kpis(postings: DataFrame, predictions: DataFrame,
                     f: Filters | None = None) -> DataFrame:
     """Bounded yearly median and mean, bounded mean prediction and top-paying industry."""
-    base = apply_filters(postings, f).agg(*_bounded_yearly(postings))
+    base = apply_filters(postings, f).agg(*_bounded_yearly())
     restricted = restrict_to_postings(predictions, postings, f)
     pred, actual = F.col("PredictedSalary"), F.col("ActualSalaryYearly")
     predicted = restricted.where(pred.between(PLAUSIBLE_LOW, PLAUSIBLE_HIGH)

@@ -5,8 +5,7 @@ changed or partial file fails loudly instead of silently changing types.
 """
 
 from pyspark.sql.types import (
-    ArrayType, BooleanType, DateType, DoubleType, IntegerType, LongType,
-    StringType, StructField, StructType, TimestampType,
+    DateType, DoubleType, LongType, StringType, StructField, StructType, TimestampType,
 )
 
 
@@ -100,8 +99,3 @@ PREDICTION_COLUMNS = PREDICTIONS.fieldNames()
 # Column that carries the raw input order through curation (0-based position
 # of the advert in the stored job_postings table).
 ROW = "_row"
-
-__all__ = [
-    "ArrayType", "BooleanType", "IntegerType", "DoubleType", "StringType", "LongType",
-    "StructType", "StructField",
-]
