@@ -23,8 +23,8 @@ from .frames import attach_row
 MARKET_KEYS = ["JobTitle", "Location"]
 MARKET_COLUMNS = ["market_median", "market_avg", "market_p25", "market_p75", "count"]
 
-# Rank error of approximate market quantiles is 1 / APPROX_ACCURACY.
-APPROX_ACCURACY = 10000
+# Rank error of approximate market quantiles is at most 1 / APPROX_ACCURACY (0.1%).
+APPROX_ACCURACY = 1000
 
 # An estimate's range is the estimate -15% / +15%; constants of the estimate answer.
 ESTIMATE_LOW = 0.85

@@ -30,8 +30,9 @@ SALARY_BANDS = [
 # Display order of role levels; other levels follow by name.
 LEVEL_ORDER = ["Junior", "Mid", "Senior"]
 
-# Relative accuracy parameter of approximate quantiles (rank error 1/accuracy).
-APPROX_ACCURACY = 10000
+# Accuracy parameter of approximate quantiles: rank error at most 1/accuracy (0.1%),
+# well inside a 1% tolerance while keeping each group's sketch small.
+APPROX_ACCURACY = 1000
 
 
 def _quartiles(measure: str = "SalaryMid") -> Column:
