@@ -158,3 +158,20 @@ def test_curation_stream_resumes_across_arrivals(spark, sf001, tmp_path):
     assert _same(got.select(expected.columns), expected)
     trends = stream_trends.stream_salary_trends(spark, folder, str(tmp_path / "c"), str(tmp_path / "k"))
     assert _same(trends, salaries.salary_trends(inputs.postings(spark, sf001)))
+
+
+def test_upsert_compaction_keeps_the_same_table(spark, tmp_path):
+    landed = _versions(spark).cache()
+    companies = spark.createDataFrame([], "company_id long, name string, city string, state string, "
+                                          "country string, employee_count long")
+    primary = spark.createDataFrame([], "job_id long, industry_id long, Industry string")
+    table = upsert.PostingsTable(spark, str(tmp_path / "t"))
+    for batch_id, rows in enumerate([[1, 3], [0, 2]]):
+        upsert.merge_batch(table, landed.where(F.col("_row").isin(rows)), batch_id, companies, primary)
+    assert table.pending() == 2 and table.compact() == 1 and table.pending() == 0
+    for batch_id, rows in enumerate([[4], [5, 6]], start=2):
+        upsert.merge_batch(table, landed.where(F.col("_row").isin(rows)), batch_id, companies, primary)
+    got = sorted((r["PostingID"], r["SalaryMid"]) for r in table.read().collect())
+    assert got == [(1, 55000), (3, 30000)] and table.pending() == 2
+    assert table.compact() == 3
+    assert sorted((r["PostingID"], r["SalaryMid"]) for r in table.read().collect()) == got

@@ -2,17 +2,24 @@
 
 The table keeps, per job, the curated form of its latest delivered version
 (greatest ingested_at). If that version has no usable salary the job is
-hidden, even when an older version had one, so the table stores such rows as
-retired entries and readers see only salaried ones.
-
-Storage is plain Parquet: each merge writes a new complete snapshot folder
-``versions/version=N`` and then a commit marker ``_commits/version=N`` that
-records the micro-batch id. Readers use the newest committed snapshot, so a
-merge interrupted before its marker is invisible and simply redone; a batch
-whose id is already committed is skipped. The merge is order-independent
-(latest ingested_at wins, ties broken by a hash of the row), so any split of
-the adverts into batches, in any order, gives the same table. Rows with a
-null job_id are set aside under ``rejected/batch_id=N``.
+hidden, even when an older version had one, so retired versions are stored
+too and readers see only salaried ones.
+
+Storage is plain Parquet, merged on read:
+
+- ``batches/batch_id=N``    the curated versions delivered by micro-batch N,
+  written whole (a replayed batch overwrites its own folder), then recorded
+  by a marker ``_commits/batch_id=N``. A merge costs the size of its batch.
+- ``snapshots/upto=N``      a compaction: the latest version per job over all
+  batches up to N, recorded by ``_snapshots/upto=N``.
+- Reading takes the newest recorded snapshot plus the recorded batches after
+  it and keeps, per job, the version with the greatest ingested_at (ties
+  broken by a hash of the row), so any split of the adverts into batches, in
+  any order, gives the same table.
+
+A batch whose id is already recorded is skipped; work interrupted before its
+marker is invisible and simply redone. Rows with a null job_id are set aside
+under ``rejected/batch_id=N``.
 """
 
 from __future__ import annotations
@@ -32,59 +39,90 @@ from ..sources import raw as rawsrc
 from .sources import stream_raw_postings
 
 STORED_COLUMNS = POSTING_COLUMNS + ["_ingested_at", "_tiebreak"]
+# Batches merged since the last snapshot that trigger a compaction.
+COMPACT_EVERY = 10
+
+
+def latest_versions(rows: DataFrame) -> DataFrame:
+    """One stored row per PostingID: the greatest (ingested_at, tiebreak)."""
+    return (rows.groupBy("PostingID")
+            .agg(F.max_by(F.struct(*STORED_COLUMNS), F.struct("_ingested_at", "_tiebreak")).alias("_v"))
+            .select("_v.*"))
 
 
 class PostingsTable:
-    """A job-keyed postings table under ``path`` built by successive merges."""
+    """A job-keyed postings table under ``path`` (see the module notes for the layout)."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark, self.path = spark, path
-        self.versions_dir = os.path.join(path, "versions")
-        self.commits_dir = os.path.join(path, "_commits")
 
-    def commits(self) -> list[tuple[int, int]]:
-        """(version, batch_id) of every committed merge, oldest first."""
+    def _markers(self, name: str, key: str) -> list[int]:
         try:
-            rows = self.spark.read.json(self.commits_dir).select("version", "batch_id").collect()
+            rows = self.spark.read.json(os.path.join(self.path, name)).select(key).collect()
         except AnalysisException:
             return []
-        return sorted((int(r["version"]), int(r["batch_id"])) for r in rows)
+        return sorted(int(r[key]) for r in rows)
+
+    def _mark(self, name: str, key: str, value: int) -> None:
+        marker = json.dumps({"recorded": True})
+        (self.spark.createDataFrame([(marker,)], "value string").coalesce(1)
+         .write.mode("overwrite").text(os.path.join(self.path, name, f"{key}={value}")))
+
+    def commits(self) -> list[int]:
+        """Ids of the merged batches, ascending."""
+        return self._markers("_commits", "batch_id")
 
-    def snapshot(self) -> DataFrame | None:
-        """Stored rows of the newest committed version (None before the first merge)."""
-        done = self.commits()
-        if not done:
+    def stored(self) -> DataFrame | None:
+        """Latest stored version per job (retired ones included); None before any merge."""
+        batches = self.commits()
+        if not batches:
             return None
-        version = done[-1][0]
-        return self.spark.read.parquet(os.path.join(self.versions_dir, f"version={version}"))
+        snapshots = self._markers("_snapshots", "upto")
+        upto = snapshots[-1] if snapshots else None
+        paths = [os.path.join(self.path, "snapshots", f"upto={upto}")] if upto is not None else []
+        paths += [os.path.join(self.path, "batches", f"batch_id={b}") for b in batches
+                  if upto is None or b > upto]
+        if len(paths) == 1 and upto is not None:
+            return self.spark.read.parquet(paths[0]).select(STORED_COLUMNS)
+        return latest_versions(self.spark.read.parquet(*paths).select(STORED_COLUMNS))
 
     def read(self) -> DataFrame:
         """The live table: one salaried row per job, with the 17 posting columns."""
-        snap = self.snapshot()
-        if snap is None:
+        stored = self.stored()
+        if stored is None:
             return self.spark.createDataFrame([], POSTINGS)
-        return snap.where(F.col("SalaryMid").isNotNull()).select(POSTING_COLUMNS)
+        return stored.where(F.col("SalaryMid").isNotNull()).select(POSTING_COLUMNS)
 
     def merge(self, curated_batch: DataFrame, batch_id: int) -> bool:
-        """Merge curated adverts (unsalaried kept, with ``ingested_at``); False if already merged."""
-        done = self.commits()
-        if any(b == batch_id for _, b in done):
+        """Record curated adverts (unsalaried kept, with ``ingested_at``); False if already merged."""
+        if batch_id in self.commits():
             return False
-        version = (done[-1][0] + 1) if done else 1
         arriving = curated_batch.select(
             *POSTING_COLUMNS, F.col("ingested_at").alias("_ingested_at"),
             F.xxhash64(*[F.col(c) for c in POSTING_COLUMNS]).alias("_tiebreak"))
-        previous = self.snapshot()
-        rows = arriving if previous is None else previous.select(STORED_COLUMNS).unionByName(arriving)
-        latest = (rows.groupBy("PostingID")
-                  .agg(F.max_by(F.struct(*STORED_COLUMNS), F.struct("_ingested_at", "_tiebreak")).alias("_v"))
-                  .select("_v.*"))
-        latest.write.mode("overwrite").parquet(os.path.join(self.versions_dir, f"version={version}"))
-        marker = json.dumps({"batch_id": int(batch_id)})
-        (self.spark.createDataFrame([(marker,)], "value string").coalesce(1)
-         .write.mode("overwrite").text(os.path.join(self.commits_dir, f"version={version}")))
+        (latest_versions(arriving).write.mode("overwrite")
+         .parquet(os.path.join(self.path, "batches", f"batch_id={batch_id}")))
+        self._mark("_commits", "batch_id", batch_id)
         return True
 
+    def compact(self) -> int | None:
+        """Fold every merged batch into a new snapshot; returns the last batch it covers."""
+        batches = self.commits()
+        if not batches:
+            return None
+        upto = batches[-1]
+        if upto in self._markers("_snapshots", "upto"):
+            return upto
+        self.stored().write.mode("overwrite").parquet(os.path.join(self.path, "snapshots", f"upto={upto}"))
+        self._mark("_snapshots", "upto", upto)
+        return upto
+
+    def pending(self) -> int:
+        """Merged batches not yet folded into a snapshot."""
+        snapshots = self._markers("_snapshots", "upto")
+        last = snapshots[-1] if snapshots else -1
+        return sum(1 for b in self.commits() if b > last)
+
 
 def curate_arrivals(landed_batch: DataFrame, companies: DataFrame, primary: DataFrame) -> DataFrame:
     """Curate a batch of landed adverts with a job id, keeping unsalaried ones, with ingested_at."""
@@ -103,7 +141,8 @@ def merge_batch(table: PostingsTable, landed_batch: DataFrame, batch_id: int,
 
 
 def run_upsert_stream(spark: SparkSession, data_dir: str, table_dir: str, checkpoint_dir: str,
-                      available_now: bool = True, max_files_per_trigger: int | None = None):
+                      available_now: bool = True, max_files_per_trigger: int | None = None,
+                      compact_every: int = COMPACT_EVERY):
     table = PostingsTable(spark, table_dir)
     companies = rawsrc.read_table(spark, data_dir, "companies")
     primary = inputs.primary_industries(spark, data_dir)
@@ -111,6 +150,8 @@ def run_upsert_stream(spark: SparkSession, data_dir: str, table_dir: str, checkp
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         merge_batch(table, batch, batch_id, companies, primary, rejected)
+        if table.pending() >= compact_every:
+            table.compact()
 
     query = (stream_raw_postings(spark, data_dir, max_files_per_trigger).writeStream
              .foreachBatch(merge).option("checkpointLocation", checkpoint_dir))
