@@ -30,14 +30,17 @@ def read_raw_postings(spark: SparkSession, data_dir: str, output_dir: str | None
 
 
 def derive_salary_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each raw advert's SalaryMin, SalaryMid and SalaryMax in its own pay unit."""
     return curation.salary_ranges(inputs.landed_postings(spark, data_dir))
 
 
 def posting_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each raw advert's pay type, posting date, remote type, employment type and source."""
     return curation.posting_attributes(inputs.landed_postings(spark, data_dir))
 
 
 def primary_industry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each job's first non-null industry link in stored order, with its name."""
     return inputs.primary_industries(spark, data_dir)
 
 
@@ -54,18 +57,21 @@ def curate_postings(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def curate_skills(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Curated skills (links of curated postings, codes mapped to names), written and read back."""
     out = output_dir or data_job_dir(spark, data_dir, "curated", "skills")
     store.write_table(inputs.skills_ordered(spark, data_dir), out)
     return store.read_skills(spark, out)
 
 
 def employer_offers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """One employer offer per title and location, written and read back."""
     out = output_dir or data_job_dir(spark, data_dir, "curated", "employer_offers")
     store.write_table(curation.employer_offers(inputs.postings_ordered(spark, data_dir)), out)
     return spark.read.parquet(out).select(schemas.OFFER_COLUMNS)
 
 
 def salary_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many raw adverts carry any pay value and each pay column."""
     return quality.salary_coverage(inputs.landed_postings(spark, data_dir))
 
 

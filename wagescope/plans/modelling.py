@@ -34,6 +34,7 @@ class InputCheckFailed(RuntimeError):
 
 
 def default_model_dir(spark: SparkSession, data_dir: str) -> str:
+    """Where the modelling job keeps models and predictions for ``data_dir`` by default."""
     return data_job_dir(spark, data_dir, "models")
 
 
@@ -50,39 +51,47 @@ def training_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def annualize_salary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each curated posting's SalaryMid converted to a yearly amount."""
     return feat.annualize_salary(inputs.postings(spark, data_dir)).select(
         "PostingID", "CompensationType", "SalaryMid", "SalaryMid_Normalized")
 
 
 def cap_salary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The yearly training target clipped to 20,000-400,000, with the uncapped value."""
     return feat.cap_salary(feat.annualize_salary(inputs.postings(spark, data_dir))).select(
         "PostingID", "SalaryMid_Normalized_Original", "SalaryMid_Normalized")
 
 
 def normalization_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Postings per pay period as annualisation sees it."""
     return quality.normalization_counts(inputs.postings(spark, data_dir))
 
 
 def capping_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profile of the yearly target before and after clipping."""
     return quality.capping_profile(feat.cap_salary(feat.annualize_salary(inputs.postings(spark, data_dir))))
 
 
 def normalization_sample(spark: SparkSession, data_dir: str, n: int = 20, seed: int = 42) -> DataFrame:
+    """A reproducible sample of postings with raw, yearly and capped salary."""
     capped = feat.cap_salary(feat.annualize_salary(inputs.postings_ordered(spark, data_dir)))
     return quality.normalization_sample(capped, n, seed)
 
 
 def skill_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each curated posting's vocabulary skills (the binary skill features)."""
     postings, skill_rows = _curated(spark, data_dir)
     return feat.skill_indicators(postings, skill_rows).select("PostingID", "present_skills")
 
 
 def encode_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five category codes of each curated posting."""
     return feat.encode_categories(inputs.postings(spark, data_dir)).select(
         "PostingID", *[feat.encoded_name(c) for c in feat.CATEGORY_COLUMNS])
 
 
 def prepare_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The unencoded training table: categories, skill list and flags, yearly salary."""
     postings, skill_rows = _curated(spark, data_dir)
     return feat.prepare_features(postings, skill_rows).select(
         "PostingID", "JobTitle", "RoleLevel", "Location", "Industry", "RemoteType",
@@ -90,24 +99,29 @@ def prepare_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def assembled_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every curated posting row encoded and assembled (codes fitted on these rows)."""
     table = training_table(spark, data_dir)
     return feat.assemble_features(feat.encode_categories(table))
 
 
 def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each posting's feature vector: five codes then one flag per vocabulary skill."""
     return assembled_table(spark, data_dir).select("PostingID", "features")
 
 
 def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A reproducible 80/20 split of the rows with a yearly target."""
     return feat.train_test_split(training_table(spark, data_dir)).select("PostingID", "split")
 
 
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An 80/20 split that keeps each pay type's share, with the label code."""
     return feat.stratified_split(inputs.postings_ordered(spark, data_dir)).select(
         "PostingID", "CompensationType", "label", "split")
 
 
 def validate_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four checks that must pass before training."""
     postings, skill_rows = _curated(spark, data_dir)
     return quality.validate_inputs(feat.annualize_salary(postings), skill_rows)
 
@@ -208,6 +222,7 @@ def encoded_for_scoring(spark: SparkSession, data_dir: str, bundle: mdl.ModelBun
 
 
 def score_postings(spark: SparkSession, data_dir: str, bundle: mdl.ModelBundle) -> DataFrame:
+    """Every curated posting row scored by both models of ``bundle``."""
     return mdl.score(bundle, encoded_for_scoring(spark, data_dir, bundle))
 
 
@@ -264,12 +279,14 @@ def _remote_exists(spark: SparkSession, folder: str) -> bool:
 
 
 def salary_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each posting's predicted yearly salary with an interval from the trees' spread."""
     bundle = trained_bundle(spark, data_dir)
     return mdl.salary_intervals(bundle.salary_model, encoded_for_scoring(spark, data_dir, bundle)).select(
         "PostingID", "prediction", "std", "lower", "upper")
 
 
 def predict_compensation_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each posting's predicted pay type and its probability."""
     bundle = trained_bundle(spark, data_dir)
     return mdl.predict_compensation_type(
         bundle.compensation_model, encoded_for_scoring(spark, data_dir, bundle), bundle.labels).select(
@@ -277,6 +294,7 @@ def predict_compensation_type(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def confidence_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each posting's combined confidence from interval tightness and pay-type probability."""
     bundle = trained_bundle(spark, data_dir)
     return score_postings(spark, data_dir, bundle).select(
         "PostingID", "prediction", "std",
@@ -284,6 +302,7 @@ def confidence_score(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def generate_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 11-column predictions table from the saved models."""
     bundle = trained_bundle(spark, data_dir)
     return mdl.predictions_table(score_postings(spark, data_dir, bundle), keep_order=False)
 
@@ -301,6 +320,7 @@ def score_new_postings(spark: SparkSession, data_dir: str, model_dir: str | None
 
 
 def top_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty most important features of each model."""
     return mdl.top_features(spark, trained_bundle(spark, data_dir))
 
 
