@@ -31,6 +31,7 @@ def test_primary_industry_first_non_null_in_order(spark):
 
 
 def test_curate_postings_rules(spark):
+    # made-up adverts covering each curation rule
     raw = raw_postings(spark, [
         dict(job_id=1, company_id=10, title="Data Engineer", location="Austin, TX", med_salary=100000.0,
              compensation_type="YEARLY", posted_date="2024-03-04T23:30:00-08:00", work_type="remote"),

@@ -46,6 +46,7 @@ def test_stream_offers_equal_batch(spark, sf001, tmp_path):
 
 
 def _versions(spark):
+    """Made-up advert versions for the tests: newer pay, a lost salary, an exact repeat, no id."""
     t0 = datetime.datetime(2024, 1, 1)
     day = datetime.timedelta(days=1)
     return raw_postings(spark, [
