@@ -118,3 +118,15 @@ def test_prediction_pages_on_model_output(spark, data_root, tmp_path):
     acc = pages.model_prediction_accuracy(spark, data_dir, predictions_path=table).first()
     assert acc["count"] > 0 and acc["mae"] >= 0
     assert pages.model_prediction_residuals(spark, data_dir, predictions_path=table).count() <= 1000
+
+
+def test_training_jobs_keep_their_models(spark, data_root, tmp_path):
+    import json
+    from pyspark.ml.regression import RandomForestRegressionModel
+    data_dir = f"{data_root}/sf0.001"
+    folder = str(tmp_path / "salary")
+    metrics = modelling.train_salary_model(spark, data_dir, folder).first()
+    kept = RandomForestRegressionModel.load(f"{folder}/model")
+    meta = json.loads(spark.read.text(f"{folder}/metadata").first()[0])
+    assert kept.getNumTrees == 100 and meta["metrics"]["test_mae"] == metrics["test_mae"]
+    assert len(meta["feature_names"]) == kept.numFeatures

@@ -195,16 +195,34 @@ class Training:
                                list(self.vocabulary), self.labels, self.metrics, mdl.now_iso())
 
 
-def train_salary_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train the salary forest and return its hold-out metrics."""
+def _keep(training: Training, name: str, model, output_dir: str | None) -> str:
+    """Save one fitted forest with its code tables, vocabulary, labels and metrics."""
+    folder = output_dir or os.path.join(default_model_dir(training.spark, training.data_dir), "fitted", name)
+    model.write().overwrite().save(os.path.join(folder, "model"))
+    for column, table in training.codes.items():
+        table.write.mode("overwrite").parquet(os.path.join(folder, "codes", column))
+    meta = {"model": name, "vocabulary": list(training.vocabulary), "labels": training.labels,
+            "feature_names": feat.feature_names(list(training.vocabulary)),
+            "metrics": training.metrics.get(name, {}), "trained_at": mdl.now_iso()}
+    (training.spark.createDataFrame([(json.dumps(meta, sort_keys=True, default=str),)], "metadata string")
+     .coalesce(1).write.mode("overwrite").text(os.path.join(folder, "metadata")))
+    return folder
+
+
+def train_salary_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Train the salary forest, keep it (model, codes, metadata) and return its hold-out metrics."""
     training = Training(spark, data_dir)
     metrics = training.fit_salary()
+    _keep(training, mdl.SALARY_MODEL, training.salary_model, output_dir)
     return metrics.select("train_rows", "test_rows", "train_mae", "test_mae", "test_mape", "test_r2")
 
 
-def train_compensation_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train the pay-type forest and return its training and test accuracy."""
-    return Training(spark, data_dir).fit_compensation()
+def train_compensation_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Train the pay-type forest, keep it with its label order and return its accuracy."""
+    training = Training(spark, data_dir)
+    metrics = training.fit_compensation()
+    _keep(training, mdl.COMPENSATION_MODEL, training.compensation_model, output_dir)
+    return metrics
 
 
 # ---- scoring ----------------------------------------------------------------
