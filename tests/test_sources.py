@@ -82,3 +82,6 @@ def test_command_line_lists_and_runs(spark, sf0001, tmp_path, capsys):
     out = str(tmp_path / "kpis")
     assert main(["overview_kpis", sf0001, "--level", "Senior", "--output", out, "--format", "json"]) == 0
     assert spark.read.json(out).count() == 1
+    top = str(tmp_path / "top")
+    assert main(["top_industries", sf0001, "--param", "n=3", "--output", top]) == 0
+    assert spark.read.parquet(top).count() == 3

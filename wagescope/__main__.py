@@ -3,6 +3,7 @@
     python -m wagescope salary_by_industry /data/raw --show 20
     python -m wagescope overview_kpis /data/raw --industry Tech --level Senior
     python -m wagescope curation_job /data/raw --output /shared/curation_report --format json
+    python -m wagescope list_postings /data/raw --param date_from=2024-01-01 --param date_to=2024-03-31
     python -m wagescope --list
 
 The result is shown, or written (Parquet, JSON or CSV) when --output is given.
@@ -49,6 +50,8 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("data_dir", nargs="?", help="folder holding one <table>.parquet per raw table")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     parser.add_argument("--industry"), parser.add_argument("--level"), parser.add_argument("--pay-type")
+    parser.add_argument("--param", action="append", default=[], metavar="NAME=VALUE",
+                        help="job parameter, e.g. date_from=2024-01-01, posting_id=42, n=15")
     parser.add_argument("--output", help="write the result here instead of showing it")
     parser.add_argument("--format", default="parquet", choices=["parquet", "json", "csv"])
     parser.add_argument("--show", type=int, default=20, help="rows to show")
@@ -61,8 +64,14 @@ def main(argv: list[str] | None = None) -> int:
         parser.error(f"unknown job or missing data_dir: {args.job}")
     fn = registry[args.job]
     kwargs = {}
-    if "f" in inspect.signature(fn).parameters:
+    accepted = inspect.signature(fn).parameters
+    if "f" in accepted:
         kwargs["f"] = Filters(args.industry, args.level, args.pay_type)
+    for item in args.param:
+        name, _, value = item.partition("=")
+        if name not in accepted:
+            parser.error(f"{args.job} takes no parameter {name}")
+        kwargs[name] = int(value) if value.lstrip("-").isdigit() else value
     spark = build_session(f"wagescope-{args.job}", master=args.master)
     result = fn(spark, args.data_dir, **kwargs)
     if args.output and args.format == "json":
