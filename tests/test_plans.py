@@ -63,3 +63,18 @@ def test_filter_reaches_scan_of_curated_table(spark, tmp_path, sf0001):
     assert scan and "EqualTo(Industry,Tech)" in scan[0] and "EqualTo(CompensationType,Hourly)" in scan[0]
     read = [line for line in text.splitlines() if line.strip().startswith("ReadSchema")]
     assert "Company" not in read[0] and "SalaryMid" in read[0]
+
+
+def test_curation_joins_spread_null_keys(spark, sf0001):
+    text = _plan(inputs.postings(spark, sf0001))
+    assert text.count("_null_key_salt") >= 2
+
+
+def test_open_ended_codes_rank_without_a_single_sort(spark, sf0001):
+    from wagescope.operators.features import fit_category_codes
+    postings = inputs.postings(spark, sf0001)
+    titles = _plan(fit_category_codes(postings, "JobTitle"))
+    assert "rangepartitioning(value" in titles
+    window_lines = [line for line in titles.splitlines()
+                    if line.strip().startswith("Arguments:") and "windowspecdefinition(value" in line]
+    assert not window_lines
