@@ -176,3 +176,21 @@ def test_upsert_compaction_keeps_the_same_table(spark, tmp_path):
     assert got == [(1, 55000), (3, 30000)] and table.pending() == 2
     assert table.compact() == 3
     assert sorted((r["PostingID"], r["SalaryMid"]) for r in table.read().collect()) == got
+
+
+def test_upsert_any_batches_any_order(spark, tmp_path):
+    from hypothesis import HealthCheck, given, settings
+    from hypothesis import strategies as st
+    landed = _versions(spark).cache()
+    expected = [(1, 55000), (3, 30000)]
+    runs = iter(range(1000))
+
+    @settings(max_examples=5, deadline=None, suppress_health_check=list(HealthCheck))
+    @given(st.permutations(list(range(7))), st.lists(st.integers(0, 2), min_size=7, max_size=7))
+    def check(order, groups):
+        batches = [[row for row, g in zip(order, groups) if g == k] for k in range(3)]
+        batches = [b for b in batches if b]
+        table = _table_after(spark, landed, batches, str(tmp_path / f"run{next(runs)}"))
+        assert sorted((r["PostingID"], r["SalaryMid"]) for r in table.read().collect()) == expected
+
+    check()
