@@ -22,7 +22,7 @@ from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .common import checkpointed
+from .common import checkpointed, labelled_sample
 
 #: Common insults in English, German, French and Spanish.
 INSULTS = frozenset("""
@@ -34,7 +34,9 @@ INSULTS = frozenset("""
 SECOND_PERSON = frozenset("you your yours u ur du dich dir dein deine ihr tu te toi ton vous votre tú ti usted tus".split())
 
 WORD = re.compile(r"[^\W\d_]+")
-OBFUSCATED = re.compile(r"[a-z]+[0-9@$*]+[a-z][a-z0-9@$*]*")
+#: A digit or symbol between letters, and the word around it.
+SYMBOL_INSIDE = re.compile(r"[0-9@$*]+(?<=[a-z][0-9@$*])[a-z]")
+OBFUSCATED = re.compile(r"\b[a-z]+[0-9@$*]+[a-z][a-z0-9@$*]*")
 LOOKALIKES = str.maketrans("013457@$*", "oieastasu")
 #: A learned stem is a whole word's first letters; lengths tried.
 STEM_LENGTHS = (4, 5, 6, 8)
@@ -47,24 +49,27 @@ def stems(word: str) -> list[str]:
     return [word[:n] for n in STEM_LENGTHS if len(word) >= n]
 
 
-def text_features(text: str | None, learned: dict[str, float]) -> list[float]:
-    """The features of one text; all zero for null and empty texts."""
+def beginnings(learned: dict[str, float]) -> frozenset[str]:
+    """The first letters of all insults, listed or learned: few words pass this quick test."""
+    return frozenset(w[:STEM_LENGTHS[0]] for w in [*INSULTS, *learned])
+
+
+def text_features(text: str | None, learned: dict[str, float], starts: frozenset[str]) -> list[float]:
+    """The features of one text; all zero for null texts and those without words."""
     lowered = (text or "").lower()
     words = WORD.findall(lowered)
     if not words:
         return [0.0] * FEATURES
-    hidden = [w.translate(LOOKALIKES) for w in OBFUSCATED.findall(lowered)]
-    listed = sum(w in INSULTS for w in hidden)
-    starts = {s[:STEM_LENGTHS[0]] for s in learned}
-    hits, weight = [], 0.0
-    for place, word in enumerate(words):
-        best = max((learned.get(s, 0.0) for s in stems(word)), default=0.0) if word[:STEM_LENGTHS[0]] in starts else 0.0
-        if word in INSULTS:
-            listed += 1
-            hits.append(place)
-        elif best:
-            hits.append(place)
+    hidden = [w.translate(LOOKALIKES) for w in OBFUSCATED.findall(lowered)] if SYMBOL_INSIDE.search(lowered) else []
+    listed, hits, weight = sum(w in INSULTS for w in hidden), [], 0.0
+    cut = STEM_LENGTHS[0]
+    for place in [p for p, w in enumerate(words) if w[:cut] in starts]:
+        word = words[place]
+        best = max((learned.get(s, 0.0) for s in stems(word)), default=0.0)
         weight += best
+        listed += word in INSULTS
+        if best or word in INSULTS:
+            hits.append(place)
     addressed = sum(not SECOND_PERSON.isdisjoint(words[max(0, p - NEAR):p + NEAR + 1]) for p in hits)
     letters = np.bincount(np.frombuffer(text.encode("utf-8", "replace"), np.uint8), minlength=256)
     size, count = letters.sum(), len(words)
@@ -74,9 +79,11 @@ def text_features(text: str | None, learned: dict[str, float]) -> list[float]:
 
 def features(text: Column, learned: dict[str, float]) -> Column:
     """Column of :func:`text_features` as an array."""
+    starts = beginnings(learned)
+
     @F.pandas_udf("array<double>")
     def score(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda t: text_features(t, learned))
+        return texts.map(lambda t: text_features(t, learned, starts))
     return score(text)
 
 
@@ -136,25 +143,24 @@ class ToxicityModel:
         return calibration.transform(scored).drop("_raw", "score").withColumnRenamed("_score", "score")
 
 
-def fit_toxicity(labelled: DataFrame, most_rows: int = 40_000, seed: int = 7) -> ToxicityModel:
-    """Learn from ``labelled`` (doc_id, text, toxic 0/1).
+def fit_toxicity(documents: DataFrame, labels: DataFrame, most_rows: int = 40_000, seed: int = 7) -> ToxicityModel:
+    """Learn from the texts of ``documents`` (doc_id, text) that ``labels`` (doc_id, toxic 0/1) marks.
 
-    Fitting uses a sample of about ``most_rows`` rows, chosen by a hash of doc_id.
-    All of it teaches the lexicon, one half the trees, the other the calibration.
-    Rows with a null id or label are ignored. If a half lacks one of the classes,
-    nothing can be learned and every text gets the share of toxic rows as its score.
+    Fitting uses a sample of about ``most_rows`` labels, chosen by a hash of doc_id;
+    that bound is what allows the labels to be sent to every task, so that no text
+    is shuffled. All of the sample teaches the lexicon, one half the trees, the
+    other the calibration. Labels with a null field are ignored; an id labelled
+    twice counts as toxic if either label says so. If a half lacks one of the
+    classes, every text gets the share of toxic labels as its score.
     """
-    usable = labelled.where("doc_id is not null and toxic is not null")
-    total = usable.count()
-    place = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1_000_000))
-    sample = checkpointed(usable.where(place < F.lit(1_000_000 * min(1.0, most_rows / max(1, total))))
-                          .select("text", F.col("toxic").cast("double").alias("toxic"), (place % 2).alias("half")))
-    counts = {(r["half"], r["toxic"]): r["count"] for r in sample.groupBy("half", "toxic").count().collect()}
+    chosen = labelled_sample(labels, "toxic", most_rows, seed).withColumnRenamed("label", "toxic")
+    counts = {(r["half"], r["toxic"]): r["count"] for r in chosen.groupBy("half", "toxic").count().collect()}
     if any(not counts.get((half, label)) for half in (0, 1) for label in (0.0, 1.0)):
         toxic = sum(n for (_, label), n in counts.items() if label)
         return ToxicityModel({}, None, toxic / max(1, sum(counts.values())))
+    sample = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     learned = learn_stems(sample)
-    rows = checkpointed(sample.withColumn("_features", features(F.col("text"), learned)).drop("text"))
+    rows = checkpointed(sample.select("toxic", "half", features(F.col("text"), learned).alias("_features")))
     rows = rows.withColumn("_features", array_to_vector("_features"))
     boosting = GBTClassifier(featuresCol="_features", labelCol="toxic", predictionCol="_class", maxDepth=3, maxIter=12, seed=seed)
     boosting.set(boosting.rawPredictionCol, "_margin")
@@ -169,8 +175,7 @@ def toxicity_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity of every document; a fifth of the ids is held out of training to measure accuracy."""
     documents = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
     fold = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5
-    labels = (spark.read.parquet(f"{data_dir}/labels.parquet").where(fold != 0)
-              .groupBy("doc_id").agg(F.max("toxic").alias("toxic")))
-    scored = fit_toxicity(documents.join(labels, "doc_id")).score(documents)
+    labels = spark.read.parquet(f"{data_dir}/labels.parquet").where(fold != 0)
+    scored = fit_toxicity(documents, labels).score(documents)
     return scored.select("doc_id", F.coalesce(fold == 0, F.lit(False)).alias("held_out"), "score",
                          (F.col("score") >= 0.5).cast("int").alias("predicted"))
