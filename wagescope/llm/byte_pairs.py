@@ -27,7 +27,7 @@ VOCABULARY = "byte_bpe_50k.tiktoken"
 SPLIT = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 
 #: Words per query, pieces and tokens handled at once, and words remembered between batches.
-WORDS_AT_ONCE, PIECES_AT_ONCE, TOKENS_AT_ONCE, REMEMBERED = 50_000, 1_000_000, 1_000_000, 800_000
+WORDS_AT_ONCE, PIECES_AT_ONCE, TOKENS_AT_ONCE, REMEMBERED = 25_000, 500_000, 500_000, 500_000
 #: From this many bytes on, a step contracts every occurrence of a word's lowest pair. The result is the
 #: same, because merging a pair never makes one of lower rank, but long runs need far fewer steps.
 LONG = 100
@@ -84,7 +84,7 @@ class Coder:
         ranks = self.ranks
         table = np.array([(ranks[t[:k]], ranks[t[k:]], rank) for t, rank in ranks.items() for k in range(1, len(t))
                           if t[:k] in ranks and t[k:] in ranks], np.int32).reshape(-1, 3)
-        self.database = duckdb.connect(config={"threads": 1, "memory_limit": "400MB"})
+        self.database = duckdb.connect(config={"threads": 1, "memory_limit": "250MB"})
         merges = pd.DataFrame(table, columns=["first", "second", "merged"])
         # Bytes stand as characters 0-255, so that a token may hold part of a character.
         tokens = pd.DataFrame({"id": list(ranks.values()), "bytes": [t.decode("latin-1") for t in ranks]})
