@@ -194,3 +194,50 @@ def test_upsert_any_batches_any_order(spark, tmp_path):
         assert sorted((r["PostingID"], r["SalaryMid"]) for r in table.read().collect()) == expected
 
     check()
+
+
+def _half(spark, sf001, tmp_path, part):
+    """The raw tables with every second advert and offer, as folders."""
+    folder = tmp_path / f"half{part}"
+    for name in ("companies", "job_industries", "industry_map", "job_skills", "skill_map"):
+        rawsrc.read_table(spark, sf001, name).write.parquet(str(folder / f"{name}.parquet"))
+    for name, key in (("job_postings", "job_id"), ("offer_submissions", "offer_id")):
+        (rawsrc.read_table(spark, sf001, name).where(F.pmod(F.coalesce(key, F.lit(0)), F.lit(2)) == part)
+         .write.parquet(str(folder / f"{name}.parquet")))
+    return str(folder)
+
+
+def test_two_sources_merge_into_one_table(spark, sf001, tmp_path):
+    halves = [_half(spark, sf001, tmp_path, part) for part in (0, 1)]
+    for part, folder in enumerate(halves):
+        upsert.run_upsert_stream(spark, folder, str(tmp_path / "table"), str(tmp_path / f"ckpt{part}"))
+    both = upsert.PostingsTable(spark, str(tmp_path / "table")).read()
+    once = upsert.upsert_postings(spark, sf001, str(tmp_path / "once"), str(tmp_path / "ckpt_once"))
+    ids = lambda df: sorted(r[0] for r in df.select("PostingID").collect())
+    assert ids(both) == ids(once)
+
+
+def test_new_checkpoint_loses_and_repeats_nothing(spark, sf001, tmp_path):
+    halves = [_half(spark, sf001, tmp_path, part) for part in (0, 1)]
+    results = [stream_offers.stream_offer_benchmarks(spark, folder, str(tmp_path / "offers"), str(tmp_path / f"offer_ckpt{k}"))
+               for k, folder in enumerate([*halves, halves[1]])]
+    expected = rawsrc.read_table(spark, sf001, "offer_submissions").select("offer_id")
+    got = results[-1].select("offer_id")
+    assert sorted(r[0] for r in got.collect()) == sorted(
+        r[0] for r in stream_offers.stream_offer_benchmarks(spark, sf001, str(tmp_path / "all"), str(tmp_path / "all_ckpt"))
+        .select("offer_id").collect())
+    assert got.count() <= expected.count()
+
+
+def test_folder_table_given_by_uri(spark, sf001, tmp_path):
+    folder = _half(spark, sf001, tmp_path, 0)
+    by_path = stream_curation.stream_curate_postings(spark, folder, str(tmp_path / "a"), str(tmp_path / "ka"))
+    by_uri = stream_curation.stream_curate_postings(spark, f"file://{folder}", str(tmp_path / "b"), str(tmp_path / "kb"))
+    assert by_path.count() == by_uri.count() > 0
+
+
+def test_job_folder_of_a_uri_does_not_depend_on_the_current_folder(tmp_path, monkeypatch):
+    from wagescope.session import data_key
+    before = data_key("s3://bucket/raw"), data_key("raw")
+    monkeypatch.chdir(tmp_path)
+    assert data_key("s3://bucket/raw") == before[0] and data_key("raw") != before[1]

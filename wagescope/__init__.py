@@ -19,4 +19,4 @@ Layout:
                  trends and offer benchmarking.
 """
 
-__version__ = "0.2.0"
+__version__ = "0.3.0"

@@ -19,6 +19,10 @@ from ..functions.salary import salary_range
 from ..schemas import OFFER_COLUMNS, POSTING_COLUMNS, ROW
 from .frames import left_join_spreading_nulls
 
+# Curated columns that come from, or fall back to, the employer or industry tables.
+EMPLOYER_COLUMNS = frozenset({"JobTitle", "RoleLevel", "Company", "Location", "Country", "Region", "City"})
+INDUSTRY_COLUMNS = frozenset({"Industry", "industry_id"})
+
 
 def salary_ranges(raw: DataFrame) -> DataFrame:
     """Per raw advert: _row, job_id and SalaryMin / SalaryMid / SalaryMax (own pay unit)."""
@@ -56,8 +60,8 @@ def primary_industry(job_industries: DataFrame, industry_map: DataFrame) -> Data
         "job_id", "industry_id", "Industry")
 
 
-def curate_postings_ordered(raw: DataFrame, companies: DataFrame,
-                            primary: DataFrame, keep_unsalaried: bool = False,
+def curate_postings_ordered(raw: DataFrame, companies: DataFrame | None,
+                            primary: DataFrame | None, keep_unsalaried: bool = False,
                             carry: tuple[str, ...] = ()) -> DataFrame:
     """Curated postings plus ``_row`` (raw order) and ``industry_id``.
 
@@ -65,36 +69,45 @@ def curate_postings_ordered(raw: DataFrame, companies: DataFrame,
     ``primary`` is :func:`primary_industry`. With ``keep_unsalaried`` adverts
     without a usable salary stay (with null salaries), which incremental merges
     need to retire a job whose latest version lost its salary. ``carry`` names
-    raw columns passed through unchanged.
+    raw columns passed through unchanged. Without ``companies`` or ``primary`` that
+    join is left out, and so are the columns that depend on it.
     """
-    employer = companies.select(
-        "company_id",
-        F.col("name").alias("_company_name"), F.col("city").alias("_company_city"),
-        F.col("state").alias("_company_state"), F.col("country").alias("_company_country"))
     smin, smid, smax = salary_range(F.col("med_salary"), F.col("min_salary"), F.col("max_salary"))
     title = F.coalesce(F.col("title"), F.col("_company_name"), F.lit("Unknown"))
     location = F.coalesce(F.col("_company_city"), F.col("location"), F.lit("Unknown"))
-    with_employer = left_join_spreading_nulls(raw, employer, "company_id", ROW)
-    enriched = left_join_spreading_nulls(
-        with_employer, primary.select("job_id", "industry_id", "Industry"), "job_id", ROW)
-    curated = enriched.select(
-        F.coalesce(F.col("job_id"), F.col(ROW) + 1).alias("PostingID"),
-        title.alias("JobTitle"),
-        A.role_level(title).alias("RoleLevel"),
-        A.with_default(F.col("_company_name"), "Unknown Company").alias("Company"),
-        location.alias("Location"),
-        A.with_default(F.col("_company_country"), "US").alias("Country"),
-        A.region(F.col("_company_state")).alias("Region"),
-        location.alias("City"),
-        A.with_default(F.col("employment_type"), "Full-time").alias("EmploymentType"),
-        A.compensation_type(F.col("compensation_type")).alias("CompensationType"),
-        smin.alias("SalaryMin"), smax.alias("SalaryMax"), smid.alias("SalaryMid"),
-        A.posted_date(F.col("posted_date"), F.col("updated_at")).alias("PostedDate"),
-        A.with_default(F.col("source"), "LinkedIn").alias("Source"),
-        A.remote_type(F.col("work_type")).alias("RemoteType"),
-        F.col("Industry"),
-        F.col(ROW), F.col("industry_id"), *[F.col(c) for c in carry],
-    )
+    columns = {
+        "PostingID": F.coalesce(F.col("job_id"), F.col(ROW) + 1),
+        "JobTitle": title,
+        "RoleLevel": A.role_level(title),
+        "Company": A.with_default(F.col("_company_name"), "Unknown Company"),
+        "Location": location,
+        "Country": A.with_default(F.col("_company_country"), "US"),
+        "Region": A.region(F.col("_company_state")),
+        "City": location,
+        "EmploymentType": A.with_default(F.col("employment_type"), "Full-time"),
+        "CompensationType": A.compensation_type(F.col("compensation_type")),
+        "SalaryMin": smin, "SalaryMax": smax, "SalaryMid": smid,
+        "PostedDate": A.posted_date(F.col("posted_date"), F.col("updated_at")),
+        "Source": A.with_default(F.col("source"), "LinkedIn"),
+        "RemoteType": A.remote_type(F.col("work_type")),
+        "Industry": F.col("Industry"),
+        ROW: F.col(ROW), "industry_id": F.col("industry_id"), **{c: F.col(c) for c in carry},
+    }
+    enriched, left_out = raw, frozenset()
+    if companies is None:
+        left_out |= EMPLOYER_COLUMNS
+    else:
+        employer = companies.select(
+            "company_id",
+            F.col("name").alias("_company_name"), F.col("city").alias("_company_city"),
+            F.col("state").alias("_company_state"), F.col("country").alias("_company_country"))
+        enriched = left_join_spreading_nulls(enriched, employer, "company_id", ROW)
+    if primary is None:
+        left_out |= INDUSTRY_COLUMNS
+    else:
+        enriched = left_join_spreading_nulls(
+            enriched, primary.select("job_id", "industry_id", "Industry"), "job_id", ROW)
+    curated = enriched.select(*[c.alias(name) for name, c in columns.items() if name not in left_out])
     return curated if keep_unsalaried else curated.where(F.col("SalaryMid").isNotNull())
 
 

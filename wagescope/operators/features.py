@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ..functions.salary import annualized, clipped
 from ..schemas import ROW
+from ..session import checkpointed
 from .frames import attach_row
 from .skills import skill_lists
 
@@ -117,10 +118,11 @@ def dense_ranks(values: DataFrame, column: str, rank: str, partitions: int) -> D
     The values are range-partitioned and sorted in parallel; each range
     partition counts its rows, the counts (one row per partition) give every
     partition its offset, and a row's rank is its offset plus its position
-    inside the partition. No task sorts all values.
+inside the partition. No task sorts all values. The partitioned values are stored
+    once, because range boundaries are sampled and a second evaluation may differ.
     """
-    ranged = (values.repartitionByRange(partitions, column)
-              .withColumn("_part", F.spark_partition_id()))
+    ranged = checkpointed(values.repartitionByRange(partitions, column)
+                          .withColumn("_part", F.spark_partition_id()))
     sizes = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))

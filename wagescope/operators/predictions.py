@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..schemas import PREDICTION_COLUMNS, ROW
-from .filters import Filters, restrict_to_postings
+from .filters import Filters, apply_filters, restrict_to_postings
 from .frames import attach_row
 
 # A yearly salary below this is not plausible for accuracy and gap analysis.
@@ -56,8 +56,15 @@ def enrich_predictions(predictions: DataFrame, postings: DataFrame) -> DataFrame
 
 def list_predictions(predictions: DataFrame, postings: DataFrame,
                      f: Filters | None = None, keep_order: bool = False) -> DataFrame:
-    """Predictions whose posting passes ``f`` and whose salaries lie in [10000, 500000]."""
-    kept = restrict_to_postings(predictions, postings, f).where(
+    """Predictions whose own posting row passes ``f`` and whose salaries lie in [10000, 500000].
+
+    Where both tables carry ``_row``, each version of an advert is judged by itself.
+    """
+    if ROW in predictions.columns and ROW in postings.columns:
+        chosen = predictions.join(apply_filters(postings, f).select(ROW), ROW, "left_semi")
+    else:
+        chosen = restrict_to_postings(predictions, postings, f)
+    kept = chosen.where(
         _pred().between(LIST_LOW, LIST_HIGH) & _actual().between(LIST_LOW, LIST_HIGH))
     extra = [ROW] if keep_order and ROW in predictions.columns else []
     return kept.select(*PREDICTION_COLUMNS, *extra)

@@ -40,7 +40,7 @@ def list_offers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def distinct_industries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Industries offered as filter values (known, non-empty), sorted."""
-    return flt.distinct_industries(inputs.postings(spark, data_dir))
+    return flt.distinct_industries(inputs.postings(spark, data_dir, employers=False))
 
 
 def distinct_experience_levels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,27 +50,27 @@ def distinct_experience_levels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def distinct_compensation_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pay types offered as filter values, always with Yearly and Hourly."""
-    return flt.distinct_compensation_types(inputs.postings(spark, data_dir))
+    return flt.distinct_compensation_types(inputs.postings(spark, data_dir, employers=False, industries=False))
 
 
 def compensation_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Postings per pay type with its percentage of all postings."""
-    return quality.compensation_distribution(inputs.postings(spark, data_dir))
+    return quality.compensation_distribution(inputs.postings(spark, data_dir, employers=False, industries=False))
 
 
 def salary_summary(spark: SparkSession, data_dir: str, f: Filters | None = None) -> DataFrame:
     """Exact median, mean, quartiles and count of SalaryMid; lowest SalaryMin, highest SalaryMax."""
-    return salaries.salary_summary(inputs.postings(spark, data_dir), f)
+    return salaries.salary_summary(inputs.postings(spark, data_dir, f, employers=False, industries=False), f)
 
 
 def approx_salary_summary(spark: SparkSession, data_dir: str, f: Filters | None = None) -> DataFrame:
     """Salary summary with approximate median and quartiles, for very large data."""
-    return salaries.approx_salary_summary(inputs.postings(spark, data_dir), f)
+    return salaries.approx_salary_summary(inputs.postings(spark, data_dir, f, employers=False, industries=False), f)
 
 
 def approx_total_jobs(spark: SparkSession, data_dir: str, f: Filters | None = None) -> DataFrame:
     """Approximate distinct jobs, overall and per known industry."""
-    return salaries.approx_total_jobs(inputs.postings(spark, data_dir), f)
+    return salaries.approx_total_jobs(inputs.postings(spark, data_dir, f, employers=False), f)
 
 
 def salary_by_role(spark: SparkSession, data_dir: str, f: Filters | None = None) -> DataFrame:
@@ -91,36 +91,36 @@ def salary_by_experience_level(spark: SparkSession, data_dir: str,
 
 def salary_by_industry(spark: SparkSession, data_dir: str, f: Filters | None = None) -> DataFrame:
     """SalaryMid statistics per known industry, highest mean first."""
-    return salaries.salary_by_industry(inputs.postings(spark, data_dir), f)
+    return salaries.salary_by_industry(inputs.postings(spark, data_dir, f, employers=False), f)
 
 
 def top_industries(spark: SparkSession, data_dir: str, f: Filters | None = None,
                    n: int = 10) -> DataFrame:
     """The n best-paying known industries with their statistics."""
-    return salaries.top_industries(inputs.postings(spark, data_dir), f, n)
+    return salaries.top_industries(inputs.postings(spark, data_dir, f, employers=False), f, n)
 
 
 def highest_paying_industry(spark: SparkSession, data_dir: str,
                             f: Filters | None = None) -> DataFrame:
     """The known industry with the highest mean SalaryMid."""
-    return salaries.highest_paying_industry(inputs.postings(spark, data_dir), f)
+    return salaries.highest_paying_industry(inputs.postings(spark, data_dir, f, employers=False), f)
 
 
 def salary_distribution(spark: SparkSession, data_dir: str, f: Filters | None = None) -> DataFrame:
     """Ten-band histogram of plausible SalaryMid values, empty bands included."""
-    return salaries.salary_distribution(inputs.postings(spark, data_dir), f)
+    return salaries.salary_distribution(inputs.postings(spark, data_dir, f, employers=False, industries=False), f)
 
 
 def salary_trends(spark: SparkSession, data_dir: str, f: Filters | None = None) -> DataFrame:
     """Monthly median, mean and count of SalaryMid."""
-    return salaries.salary_trends(inputs.postings(spark, data_dir), f)
+    return salaries.salary_trends(inputs.postings(spark, data_dir, f, employers=False, industries=False), f)
 
 
 def industry_monthly_trends(spark: SparkSession, data_dir: str,
                             experience_level: str | None = None,
                             compensation_type: str | None = None) -> DataFrame:
     """Monthly salary trend of every known industry at once."""
-    return salaries.industry_monthly_trends(inputs.postings(spark, data_dir),
+    return salaries.industry_monthly_trends(inputs.postings(spark, data_dir, employers=False),
                                             experience_level, compensation_type)
 
 
@@ -210,4 +210,4 @@ def salary_by_region(spark: SparkSession, data_dir: str, f: Filters | None = Non
 def annualized_salary_by_industry(spark: SparkSession, data_dir: str,
                                   f: Filters | None = None) -> DataFrame:
     """Per known industry, statistics of the yearly salary (hourly and monthly annualised)."""
-    return salaries.annualized_salary_by_industry(inputs.postings(spark, data_dir), f)
+    return salaries.annualized_salary_by_industry(inputs.postings(spark, data_dir, f, employers=False), f)

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import curation
+from ..operators.filters import NO_FILTER, Filters
+from ..schemas import POSTING_COLUMNS
 from ..sources import raw as rawsrc
 
 
@@ -18,18 +20,26 @@ def primary_industries(spark: SparkSession, data_dir: str) -> DataFrame:
         rawsrc.read_table(spark, data_dir, "industry_map"))
 
 
-def postings_ordered(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Curated postings with ``_row`` and ``industry_id`` kept for ordering and joins."""
+def postings_ordered(spark: SparkSession, data_dir: str, f: Filters | None = None,
+                     employers: bool = True, industries: bool = True) -> DataFrame:
+    """Curated postings with ``_row`` and ``industry_id`` kept for ordering and joins.
+
+    Without ``employers`` or ``industries`` those tables are not read and the columns
+    that depend on them are missing, unless the filter ``f`` looks at one of them.
+    ``f`` is not applied here.
+    """
+    f = f or NO_FILTER
     return curation.curate_postings_ordered(
         landed_postings(spark, data_dir),
-        rawsrc.read_table(spark, data_dir, "companies"),
-        primary_industries(spark, data_dir))
+        rawsrc.read_table(spark, data_dir, "companies") if employers or f.experience_level else None,
+        primary_industries(spark, data_dir) if industries or f.industry else None)
 
 
-def postings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 17-column curated postings."""
-    from ..schemas import POSTING_COLUMNS
-    return postings_ordered(spark, data_dir).select(POSTING_COLUMNS)
+def postings(spark: SparkSession, data_dir: str, f: Filters | None = None,
+             employers: bool = True, industries: bool = True) -> DataFrame:
+    """The 17-column curated postings; see :func:`postings_ordered` for leaving out tables."""
+    table = postings_ordered(spark, data_dir, f, employers, industries)
+    return table.select([c for c in POSTING_COLUMNS if c in table.columns])
 
 
 def _posting_ids(spark: SparkSession, data_dir: str, posting_table: DataFrame | None) -> DataFrame:

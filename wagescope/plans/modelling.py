@@ -8,6 +8,7 @@ keyed by the data folder, so scoring jobs reuse the models that
 from __future__ import annotations
 
 import json
+import math
 import logging
 import os
 import uuid
@@ -21,7 +22,7 @@ from ..operators import quality
 from ..operators.predictions import (compensation_model_metrics, salary_model_metrics,
                                      validate_predictions)
 from ..schemas import PREDICTION_COLUMNS, ROW
-from ..session import data_job_dir, shared_dir
+from ..session import data_job_dir, path_exists, shared_dir
 from ..sources import curated as store
 from . import inputs
 
@@ -52,29 +53,29 @@ def training_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def annualize_salary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each curated posting's SalaryMid converted to a yearly amount."""
-    return feat.annualize_salary(inputs.postings(spark, data_dir)).select(
+    return feat.annualize_salary(inputs.postings(spark, data_dir, employers=False, industries=False)).select(
         "PostingID", "CompensationType", "SalaryMid", "SalaryMid_Normalized")
 
 
 def cap_salary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The yearly training target clipped to 20,000-400,000, with the uncapped value."""
-    return feat.cap_salary(feat.annualize_salary(inputs.postings(spark, data_dir))).select(
+    return feat.cap_salary(feat.annualize_salary(inputs.postings(spark, data_dir, employers=False, industries=False))).select(
         "PostingID", "SalaryMid_Normalized_Original", "SalaryMid_Normalized")
 
 
 def normalization_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Postings per pay period as annualisation sees it."""
-    return quality.normalization_counts(inputs.postings(spark, data_dir))
+    return quality.normalization_counts(inputs.postings(spark, data_dir, employers=False, industries=False))
 
 
 def capping_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile of the yearly target before and after clipping."""
-    return quality.capping_profile(feat.cap_salary(feat.annualize_salary(inputs.postings(spark, data_dir))))
+    return quality.capping_profile(feat.cap_salary(feat.annualize_salary(inputs.postings(spark, data_dir, employers=False, industries=False))))
 
 
 def normalization_sample(spark: SparkSession, data_dir: str, n: int = 20, seed: int = 42) -> DataFrame:
     """A reproducible sample of postings with raw, yearly and capped salary."""
-    capped = feat.cap_salary(feat.annualize_salary(inputs.postings_ordered(spark, data_dir)))
+    capped = feat.cap_salary(feat.annualize_salary(inputs.postings_ordered(spark, data_dir, employers=False, industries=False)))
     return quality.normalization_sample(capped, n, seed)
 
 
@@ -111,19 +112,20 @@ def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """A reproducible 80/20 split of the rows with a yearly target."""
-    return feat.train_test_split(training_table(spark, data_dir)).select("PostingID", "split")
+    postings = inputs.postings(spark, data_dir, employers=False, industries=False)
+    return feat.train_test_split(feat.cap_salary(feat.annualize_salary(postings))).select("PostingID", "split")
 
 
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """An 80/20 split that keeps each pay type's share, with the label code."""
-    return feat.stratified_split(inputs.postings_ordered(spark, data_dir)).select(
+    return feat.stratified_split(inputs.postings_ordered(spark, data_dir, employers=False, industries=False)).select(
         "PostingID", "CompensationType", "label", "split")
 
 
 def validate_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four checks that must pass before training."""
-    postings, skill_rows = _curated(spark, data_dir)
-    return quality.validate_inputs(feat.annualize_salary(postings), skill_rows)
+    postings = inputs.postings(spark, data_dir, employers=False, industries=False)
+    return quality.validate_inputs(feat.annualize_salary(postings), inputs.skills(spark, data_dir))
 
 
 # ---- training ---------------------------------------------------------------
@@ -136,13 +138,14 @@ class Training:
         self.spark, self.data_dir = spark, data_dir
         shared_dir(spark)
         self.num_trees, self.max_depth = num_trees, max_depth
+        self.check_inputs()
         # The per-posting training table is written once to the shared folder,
         # spread over at least the cluster's parallelism: forests make many
         # passes over it and the lineage back to the raw tables is cut. Code
         # tables are fitted from the written copy.
         self.work = os.path.join(data_job_dir(spark, data_dir, "training"), uuid.uuid4().hex)
         table = training_table(spark, data_dir)
-        parts = max(table.rdd.getNumPartitions(), spark.sparkContext.defaultParallelism)
+        parts = spark.sparkContext.defaultParallelism
         table = self._written(table.repartition(parts), "table")
         self.codes = {c: self._written(t, f"codes/{c}") for c, t in feat.fit_all_category_codes(table).items()}
         self.assembled = self._written(
@@ -160,16 +163,27 @@ class Training:
         return self.spark.read.parquet(path)
 
     def check_inputs(self) -> DataFrame:
-        postings, skill_rows = _curated(self.spark, self.data_dir)
-        report = quality.validate_inputs(feat.annualize_salary(postings), skill_rows)
+        """Stop before any training work if a check fails."""
+        report = validate_inputs(self.spark, self.data_dir)
         failed = [r["check_name"] for r in report.where(~F.col("passed")).collect()]
         if failed:
             raise InputCheckFailed(f"modelling inputs failed: {', '.join(failed)}")
         return report
 
+    @staticmethod
+    def _training_rows(split: DataFrame) -> DataFrame:
+        """The training rows, placed by the data alone.
+
+        Forests draw their samples per partition, so the number of partitions
+        comes from the number of rows, never from the cluster.
+        """
+        rows = split.where(F.col("split") == "train")
+        parts = max(1, math.isqrt(rows.count()) // 16)
+        return rows.repartition(parts, ROW).sortWithinPartitions(ROW)
+
     def fit_salary(self) -> DataFrame:
         split = feat.train_test_split(self.assembled)
-        self.salary_model = mdl.train_salary_model(split.where(F.col("split") == "train"),
+        self.salary_model = mdl.train_salary_model(self._training_rows(split),
                                                    self.num_trees, self.max_depth)
         metrics = salary_model_metrics(self.salary_model.transform(split))
         self.metrics["salary_model"] = metrics.first().asDict()
@@ -180,7 +194,7 @@ class Training:
         self.labels = [r[0] for r in split.select("CompensationType", "label").distinct()
                        .orderBy("label").collect()]
         self.compensation_model = mdl.train_compensation_model(
-            split.where(F.col("split") == "train"), self.num_trees, self.max_depth)
+            self._training_rows(split), self.num_trees, self.max_depth)
         scored = mdl.predict_compensation_type(self.compensation_model, split, self.labels)
         metrics = compensation_model_metrics(scored)
         self.metrics["compensation_type_model"] = metrics.first().asDict()
@@ -255,7 +269,6 @@ def train_and_score(spark: SparkSession, data_dir: str, output_dir: str | None =
     """
     out = output_dir or default_model_dir(spark, data_dir)
     training = Training(spark, data_dir, num_trees, max_depth)
-    training.check_inputs()
     for report in (quality.normalization_counts(training.assembled),
                    quality.capping_profile(training.assembled)):
         for row in report.collect():
@@ -280,22 +293,19 @@ def _require_valid(predictions: DataFrame, postings: DataFrame) -> None:
 
 
 def trained_bundle(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> mdl.ModelBundle:
-    """The saved bundle for ``data_dir``, training and saving it first if there is none."""
+    """The saved bundle for ``data_dir``, training and saving it first if there is none.
+
+    A ``model_dir`` that is named must hold a bundle: nothing is trained in its place.
+    """
     out = model_dir or default_model_dir(spark, data_dir)
     folder = os.path.join(out, "bundle")
-    if not os.path.exists(os.path.join(folder, "metadata")) and not _remote_exists(spark, folder):
+    if not path_exists(spark, os.path.join(folder, "metadata")):
+        if model_dir:
+            raise FileNotFoundError(f"no saved models in {folder}")
         train_and_score(spark, data_dir, out)
     return mdl.load_bundle(spark, folder)
 
 
-def _remote_exists(spark: SparkSession, folder: str) -> bool:
-    try:
-        spark.read.text(os.path.join(folder, "metadata")).limit(1).collect()
-        return True
-    except Exception:
-        return False
-
-
 def salary_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each posting's predicted yearly salary with an interval from the trees' spread."""
     bundle = trained_bundle(spark, data_dir)

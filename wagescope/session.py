@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import hashlib
 import os
+import re
 import tempfile
+import time
 
-from pyspark.sql import SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings this library is tuned for. Adaptive execution re-plans joins from
 # measured sizes (broadcasting only sides that are measured to be small),
@@ -69,10 +72,54 @@ def data_key(data_dir: str) -> str:
     different input, or a new library version, gets its own folders.
     """
     from . import __version__
-    text = os.path.abspath(data_dir) + "|" + __version__
+    # A URI means the same folder wherever the job starts; only plain paths are made absolute.
+    is_uri = re.match(r"[A-Za-z][A-Za-z0-9+.-]*:/", data_dir)
+    text = (data_dir.rstrip("/") if is_uri else os.path.abspath(data_dir)) + "|" + __version__
     return hashlib.sha1(text.encode()).hexdigest()[:16]
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` computed once and stored in the folder every executor can reach.
+
+    Later steps read the stored rows, so a lost executor costs no more than its own tasks.
+    """
+    folder = shared_dir(df.sparkSession)
+    if not df.sparkSession.sparkContext.getCheckpointDir():
+        df.sparkSession.sparkContext.setCheckpointDir(folder)
+    return df.checkpoint()
+
+
+def _status(spark: SparkSession, path: str):
+    """The Hadoop file status of ``path`` in whatever file system it names; None if it does not exist."""
+    where = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    system = where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return system.getFileStatus(where) if system.exists(where) else None
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    return _status(spark, path) is not None
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    status = _status(spark, path)
+    return status is not None and status.isDirectory()
+
+
+def checkpoint_source(spark: SparkSession, checkpoint_dir: str) -> str:
+    """An id kept with a streaming checkpoint; later checkpoints have greater ids.
+
+    Batch numbers restart at 0 with every new checkpoint. Together with this id
+    they tell a replayed batch from the first batches of another run.
+    """
+    path = os.path.join(checkpoint_dir, "source_id")
+    try:
+        return spark.read.text(path).first()[0]
+    except AnalysisException:
+        source = f"{time.time_ns():020d}"
+        spark.createDataFrame([(source,)], "value string").coalesce(1).write.text(path)
+        return source
+
+
 def data_job_dir(spark: SparkSession, data_dir: str, *parts: str) -> str:
     """:func:`job_dir` for one input folder: ``<shared>/<parts...>/<data_key>``."""
     return job_dir(spark, *parts, data_key(data_dir))

@@ -7,9 +7,10 @@ too and readers see only salaried ones.
 
 Storage is plain Parquet, merged on read:
 
-- ``batches/batch_id=N``    the curated versions delivered by micro-batch N,
-  written whole (a replayed batch overwrites its own folder), then recorded
-  by a marker ``_commits/batch_id=N``. A merge costs the size of its batch.
+- ``batches/batch_id=N``    the curated versions of the N-th merged batch,
+  written whole (a batch redone after a failure overwrites its own folder), then
+  recorded by a marker ``_commits/batch_id=N`` that names the source and its own
+  number for the batch. A merge costs the size of its batch.
 - ``snapshots/upto=N``      a compaction: the latest version per job over all
   batches up to N, recorded by ``_snapshots/upto=N``.
 - Reading takes the newest recorded snapshot plus the recorded batches after
@@ -17,9 +18,11 @@ Storage is plain Parquet, merged on read:
   broken by a hash of the row), so any split of the adverts into batches, in
   any order, gives the same table.
 
-A batch whose id is already recorded is skipped; work interrupted before its
-marker is invisible and simply redone. Rows with a null job_id are set aside
-under ``rejected/batch_id=N``.
+A source is one streaming checkpoint. A batch that its source has already
+recorded is skipped; another source's batch of the same number is merged. Work
+interrupted before its marker is invisible and simply redone. One job at a time
+may write a table. Rows with a null job_id are set aside under
+``rejected/source=S/batch_id=N``.
 """
 
 from __future__ import annotations
@@ -34,7 +37,7 @@ from pyspark.sql import functions as F
 from ..operators import curation
 from ..plans import inputs
 from ..schemas import POSTING_COLUMNS, POSTINGS
-from ..session import data_job_dir
+from ..session import checkpoint_source, data_job_dir
 from ..sources import raw as rawsrc
 from .sources import stream_raw_postings
 
@@ -63,8 +66,8 @@ class PostingsTable:
             return []
         return sorted(int(r[key]) for r in rows)
 
-    def _mark(self, name: str, key: str, value: int) -> None:
-        marker = json.dumps({"recorded": True})
+    def _mark(self, name: str, key: str, value: int, **about) -> None:
+        marker = json.dumps({"recorded": True, **about})
         (self.spark.createDataFrame([(marker,)], "value string").coalesce(1)
          .write.mode("overwrite").text(os.path.join(self.path, name, f"{key}={value}")))
 
@@ -72,6 +75,12 @@ class PostingsTable:
         """Ids of the merged batches, ascending."""
         return self._markers("_commits", "batch_id")
 
+    def _recorded(self, source: str, source_batch: int) -> bool:
+        if not self.commits():
+            return False
+        markers = self.spark.read.json(os.path.join(self.path, "_commits"))
+        return not markers.where((F.col("source") == source) & (F.col("source_batch") == source_batch)).isEmpty()
+
     def stored(self) -> DataFrame | None:
         """Latest stored version per job (retired ones included); None before any merge."""
         batches = self.commits()
@@ -93,16 +102,17 @@ class PostingsTable:
             return self.spark.createDataFrame([], POSTINGS)
         return stored.where(F.col("SalaryMid").isNotNull()).select(POSTING_COLUMNS)
 
-    def merge(self, curated_batch: DataFrame, batch_id: int) -> bool:
-        """Record curated adverts (unsalaried kept, with ``ingested_at``); False if already merged."""
-        if batch_id in self.commits():
+    def merge(self, curated_batch: DataFrame, source_batch: int, source: str = "direct") -> bool:
+        """Record curated adverts (unsalaried kept, with ``ingested_at``); False if ``source`` already has."""
+        if self._recorded(source, source_batch):
             return False
+        batch_id = max(self.commits(), default=-1) + 1
         arriving = curated_batch.select(
             *POSTING_COLUMNS, F.col("ingested_at").alias("_ingested_at"),
             F.xxhash64(*[F.col(c) for c in POSTING_COLUMNS]).alias("_tiebreak"))
         (latest_versions(arriving).write.mode("overwrite")
          .parquet(os.path.join(self.path, "batches", f"batch_id={batch_id}")))
-        self._mark("_commits", "batch_id", batch_id)
+        self._mark("_commits", "batch_id", batch_id, source=source, source_batch=source_batch)
         return True
 
     def compact(self) -> int | None:
@@ -132,12 +142,13 @@ def curate_arrivals(landed_batch: DataFrame, companies: DataFrame, primary: Data
 
 
 def merge_batch(table: PostingsTable, landed_batch: DataFrame, batch_id: int,
-                companies: DataFrame, primary: DataFrame, rejected_dir: str | None = None) -> bool:
+                companies: DataFrame, primary: DataFrame, rejected_dir: str | None = None,
+                source: str = "direct") -> bool:
     """Set aside null-job rows, then merge the batch's curated adverts into ``table``."""
     if rejected_dir:
         (landed_batch.where(F.col("job_id").isNull()).write.mode("overwrite")
-         .parquet(os.path.join(rejected_dir, f"batch_id={batch_id}")))
-    return table.merge(curate_arrivals(landed_batch, companies, primary), batch_id)
+         .parquet(os.path.join(rejected_dir, f"source={source}", f"batch_id={batch_id}")))
+    return table.merge(curate_arrivals(landed_batch, companies, primary), batch_id, source)
 
 
 def run_upsert_stream(spark: SparkSession, data_dir: str, table_dir: str, checkpoint_dir: str,
@@ -147,9 +158,10 @@ def run_upsert_stream(spark: SparkSession, data_dir: str, table_dir: str, checkp
     companies = rawsrc.read_table(spark, data_dir, "companies")
     primary = inputs.primary_industries(spark, data_dir)
     rejected = os.path.join(table_dir, "rejected")
+    source = checkpoint_source(spark, checkpoint_dir)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        merge_batch(table, batch, batch_id, companies, primary, rejected)
+        merge_batch(table, batch, batch_id, companies, primary, rejected, source)
         if table.pending() >= compact_every:
             table.compact()
 
