@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import base64
 import os
+from collections import defaultdict
 from functools import lru_cache
 
 import duckdb
@@ -27,39 +28,49 @@ VOCABULARY = "byte_bpe_50k.tiktoken"
 SPLIT = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 
 #: Words per query, pieces and tokens handled at once, and words remembered between batches.
-WORDS_AT_ONCE, PIECES_AT_ONCE, TOKENS_AT_ONCE, REMEMBERED = 25_000, 500_000, 500_000, 500_000
+WORDS_AT_ONCE, PIECES_AT_ONCE, TOKENS_AT_ONCE, REMEMBERED = 25_000, 500_000, 500_000, 1_000_000
 #: From this many bytes on, a step contracts every occurrence of a word's lowest pair. The result is the
 #: same, because merging a pair never makes one of lower rank, but long runs need far fewer steps.
 LONG = 100
 
-LEFTMOST = """
-    select word, min(place) as place, arg_min(next, place) as next, any_value(merged) as merged, arg_min(size, place) as size
-    from pairs join best using (word, merged) group by word"""
-EVERY = """
-    select * from (
-      select *, row_number() over (partition by word, run order by place) as turn from (
-        select *, sum(apart) over (partition by word order by place) as run from (
-          select pairs.*, (lag(next) over (partition by word order by place) is distinct from place)::int as apart
-          from pairs join best using (word, merged))))
-    where turn % 2 = 1"""
-ENCODE = """
-with recursive tokens(step, word, place, id, size) as (
-  select 0::int, word, place, id, 1::int from letters
-  union all
-  (with pairs as (
+#: Neighbours that the merge table can join, found anew in every step.
+PAIRS = """
     select t.word, t.place, n.place as next, m.merged, t.size + n.size as size
     from tokens t
     join tokens n on n.place = t.place + t.size and n.word = t.word
-    join merges m on m.first = t.id and m.second = n.id
+    join merges m on m.first = t.id and m.second = n.id"""
+LEFTMOST = f"""
+  (with chosen as (
+    select word, min(rank) & 4294967295 as place, min(rank) >> 32 as merged, arg_min(next, rank) as next, arg_min(size, rank) as size
+    from (select *, (merged::bigint << 32) + place as rank from ({PAIRS}))
+    group by word
+  )
+  select t.step + 1, t.word, t.place, case when t.place = c.place then c.merged else t.id end,
+         case when t.place = c.place then c.size else t.size end
+  from tokens t join chosen c on c.word = t.word
+  where t.place <> c.next)"""
+EVERY = f"""
+  (with pairs as ({PAIRS}
   ), best as (
     select word, min(merged) as merged from pairs group by word
-  ), chosen as ({chosen}
+  ), chosen as (
+    select * from (
+      select *, row_number() over (partition by word, run order by place) as turn from (
+        select *, sum(apart) over (partition by word order by place) as run from (
+          select pairs.*, (lag(next) over (partition by word order by place) is distinct from place)::int as apart
+          from pairs join best using (word, merged))))
+    where turn % 2 = 1
   )
   select t.step + 1, t.word, t.place, coalesce(c.merged, t.id), coalesce(c.size, t.size)
   from tokens t
   semi join best b on b.word = t.word
   left join chosen c on c.place = t.place
-  anti join chosen d on d.next = t.place)
+  anti join chosen d on d.next = t.place)"""
+ENCODE = """
+with recursive tokens(step, word, place, id, size) as (
+  select 0::int, word, place, id, 1::int from letters
+  union all
+  {contract}
 )
 select word, id from tokens join (select word, max(step) as step from tokens group by word) using (word, step) order by place
 """
@@ -95,17 +106,18 @@ class Coder:
         self.forget()
 
     def forget(self) -> None:
-        self.known: dict[str, int] = {}
+        self.known: defaultdict[str, int] = defaultdict()
+        self.known.default_factory = self.known.__len__  # a new word gets the next number
         self.flat, self.counts = np.empty(0, np.int32), np.empty(0, np.int64)
 
-    def _merge(self, words: list[bytes], chosen: str) -> list[np.ndarray]:
+    def _merge(self, words: list[bytes], contract: str) -> list[np.ndarray]:
         if not words:
             return []
         sizes = np.array([len(w) for w in words])
         data = np.frombuffer(b"".join(words), np.uint8)
         self.database.register("letters", pd.DataFrame({
             "word": np.repeat(np.arange(len(words)), sizes), "place": np.arange(len(data)), "id": self.letters[data]}))
-        found = self.database.execute(ENCODE.format(chosen=chosen)).fetchnumpy()
+        found = self.database.execute(ENCODE.format(contract=contract)).fetchnumpy()
         self.database.unregister("letters")
         return np.split(np.asarray(found["id"]), np.flatnonzero(np.diff(found["word"])) + 1)
 
@@ -115,9 +127,9 @@ class Coder:
         for start in range(0, len(words), WORDS_AT_ONCE):
             part = [w.encode() for w in words[start:start + WORDS_AT_ONCE]]
             ids = {w: np.array([self.ranks[w]], np.int32) for w in part if w in self.ranks}
-            for chosen, some in ((LEFTMOST, [w for w in part if w not in ids and len(w) < LONG]),
-                                 (EVERY, [w for w in part if w not in ids and len(w) >= LONG])):
-                ids.update(zip(some, self._merge(some, chosen)))
+            for contract, some in ((LEFTMOST, [w for w in part if w not in ids and len(w) < LONG]),
+                                   (EVERY, [w for w in part if w not in ids and len(w) >= LONG])):
+                ids.update(zip(some, self._merge(some, contract)))
             flat.extend(ids[w] for w in part)
             counts.append(np.array([len(ids[w]) for w in part], np.int64))
         self.flat, self.counts = np.concatenate(flat), np.concatenate(counts)
@@ -127,7 +139,7 @@ class Coder:
         out, waiting, pieces = [], [], 0
         for k, text in enumerate(texts):
             found = SPLIT.findall(text or "")
-            waiting.append(np.fromiter((self.known.setdefault(p, len(self.known)) for p in found), np.int64, len(found)))
+            waiting.append(np.fromiter(map(self.known.__getitem__, found), np.int64, len(found)))
             pieces += len(found)
             if pieces >= PIECES_AT_ONCE or k == len(texts) - 1:
                 self._learn(list(self.known)[len(self.counts):])
