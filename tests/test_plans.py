@@ -4,6 +4,7 @@ import contextlib
 import io
 
 import pytest
+from pyspark.sql import functions as F
 
 from wagescope.operators.filters import Filters
 from wagescope.operators import salaries
@@ -74,7 +75,11 @@ def test_open_ended_codes_rank_without_a_single_sort(spark, sf0001):
     from wagescope.operators.features import fit_category_codes
     postings = inputs.postings(spark, sf0001)
     titles = _plan(fit_category_codes(postings, "JobTitle"))
-    assert "rangepartitioning(value" in titles
+    # The range-partitioned values are stored; ranks are counted inside their partitions.
+    ranked = fit_category_codes(postings, "JobTitle", partitions=4)
+    spread = ranked.withColumn("task", F.spark_partition_id()).groupBy("task").agg(
+        F.min("value").alias("low"), F.max("value").alias("high")).orderBy("low").collect()
+    assert len(spread) > 1 and all(a["high"] < b["low"] for a, b in zip(spread, spread[1:]))
     window_lines = [line for line in titles.splitlines()
                     if line.strip().startswith("Arguments:") and "windowspecdefinition(value" in line]
     assert not window_lines
