@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from wagescope import schemas
+from wagescope.operators import curation
 from wagescope.operators.predictions import enrich_predictions
 from wagescope.plans import inputs
 from wagescope.sources import curated as store
@@ -36,6 +37,18 @@ def test_csv_export_with_other_column_names_lands_like_parquet(spark, sf0001, tm
     assert rows_of(landed.select(columns).toPandas()) == rows_of(expected.toPandas())
 
 
+def test_city_in_a_csv_export_comes_before_the_employers(spark, tmp_path):
+    # made-up adverts: one with its own city, one without
+    (tmp_path / "own.csv").write_text("job_id,company_id,location,med_salary,city\n1,7,Ohio,50000,Dayton\n2,7,,60000,\n")
+    (tmp_path / "none.csv").write_text("job_id,company_id,location,med_salary\n3,7,Ohio,50000\n")
+    companies = spark.createDataFrame([(7, "Ember", "Reno", "NV", "US", 5)], schemas.RAW_TABLES["companies"])
+    primary = spark.createDataFrame([], "job_id long, industry_id long, Industry string")
+    for name, expected in (("own", {1: "Dayton", 2: "Reno"}), ("none", {3: "Reno"})):
+        landed = read_raw_postings_csv(spark, str(tmp_path / f"{name}.csv"))
+        curated = curation.curate_postings_ordered(landed, companies, primary)
+        assert {r["PostingID"]: r["Location"] for r in curated.collect()} == expected
+
+
 def test_csv_lookup_table(spark, tmp_path):
     path = tmp_path / "industries.csv"
     # made-up lookup rows, one quoted name with a comma and one blank name

@@ -6,10 +6,10 @@ and with repeats counted.
 
 The offer's percentile (share of market rows paid at most the offer) is
 computed without pairing offers with postings: postings are first reduced to
-(market, salary, rows), offers are added as zero-weight rows, and a running
-sum over each market ordered by salary gives every offer its count in one
-sort. A market's window therefore holds its distinct salaries plus its
-offers, not its rows.
+(market, salary, rows), the distinct salaries offered are added as zero-weight
+rows, and a running sum over each market ordered by salary gives every one its
+count in one sort. A market's window therefore holds distinct salaries, not
+postings or offers; offers are joined to the result.
 """
 
 from __future__ import annotations
@@ -62,32 +62,26 @@ def market_value_counts(postings: DataFrame) -> DataFrame:
     return _markets(postings).groupBy(*MARKET_KEYS, "SalaryMid").agg(F.count(F.lit(1)).alias("rows"))
 
 
-def offer_percentiles(offers: DataFrame, value_counts: DataFrame, key: list[str],
-                      role: str, location: str, salary: str) -> DataFrame:
-    """Per offer ``key``: MarketPercentile = 100 x market rows with SalaryMid <= salary / market rows.
+def with_percentiles(offers: DataFrame, value_counts: DataFrame, role: str, location: str, salary: str) -> DataFrame:
+    """``offers`` with MarketPercentile = 100 x market rows with SalaryMid <= salary / market rows.
 
     ``value_counts`` is :func:`market_value_counts`. Offers without a market or
     without a salary get null.
     """
-    inner = [f"_key{i}" for i in range(len(key))]
-    values = (value_counts
-              .select(*MARKET_KEYS, F.col("SalaryMid").cast("double").alias("_salary"),
-                      F.col("rows").alias("_w"),
-                      *[F.lit(None).cast(offers.schema[k].dataType).alias(i) for k, i in zip(key, inner)],
-                      F.lit(False).alias("_offer")))
-    asks = (offers.where(F.col(role).isNotNull() & F.col(location).isNotNull()
-                         & F.col(salary).isNotNull())
-            .select(F.col(role).alias("JobTitle"), F.col(location).alias("Location"),
-                    F.col(salary).cast("double").alias("_salary"), F.lit(0).cast("bigint").alias("_w"),
-                    *[F.col(k).alias(i) for k, i in zip(key, inner)], F.lit(True).alias("_offer")))
-    market = Window.partitionBy(*MARKET_KEYS)
+    asked = [F.col(role).alias("_title"), F.col(location).alias("_place"), F.col(salary).cast("double").alias("_salary")]
+    asks = offers.select(*asked, F.lit(0).cast("bigint").alias("_w"), F.lit(True).alias("_asked")).dropna().distinct()
+    values = value_counts.select(F.col("JobTitle").alias("_title"), F.col("Location").alias("_place"),
+                                 F.col("SalaryMid").cast("double").alias("_salary"), F.col("rows").alias("_w"),
+                                 F.lit(False).alias("_asked"))
+    market = Window.partitionBy("_title", "_place")
     upto = market.orderBy("_salary").rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = values.unionByName(asks).select(
-        *inner, "_offer",
-        F.sum("_w").over(upto).alias("_at_most"), F.sum("_w").over(market).alias("_rows"))
-    return ranked.where(F.col("_offer") & (F.col("_rows") > 0)).select(
-        *[F.col(i).alias(k) for k, i in zip(key, inner)],
-        (F.lit(100.0) * F.col("_at_most") / F.col("_rows")).alias("MarketPercentile"))
+    ranked = (values.unionByName(asks)
+              .withColumn("_at_most", F.sum("_w").over(upto)).withColumn("_rows", F.sum("_w").over(market))
+              .where(F.col("_asked") & (F.col("_rows") > 0))
+              .select("_title", "_place", "_salary", (F.lit(100.0) * F.col("_at_most") / F.col("_rows")).alias("MarketPercentile")))
+    same = ((offers[role] == ranked["_title"]) & (offers[location] == ranked["_place"])
+            & (offers[salary].cast("double") == ranked["_salary"]))
+    return offers.join(ranked, same, "left").drop("_title", "_place", "_salary")
 
 
 def _gaps(df: DataFrame, salary: str) -> DataFrame:
@@ -99,10 +93,8 @@ def _gaps(df: DataFrame, salary: str) -> DataFrame:
 def benchmarking(offers: DataFrame, postings: DataFrame) -> DataFrame:
     """Each employer offer with its market statistics, gap to the median and percentile."""
     stats = market_stats(postings).withColumnRenamed("JobTitle", "Role")
-    pct = offer_percentiles(offers, market_value_counts(postings), ["Role", "Location"],
-                            "Role", "Location", "SalaryOffer")
-    out = (offers.join(stats, ["Role", "Location"], "left")
-           .join(pct, ["Role", "Location"], "left"))
+    ranked = with_percentiles(offers, market_value_counts(postings), "Role", "Location", "SalaryOffer")
+    out = ranked.join(stats, ["Role", "Location"], "left")
     out = _gaps(out, "SalaryOffer")
     return out.select(*OFFER_COLUMNS, *MARKET_COLUMNS, "Gap", "GapPct", "MarketPercentile")
 
@@ -119,10 +111,9 @@ def benchmark_offer_submissions(submissions: DataFrame, postings: DataFrame | No
     stats = market if market is not None else market_stats(postings)
     counts = value_counts if value_counts is not None else market_value_counts(postings)
     stats = stats.withColumnRenamed("JobTitle", "role").withColumnRenamed("Location", "location")
-    pct = offer_percentiles(submissions, counts, ["offer_id"], "role", "location", "salary_offer")
-    out = (submissions.select("offer_id", "role", "location", "salary_offer")
-           .join(stats, ["role", "location"], "left")
-           .join(pct, "offer_id", "left"))
+    offers = submissions.select("offer_id", "role", "location", "salary_offer")
+    out = (with_percentiles(offers, counts, "role", "location", "salary_offer")
+           .join(stats, ["role", "location"], "left"))
     out = _gaps(out, "salary_offer")
     return out.select("offer_id", "role", "location", "salary_offer", *MARKET_COLUMNS,
                       "Gap", "GapPct", "MarketPercentile")

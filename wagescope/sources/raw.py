@@ -44,6 +44,11 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.RAW_TABLES[name]).parquet(table_path(folder, name))
 
 
+def bounded_broadcast(per_file: DataFrame, files: int) -> DataFrame:
+    """``per_file`` (one row per input file), marked for broadcast unless there are too many files."""
+    return F.broadcast(per_file) if files <= MAX_BROADCAST_FILES else per_file
+
+
 def with_stored_position(df: DataFrame, name: str = ROW) -> DataFrame:
     """Add the 0-based stored-order position of each row of a Parquet scan.
 
@@ -63,9 +68,7 @@ def with_stored_position(df: DataFrame, name: str = ROW) -> DataFrame:
     before = Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_file.select(
         "_file", F.coalesce(F.sum("_file_rows").over(before), F.lit(0)).alias("_offset"))
-    if len(files) <= MAX_BROADCAST_FILES:
-        offsets = F.broadcast(offsets)
-    return (located.join(offsets, "_file")
+    return (located.join(bounded_broadcast(offsets, len(files)), "_file")
             .withColumn(name, F.col("_offset") + F.col("_file_row"))
             .drop("_file", "_file_row", "_offset"))
 

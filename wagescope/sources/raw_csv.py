@@ -22,7 +22,7 @@ from pyspark.sql.types import IntegerType, LongType
 
 from .. import schemas
 from ..schemas import ROW
-from .raw import land_postings
+from .raw import bounded_broadcast, land_postings
 
 # Alternative column names of each canonical advert column, in priority order.
 KEY_ALIASES = {
@@ -31,7 +31,7 @@ KEY_ALIASES = {
 }
 VALUE_ALIASES = {
     "title": ["title", "job_title", "Title", "JobTitle", "position"],
-    "location": ["location", "Location"],
+    "location": ["City", "location", "Location"],
     "posted_date": ["posted_date", "PostedDate", "date", "created_at", "posting_date", "created_date"],
     "updated_at": ["updated_at", "modified_date"],
     "work_type": ["work_type", "remote", "RemoteType", "location_type", "work_location"],
@@ -39,6 +39,9 @@ VALUE_ALIASES = {
     "source": ["source", "Source", "job_source", "platform"],
 }
 
+# An export may give the advert's own city; curation then prefers it to the employer's.
+OWN_CITY = "city"
+
 
 def typed(column: Column, dtype) -> Column:
     """Cast a string to ``dtype``, null when it does not fit.
@@ -52,7 +55,10 @@ def typed(column: Column, dtype) -> Column:
 
 
 def read_csv_strings(spark: SparkSession, path: str) -> DataFrame:
-    """Header CSV as strings; quoted fields may contain commas, doubled quotes and newlines."""
+    """Header CSV as strings; quoted fields may contain commas, doubled quotes and newlines.
+
+    One task reads a whole file, so a large export should come in many files.
+    """
     return (spark.read.option("header", True).option("multiLine", True).option("escape", '"')
             .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
             .option("inferSchema", False).csv(path))
@@ -86,7 +92,7 @@ def resolve_postings(strings: DataFrame) -> DataFrame:
             source = F.col(f"`{field.name}`")
         cols.append(typed(source, field.dataType).alias(field.name) if source is not None
                     else F.lit(None).cast(field.dataType).alias(field.name))
-    extra = [F.col(ROW)] if ROW in strings.columns else []
+    extra = [F.col(name) for name in (ROW, OWN_CITY) if name in strings.columns]
     return strings.select(*cols, *extra)
 
 
@@ -97,7 +103,7 @@ def with_csv_position(strings: DataFrame, name: str = ROW) -> DataFrame:
     files = tagged.groupBy("_file").agg(F.min("_id").alias("_first"), F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
     files = files.select("_file", "_first", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    return (tagged.join(F.broadcast(files), "_file")
+    return (tagged.join(bounded_broadcast(files, len(strings.inputFiles())), "_file")
             .withColumn(name, F.col("_offset") + F.col("_id") - F.col("_first"))
             .drop("_file", "_id", "_first", "_offset"))
 

@@ -1,7 +1,8 @@
 """Curate adverts continuously as they arrive.
 
 Adverts are read as a stream and joined to static employer and industry
-tables (stream-static left joins); curated rows are appended by Spark's file
+tables (stream-static left joins). Each job's primary industry is worked out
+once, when the stream starts, not for every batch. Curated rows are appended by Spark's file
 sink, whose commit log makes the output exactly-once across restarts.
 """
 
@@ -11,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import curation
 from ..schemas import POSTING_COLUMNS
-from ..session import data_job_dir
+from ..session import checkpointed, data_job_dir
 from ..sources import raw as rawsrc
 from ..plans import inputs
 from .sources import stream_raw_postings
@@ -23,7 +24,7 @@ def curated_stream(spark: SparkSession, data_dir: str, keep_unsalaried: bool = F
     return curation.curate_postings_ordered(
         stream_raw_postings(spark, data_dir, max_files_per_trigger),
         rawsrc.read_table(spark, data_dir, "companies"),
-        inputs.primary_industries(spark, data_dir),
+        checkpointed(inputs.primary_industries(spark, data_dir)),
         keep_unsalaried=keep_unsalaried)
 
 

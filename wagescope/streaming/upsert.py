@@ -37,7 +37,7 @@ from pyspark.sql import functions as F
 from ..operators import curation
 from ..plans import inputs
 from ..schemas import POSTING_COLUMNS, POSTINGS
-from ..session import checkpoint_source, data_job_dir
+from ..session import checkpoint_source, checkpointed, data_job_dir
 from ..sources import raw as rawsrc
 from .sources import stream_raw_postings
 
@@ -156,7 +156,7 @@ def run_upsert_stream(spark: SparkSession, data_dir: str, table_dir: str, checkp
                       compact_every: int = COMPACT_EVERY):
     table = PostingsTable(spark, table_dir)
     companies = rawsrc.read_table(spark, data_dir, "companies")
-    primary = inputs.primary_industries(spark, data_dir)
+    primary = checkpointed(inputs.primary_industries(spark, data_dir))  # not anew for every batch
     rejected = os.path.join(table_dir, "rejected")
     source = checkpoint_source(spark, checkpoint_dir)
 
