@@ -29,11 +29,16 @@ FILTER_BITS = 1 << 24
 CELLS = 1 << 20
 
 
+def _words(text: str | None) -> np.ndarray:
+    """Hashes of the words in lower case, whatever the alphabet: whole documents may stand in capitals."""
+    return word_hashes.words((text or "").lower())
+
+
 def _seed_table(batches):
     """Every seed of every item: hash, item and position."""
     for batch in batches:
         for item, text in zip(batch["item_id"], batch["text"]):
-            words = word_hashes.words(text)
+            words = _words(text)
             seeds = word_hashes.sequences(words, SEED_WORDS)
             yield pd.DataFrame({"item_id": item, "place": np.arange(len(seeds)), "seed": seeds.view(np.int64),
                                 "words": len(words)})
@@ -45,7 +50,7 @@ def _stretches(bitmap: np.ndarray, reach: int):
         for batch in batches:
             found = []
             for doc, text in zip(batch["doc_id"], batch["text"]):
-                words = word_hashes.words(text)
+                words = _words(text)
                 seeds = word_hashes.sequences(words, SEED_WORDS)
                 places = (seeds % np.uint64(FILTER_BITS)).astype(np.int64)
                 hits = np.flatnonzero(bitmap[places >> 3] >> (places & 7).astype(np.uint8) & 1)
@@ -99,7 +104,7 @@ def _score(batches):
 def _item_words(batches):
     for batch in batches:
         yield pd.DataFrame({"item_id": batch["item_id"],
-                            "item_words": [word_hashes.words(t).astype(np.uint32).tobytes() for t in batch["text"]]})
+                            "item_words": [_words(t).astype(np.uint32).tobytes() for t in batch["text"]]})
 
 
 def find_leaks(documents: DataFrame, items: DataFrame, least_score: float = 0.5) -> DataFrame:
@@ -108,7 +113,7 @@ def find_leaks(documents: DataFrame, items: DataFrame, least_score: float = 0.5)
     Returns doc_id, item_id and score, at least ``least_score``: matching words less
     changed ones, over the item's words. One row per pair, whatever the number of
     copies or repeated rows. Items and documents without words or without an id
-    match nothing; case of A-Z and white space do not count.
+    match nothing; case and white space do not count.
     """
     items = items.where("item_id is not null and text is not null").select("item_id", "text").distinct()
     documents = documents.where("doc_id is not null and text is not null").select("doc_id", "text")
