@@ -30,7 +30,7 @@ SPLIT = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\
 SPLIT_ASCII = re.compile(r"""'(?:[stmd]|re|ve|ll)| ?[A-Za-z]+| ?[0-9]+| ?[^A-Za-z0-9\t-\r ]+|[\t-\r ]+(?![^\t-\r ])|[\t-\r ]+""")
 
 #: Words per query, pieces and tokens handled at once, and words remembered between batches.
-WORDS_AT_ONCE, PIECES_AT_ONCE, TOKENS_AT_ONCE, REMEMBERED = 10_000, 200_000, 200_000, 500_000
+WORDS_AT_ONCE, PIECES_AT_ONCE, TOKENS_AT_ONCE, REMEMBERED = 10_000, 200_000, 200_000, 1_000_000
 #: From this many bytes on, a step contracts every occurrence of a word's lowest pair. The result is the
 #: same, because merging a pair never makes one of lower rank, but long runs need far fewer steps.
 LONG = 100
