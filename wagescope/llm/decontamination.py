@@ -2,10 +2,9 @@
 
 Short word sequences of the items are the seeds. A fixed-size bitmap of their
 hashes lets the scan keep only the stretches of a document around possible
-seeds. Seeds are counted over all documents, and in every few neighbouring
-seeds of an item the rarest represents them, so common phrases cause no work
-while any longer copied run still holds a seed. Stretches and items that share
-one are aligned word by word (Smith-Waterman); the score decides.
+seeds. Every seed of an item is looked for, because any of them may be the only
+one that an edited copy kept. Stretches and items that share at least one are
+aligned once, word by word (Smith-Waterman); the score decides.
 """
 
 from __future__ import annotations
@@ -14,15 +13,13 @@ import math
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from . import word_hashes
 from .common import checkpointed
 
 SEED_WORDS = 4
-#: Of this many neighbouring seeds of an item, the rarest is looked for.
-SEED_WINDOW = 4
 #: Bits of the seed filter (2 MiB), whatever the number of items.
 FILTER_BITS = 1 << 24
 #: Cells of the alignment tables held at once.
@@ -35,13 +32,12 @@ def _words(text: str | None) -> np.ndarray:
 
 
 def _seed_table(batches):
-    """Every seed of every item: hash, item and position."""
+    """The distinct seeds of every item."""
     for batch in batches:
         for item, text in zip(batch["item_id"], batch["text"]):
             words = _words(text)
-            seeds = word_hashes.sequences(words, SEED_WORDS)
-            yield pd.DataFrame({"item_id": item, "place": np.arange(len(seeds)), "seed": seeds.view(np.int64),
-                                "words": len(words)})
+            seeds = np.unique(word_hashes.sequences(words, SEED_WORDS))
+            yield pd.DataFrame({"item_id": item, "seed": seeds.view(np.int64), "words": len(words)})
 
 
 def _stretches(bitmap: np.ndarray, reach: int):
@@ -113,11 +109,12 @@ def find_leaks(documents: DataFrame, items: DataFrame, least_score: float = 0.5)
     Returns doc_id, item_id and score, at least ``least_score``: matching words less
     changed ones, over the item's words. One row per pair, whatever the number of
     copies or repeated rows. Items and documents without words or without an id
-    match nothing; case and white space do not count.
+    match nothing; case and white space do not count. A copy is recognised by any
+    ``SEED_WORDS`` words in a row that it left as they were.
     """
     items = items.where("item_id is not null and text is not null").select("item_id", "text").distinct()
     documents = documents.where("doc_id is not null and text is not null").select("doc_id", "text")
-    seeds = checkpointed(items.mapInPandas(_seed_table, "item_id long, place int, seed long, words int"))
+    seeds = checkpointed(items.mapInPandas(_seed_table, "item_id long, seed long, words int"))
     place = F.pmod(F.col("seed").bitwiseAND(F.lit(FILTER_BITS - 1)), F.lit(FILTER_BITS))
     bitmap = np.zeros(FILTER_BITS // 8, np.uint8)
     bits = (seeds.groupBy(F.shiftright(place, 3).alias("byte"))
@@ -134,14 +131,8 @@ def find_leaks(documents: DataFrame, items: DataFrame, least_score: float = 0.5)
     stretches = stretches.withColumn("stretch", F.xxhash64("doc_id", "start", "words"))
     hits = stretches.select("stretch", F.explode("seeds").alias("seed"))
 
-    # The rarest of each few neighbouring seeds, by the number of stretches that hold it.
-    counts = hits.groupBy("seed").agg(F.count("*").alias("uses"))
-    near = Window.partitionBy("item_id").orderBy("place").rowsBetween(0, SEED_WINDOW - 1)
-    rare = (seeds.join(counts, "seed", "left").fillna(0, "uses")
-            .select("item_id", F.min(F.struct("uses", "place", "seed")).over(near)["seed"].alias("seed")).distinct())
-
     words = items.mapInPandas(_item_words, "item_id long, item_words binary")
-    pairs = hits.join(rare, "seed").select("stretch", "item_id").distinct()
+    pairs = hits.join(seeds, "seed").select("stretch", "item_id").distinct()
     scored = (pairs.join(stretches.select("stretch", "doc_id", "words"), "stretch").join(words, "item_id")
               .select("doc_id", "item_id", "item_words", "words")
               .mapInPandas(_score, "doc_id long, item_id long, score double"))
