@@ -18,25 +18,36 @@ from .common import ascii_lower, checkpointed
 
 #: At least 16 characters of keys and encoded data, one of the first 40 a digit.
 CANDIDATE = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]{0,40}[0-9])[A-Za-z0-9+/_=-]{16,}"
+#: Set around candidates to cut them out; Unicode reserves this character for such internal use.
+MARK = "\ufdd0"
+MARKED = f"{MARK}$0{MARK}"
 #: Characters looked at on either side.
 AROUND = 40
 NUMBERS = ["length", "transitions", "digits", "variety", "coverage"]
 
 
 def find_candidates(documents: DataFrame) -> DataFrame:
-    """Distinct candidate strings of each document (doc_id, path, text), with their features.
+    """Every occurrence of a candidate string in the documents (doc_id, path, text), with its features.
 
-    Returns doc_id, path, place (of the first occurrence, from 1), candidate, the
-    numeric features and ``context``: words beside the candidate and parts of the
-    path. The dictionary for coverage is made of the words found beside candidates
-    anywhere in the corpus. Null texts have no candidates.
+    Returns doc_id, path, place (from 1), candidate, the numeric features and
+    ``context``: words beside this occurrence and parts of the path. The dictionary
+    for coverage is made of the words found beside candidates anywhere in the
+    corpus. Null texts have no candidates.
     """
-    found = (documents.select("doc_id", "path", "text", F.explode(F.array_distinct(F.regexp_extract_all("text", F.lit(CANDIDATE), 0))).alias("candidate"))
-             .withColumn("place", F.call_function("locate", F.col("candidate"), F.col("text")))
-             .withColumn("start", F.greatest(F.col("place") - AROUND, F.lit(1)))
-             .select("doc_id", "path", "place", "candidate",
-                     F.substring("text", F.col("start"), F.col("place") - F.col("start")).alias("before"),
-                     F.substring("text", F.col("place") + F.length("candidate"), F.lit(AROUND)).alias("after")))
+    # Odd parts are candidates, even ones the text between them.
+    parts = F.split(F.regexp_replace(F.translate("text", MARK, "\ufffd"), F.lit(CANDIDATE), F.lit(MARKED)), MARK)
+    cut = documents.select("doc_id", "path", parts.alias("parts")).where(F.size("parts") > 1)
+    starts = F.aggregate("parts", F.array(F.lit(1)), lambda done, part: F.array_append(done, F.element_at(done, -1) + F.length(part)))
+
+    def occurrence(k):
+        # No candidate is empty, so 2 * AROUND parts hold AROUND characters.
+        before = F.array_join(F.slice("parts", F.greatest(k - 2 * AROUND + 1, F.lit(1)), F.least(k, F.lit(2 * AROUND))), "")
+        after = F.array_join(F.slice("parts", k + 2, F.lit(2 * AROUND)), "")
+        return F.struct(F.get("starts", k).alias("place"), F.get("parts", k).alias("candidate"),
+                        F.right(before, F.lit(AROUND)).alias("before"), F.left(after, F.lit(AROUND)).alias("after"))
+
+    found = (cut.withColumn("starts", starts)
+             .select("doc_id", "path", F.inline(F.transform(F.sequence(F.lit(1), F.size("parts") - 2, F.lit(2)), occurrence))))
     found = checkpointed(found)
     words = lambda text: F.regexp_extract_all(ascii_lower(text), F.lit(r"\p{L}{2,}"), 0)
     near = F.concat(F.transform(F.slice(F.reverse(words(F.col("before"))), 1, 3), lambda w: F.concat(F.lit("before:"), w)),
@@ -68,7 +79,7 @@ def train(candidates: DataFrame, labels: DataFrame, most_rows: int = 50_000, see
 
 
 def scan_secrets(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """Candidates in ``documents`` (doc_id, path, text) with the forest's judgement.
+    """Every candidate in ``documents`` (doc_id, path, text) with the forest's judgement of that place.
 
     Returns doc_id, place, candidate, score (0 to 1) and secret (score of at least
     0.5). If no labelled finding occurs in the documents, nothing can be ruled out
