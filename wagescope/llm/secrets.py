@@ -1,7 +1,7 @@
 """Credentials in documents, with false positives removed by a random forest.
 
-Long strings that mix letters and digits are candidates. A forest trained on
-labelled findings judges them by length, character transitions, how much of
+Candidates are long strings of key characters, and whatever is assigned to a name
+like password, secret, token or key. A forest trained on labelled findings judges them by length, character transitions, how much of
 them ordinary words cover, the document's path and the neighbouring words.
 """
 
@@ -16,11 +16,17 @@ from pyspark.sql import functions as F
 
 from .common import ascii_lower, checkpointed
 
-#: At least 16 characters of keys and encoded data, one of the first 40 a digit.
-CANDIDATE = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]{0,40}[0-9])[A-Za-z0-9+/_=-]{16,}"
+#: A name that speaks of a credential, and the sign that assigns a value to it; a type may stand between them.
+ASSIGNMENT = (r"(?<![\w./+-])(?=[\w./+-]*?(?i:pass|pwd|secret|token|key|credential))[\w./+-]++[\"'`\])]{0,3}[ \t]*+"
+              r"(?::[ \t]*+[\w.\[\]]++[ \t]++=(?=[ \t])|[:=]{1,3}>?)[ \t]*+")
+#: Where a value without quotation marks ends before white space: at the next assignment or at closing marks.
+VALUE_END = r"[&,;][\w.-]++=|[\"'`.,;)\]}>]++(?:\s|\z)"
+#: The assigned value, in quotation marks or not, or else at least 16 characters of keys and encoded data.
+CANDIDATE = (rf"({ASSIGNMENT})(?:(\")((?:[^\"\\\r\n]|\\.)++)(?=\")|(')((?:[^'\\\r\n]|\\.)++)(?=')|([\"']?)((?:(?!{VALUE_END})\S)++))"
+             r"|((?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{16,})")
 #: Set around candidates to cut them out; Unicode reserves this character for such internal use.
 MARK = "\ufdd0"
-MARKED = f"{MARK}$0{MARK}"
+MARKED = f"$1$2$4$6{MARK}$3$5$7$8{MARK}"
 #: Characters looked at on either side.
 AROUND = 40
 NUMBERS = ["length", "transitions", "digits", "variety", "coverage"]
