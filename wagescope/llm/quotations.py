@@ -1,14 +1,14 @@
 """Conversations rebuilt from messages that quote each other.
 
 Replies repeat what they answer behind ``>`` marks, one per level. Here each
-message is parsed into its own lines and the quoted ones; quoted passages of the
-first level are hashed after normalisation and joined to the messages that first
-wrote them. The links order the messages into conversations, quotes left out.
+message is parsed into its own lines and the quoted ones; passages are hashed
+after normalisation, together with what they quote themselves, and joined to the
+messages that wrote them. The links order the messages into conversations, quotes left out.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from .common import ascii_lower, checkpointed
@@ -35,6 +35,26 @@ def passage_hash(line: Column) -> Column:
     return F.xxhash64(ascii_lower(F.regexp_replace(line, r"[\s>]+", "")))
 
 
+def _passages(messages: DataFrame, least_length: int) -> DataFrame:
+    """The passages of ``messages`` (message_id, lines): one row per message and level, 0 for its own words.
+
+    ``whole`` is the hash of the passage with the one it quotes; ``pieces`` has length
+    and hash of the passage and of its lines of at least ``least_length`` characters.
+    """
+    parts = F.transform("lines", lambda line: F.struct(quote_level(line).alias("level"), F.trim(quoted_text(line)).alias("text")))
+    parts = F.filter(parts, lambda part: (part["text"] != "") & ~part["text"].rlike(ATTRIBUTION))
+    at = lambda level: F.transform(F.filter("parts", lambda part: part["level"] == level), lambda part: part["text"])
+    piece = lambda text: F.struct(F.length(text).alias("length"), passage_hash(text).alias("hash"))
+    joined = F.array_join("texts", "")
+    pieces = F.array_distinct(F.transform(F.filter(F.array_append("texts", joined), lambda text: F.length(text) >= least_length), piece))
+    return (messages.select("message_id", parts.alias("parts"))
+            .select("message_id", "parts", F.explode(F.array_distinct(F.transform("parts", lambda part: part["level"]))).alias("level"))
+            .where("level <= 1")
+            .select("message_id", "level", at(F.col("level")).alias("texts"), at(F.col("level") + 1).alias("quoted"))
+            .select("message_id", "level", pieces.alias("pieces"),
+                    F.xxhash64(passage_hash(joined), passage_hash(F.array_join("quoted", ""))).alias("whole")))
+
+
 def link_quotations(messages: DataFrame, least_length: int = 12) -> DataFrame:
     """One row per row of ``messages`` (message_id, text): where it belongs and what it adds.
 
@@ -43,27 +63,33 @@ def link_quotations(messages: DataFrame, least_length: int = 12) -> DataFrame:
     quotation and text without quotes and attribution lines. Sorting by
     conversation_id and message_id gives each conversation in reply order.
 
-    A message answers the earlier one that first wrote the longest passage it quotes
-    at the first level; passages are lines of at least ``least_length`` characters.
-    Equal lines in several messages count for the first. Rows without an id stay
-    without links; null texts are empty; rows repeating an id get the same links.
+    A message answers the writer of the passage it quotes at the first level: all
+    lines of that level, however short, and what they quote one level deeper must
+    equal the writer's. Of several such messages the latest before the reply counts.
+    Where none fits, as in shortened quotations, the longest passage or line of at
+    least ``least_length`` characters decides that only one message wrote.
+    Rows without an id stay without links; null texts are empty; rows repeating an
+    id get the same links.
     """
     lines = F.split(F.coalesce("text", F.lit("")), "\r?\n")
     own = F.filter(lines, lambda line: (quote_level(line) == 0) & ~F.trim(line).rlike(ATTRIBUTION))
-    first = F.filter(lines, lambda line: quote_level(line) == 1)
     parsed = messages.select(
         "message_id", F.trim(F.array_join(own, "\n"), F.lit(" \t\r\n")).alias("text"),
-        F.coalesce(F.array_max(F.transform(lines, quote_level)), F.lit(0)).alias("depth"),
-        F.transform(first, quoted_text).alias("quoted"))
-    passage = F.explode(F.array_distinct("lines")).alias("line")
-    wrote = (parsed.select("message_id", F.split("text", "\n").alias("lines")).select("message_id", passage)
-             .where(F.length("line") >= least_length)
-             .groupBy(passage_hash(F.col("line")).alias("hash")).agg(F.min("message_id").alias("parent_id")))
-    quotes = (parsed.select("message_id", F.col("quoted").alias("lines")).select("message_id", passage)
-              .where(F.length("line") >= least_length)
-              .select("message_id", F.length("line").alias("length"), passage_hash(F.col("line")).alias("hash")))
-    parents = checkpointed(quotes.join(wrote, "hash").where("parent_id < message_id")
-                           .groupBy("message_id").agg(F.max_by("parent_id", F.struct("length", "parent_id")).alias("parent_id")))
+        F.coalesce(F.array_max(F.transform(lines, quote_level)), F.lit(0)).alias("depth"))
+    passages = checkpointed(_passages(messages.where("message_id is not null").select("message_id", lines.alias("lines")), least_length))
+
+    # The latest earlier writer of the same passage that quotes the same.
+    earlier = Window.partitionBy("whole").orderBy("message_id").rangeBetween(Window.unboundedPreceding, -1)
+    writer = F.last(F.when(F.col("level") == 0, F.col("message_id")), ignorenulls=True).over(earlier)
+    answered = (passages.select("message_id", "level", writer.alias("parent_id")).where("level > 0 and parent_id is not null")
+                .select("message_id", "parent_id", "level", F.lit(0).alias("kind"), F.lit(0).alias("length")))
+    pieces = passages.select("message_id", "level", F.inline("pieces"))
+    wrote = (pieces.where("level = 0").groupBy("hash").agg(F.min("message_id").alias("parent_id"), F.max("message_id").alias("last"))
+             .where("parent_id = last").drop("last"))
+    shared = (pieces.where("level > 0").join(wrote, "hash").where("parent_id < message_id")
+              .select("message_id", "parent_id", "level", F.lit(1).alias("kind"), "length"))
+    best = F.struct("level", "kind", -F.col("length"), -F.col("parent_id"))
+    parents = checkpointed(answered.union(shared).groupBy("message_id").agg(F.min_by("parent_id", best).alias("parent_id")))
     groups = components(parents.select(F.col("message_id").alias("a"), F.col("parent_id").alias("b")))
     return (parsed.join(parents, "message_id", "left")
             .join(groups.select(F.col("node").alias("message_id"), F.col("component").alias("conversation_id")), "message_id", "left")
