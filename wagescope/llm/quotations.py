@@ -49,7 +49,6 @@ def _passages(messages: DataFrame, least_length: int) -> DataFrame:
     pieces = F.array_distinct(F.transform(F.filter(F.array_append("texts", joined), lambda text: F.length(text) >= least_length), piece))
     return (messages.select("message_id", parts.alias("parts"))
             .select("message_id", "parts", F.explode(F.array_distinct(F.transform("parts", lambda part: part["level"]))).alias("level"))
-            .where("level <= 1")
             .select("message_id", "level", at(F.col("level")).alias("texts"), at(F.col("level") + 1).alias("quoted"))
             .select("message_id", "level", pieces.alias("pieces"),
                     F.xxhash64(passage_hash(joined), passage_hash(F.array_join("quoted", ""))).alias("whole")))
@@ -59,15 +58,17 @@ def link_quotations(messages: DataFrame, least_length: int = 12) -> DataFrame:
     """One row per row of ``messages`` (message_id, text): where it belongs and what it adds.
 
     Ids must grow with time. Returns message_id, conversation_id (the first message
-    of the conversation), parent_id (the message answered, null if none), depth of
-    quotation and text without quotes and attribution lines. Sorting by
-    conversation_id and message_id gives each conversation in reply order.
-
-    A message answers the writer of the passage it quotes at the first level: all
-    lines of that level, however short, and what they quote one level deeper must
-    equal the writer's. Of several such messages the latest before the reply counts.
-    Where none fits, as in shortened quotations, the longest passage or line of at
-    least ``least_length`` characters decides that only one message wrote.
+    of the conversation), parent_id (the message answered, or the nearest known one
+    before it, null if none), depth of quotation and text without quotes and
+    attribution lines. Sorting by conversation_id and message_id gives each
+    conversation in reply order.
+
+    A message is linked to the writer of the passage it quotes at the first level,
+    or at the next level whose writer is known. All lines of that level, however
+    short, and what they quote one level deeper must equal the writer's; of several
+    such messages the latest before the reply counts. Where none fits, as in
+    shortened quotations, the longest passage or line of at least ``least_length``
+    characters decides that only one message wrote.
     Rows without an id stay without links; null texts are empty; rows repeating an
     id get the same links.
     """
