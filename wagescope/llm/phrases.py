@@ -1,11 +1,12 @@
 """Frequent phrases and how firmly their words belong together, per language.
 
-A sample of the documents proposes phrases (Toivonen's method). One pass over all
-documents then counts, exactly, every phrase whose two parts, the phrase less its
-last or its first word, were proposed: the proposals and their negative border.
-A border phrase that turns out frequent was missed by the sample; it joins the
-proposals, and another pass counts what it makes possible. No phrase can be
-frequent unless both parts are, so the counts are complete once no such phrase is left.
+A first pass counts single words, and in a sample of the documents also the phrases
+that are worth proposing (Toivonen's method). A pass over all documents then counts,
+exactly, every phrase whose two parts, the phrase less its last or its first word, were
+proposed: the proposals and their negative border. A border phrase that turns out
+frequent was missed by the sample; it joins the proposals, and another pass counts
+what it makes possible. No phrase can be frequent unless both parts are, so the
+counts are complete once no such phrase is left.
 
 Proposals are held as a bitmap of hashes. A false hit in it only means that a
 phrase is counted in vain.
@@ -28,11 +29,11 @@ from .common import UPPER, checkpointed
 LONGEST = 4
 #: One in so many documents is in the sample, and how often the sample must hold a phrase to propose it.
 SAMPLE_OF, SAMPLE_LEAST = 4, 2
-#: Bits of the bitmap per proposal; at most, 64 MiB. A fuller bitmap means more phrases counted in vain.
-BITS_EACH, MOST_BITS = 16, 1 << 29
+#: Bits of the bitmap per proposal, and at most (32 MiB). A fuller bitmap means more phrases counted in vain.
+BITS_EACH, MOST_BITS = 8, 1 << 28
 PART_BITS = 1 << 20
 #: Bytes of text handled at once.
-TEXT_AT_ONCE = 8 << 20
+TEXT_AT_ONCE = 4 << 20
 
 #: A-Z count as a-z; a newline stands for everything that ends a piece, a blank for what parts words.
 _TABLE = bytes.maketrans(UPPER.encode() + b".,;:!?\x0b\x0c\r\t", UPPER.lower().encode() + b"\n" * 9 + b" ")
@@ -57,11 +58,9 @@ def _numbered(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _hashes(words: pa.Array) -> np.ndarray:
-    """A hash per string without white space; 0 for an empty one."""
-    found = np.zeros(len(words), np.uint64)
-    filled = pc.greater(pc.binary_length(words), 0).to_numpy(zero_copy_only=False)
-    found[filled] = word_hashes.words(b"\n".join(words.cast(pa.binary()).to_pylist()))
-    return found
+    """A hash per string; none may be empty or hold white space."""
+    together = pa.ListArray.from_arrays(pa.array([0, len(words)], pa.int32()), words)
+    return word_hashes.words(bytes(pc.binary_join(together, "\n")[0].as_buffer()))
 
 
 def _language_hashes(languages: list[str]) -> np.ndarray:
@@ -69,11 +68,11 @@ def _language_hashes(languages: list[str]) -> np.ndarray:
     return np.array([word_hashes.sequences(word_hashes.words(name.encode().hex()), 1).sum(dtype=np.uint64) for name in languages], np.uint64)
 
 
-def phrases_of(texts: list[str], languages: list[str], longest: int, extend, fresh=None) -> Iterator[tuple]:
+def phrases_of(texts: list[str], languages: list[str], longest: int, extend, done=None) -> Iterator[tuple]:
     """Phrases of 1 to ``longest`` words in ``texts`` as (languages, phrases, hashes, counts), shortest first.
 
     ``extend(hashes)`` tells which phrases may be parts of longer ones. Phrases both
-    of whose parts satisfy ``fresh(hashes)`` are left out, as are single words if it is given.
+    of whose parts satisfy ``done(hashes)`` are left out.
     """
     encoded = [t.encode("utf-8", "surrogatepass") for t in texts]
     data = np.frombuffer(b"\n".join(encoded).translate(_TABLE), np.uint8)
@@ -85,35 +84,34 @@ def phrases_of(texts: list[str], languages: list[str], longest: int, extend, fre
         return
     offsets = np.concatenate(([0], np.cumsum(ends - starts))).astype(np.int32)
     words = pa.Array.from_buffers(pa.string(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(data[inside])]).dictionary_encode()
-    document = np.searchsorted(np.cumsum([len(t) + 1 for t in encoded]), starts, side="right")
     names = pa.array(languages, pa.string()).dictionary_encode()
-    language = names.indices.to_numpy()[document]
-    piece = np.searchsorted(np.flatnonzero(breaks), starts)
-    joined = piece[1:] == piece[:-1]
+    first_words = np.searchsorted(starts, np.cumsum([0] + [len(t) + 1 for t in encoded]))
+    language = np.repeat(names.indices.to_numpy(), np.diff(first_words))
+    joined = np.ones(len(starts) + 1, bool)  # whether a word continues the piece of the word before
+    joined[np.searchsorted(starts, np.flatnonzero(breaks))] = False
+    joined = joined[1:-1]
 
     # Equal words of different languages are different words from here on.
     word, keys = _numbered(words.indices.to_numpy().astype(np.int64) * len(names.dictionary) + language)
     spelling, of_language = words.dictionary.take(pa.array(keys // len(names.dictionary))), names.dictionary.take(pa.array(keys % len(names.dictionary)))
     hashes = _hashes(words.dictionary)[keys // len(names.dictionary)]
     hashes = word_hashes.mix(hashes + _language_hashes(names.dictionary.to_pylist())[keys % len(names.dictionary)])
-    if fresh is None:
-        yield of_language, spelling, hashes, np.bincount(word)
+    yield of_language, spelling, hashes, np.bincount(word)
 
     # at[i]: number of the phrase that starts with word i, -1 if it can't be part of a longer one.
-    at, phrase, phrase_hashes, phrase_language = word.astype(np.int64), spelling, hashes, of_language
+    at, phrase, phrase_hashes, phrase_language = word, spelling, hashes, of_language
     for length in range(2, longest + 1):
-        useful = extend(phrase_hashes)
-        at = np.where((at >= 0) & useful[at], at, -1)
-        first = np.flatnonzero((at[:-1] >= 0) & (at[1:] >= 0) & (joined if length == 2 else True))
+        useful = extend(phrase_hashes)[at] & (at >= 0)
+        first = np.flatnonzero(useful[:-1] & useful[1:] & (joined if length == 2 else True))
         if not len(first):
             return
-        number, keys = _numbered(at[first] * len(spelling) + word[first + length - 1])
+        number, keys = _numbered(at[first].astype(np.int64) * len(spelling) + word[first + length - 1])
         start, last = keys // len(spelling), keys % len(spelling)
         wanted = np.ones(len(keys), bool)
-        if fresh is not None:
-            known = fresh(phrase_hashes)
+        if done is not None:
+            known = done(phrase_hashes)
             wanted[number] = ~(known[at[first]] & known[at[first + 1]])
-        at = np.full(len(at), -1)
+        at = np.full(len(at), -1, np.int32)
         at[first] = number
         phrase = pc.binary_join_element_wise(phrase.take(pa.array(start)), spelling.take(pa.array(last)), " ")
         phrase_hashes = word_hashes.mix(phrase_hashes[start] * _NEXT_WORD + hashes[last])
@@ -122,59 +120,75 @@ def phrases_of(texts: list[str], languages: list[str], longest: int, extend, fre
         yield phrase_language.filter(chosen), phrase.filter(chosen), phrase_hashes[wanted], np.bincount(number)[wanted]
 
 
-def _portions(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[str], list[str]]]:
-    """Texts and languages, about TEXT_AT_ONCE bytes or one text at a time."""
-    texts, languages, size = [], [], 0
+def _portions(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[str], list[str], bool]]:
+    """Texts, languages and whether they are in the sample, about TEXT_AT_ONCE characters or one text at a time."""
+    waiting = {True: ([], []), False: ([], [])}
+    sizes = {True: 0, False: 0}
     for batch in batches:
-        for text, language in zip(batch.column("text"), batch.column("lang")):
-            text = text.as_py()
+        for text, language, chosen in zip(*(batch.column(name) for name in ("text", "lang", "chosen"))):
+            text, chosen = text.as_py(), chosen.as_py()
+            texts, languages = waiting[chosen]
             texts.append(text)
             languages.append(language.as_py())
-            size += len(text)
-            if size >= TEXT_AT_ONCE:
-                yield texts, languages
-                texts, languages, size = [], [], 0
-    if texts:
-        yield texts, languages
+            sizes[chosen] += len(text)
+            if sizes[chosen] >= TEXT_AT_ONCE:
+                yield texts, languages, chosen
+                waiting[chosen], sizes[chosen] = ([], []), 0
+    for chosen, (texts, languages) in waiting.items():
+        if texts:
+            yield texts, languages, chosen
 
 
-def _sampled(longest: int):
+COUNTS = "lang string, phrase string, hash long, count long"
+
+
+def _rows(language, phrase, hashes, counts) -> pa.RecordBatch:
+    size = len(counts)
+    column = lambda values, kind: pa.nulls(size, kind) if values is None else values
+    return pa.record_batch({"lang": column(language, pa.string()), "phrase": column(phrase, pa.string()),
+                            "hash": column(hashes, pa.int64()), "count": pa.array(counts.astype(np.int64))})
+
+
+def _words_and_sample(longest: int):
+    """Counts of words; of all words of a language, as a null phrase; and of the sample's phrases, by hash alone."""
     def count(batches):
-        for texts, languages in _portions(batches):
-            for _, _, hashes, counts in phrases_of(texts, languages, longest - 1, lambda h: np.ones(len(h), bool)):
-                yield pa.record_batch({"hash": hashes.view(np.int64), "count": counts.astype(np.int64)})
+        for texts, languages, chosen in _portions(batches):
+            for length, (language, phrase, hashes, counts) in enumerate(
+                    phrases_of(texts, languages, longest - 1 if chosen else 1, lambda h: np.ones(len(h), bool)), 1):
+                if length > 1:
+                    yield _rows(None, None, pa.array(hashes.view(np.int64)), counts)
+                    continue
+                yield _rows(language, phrase, None, counts)
+                names = language.dictionary_encode()
+                yield _rows(names.dictionary, None, None, np.bincount(names.indices.to_numpy(), counts))
     return count
 
 
-def _counted(longest: int, proposals, before):
-    """Counts of every phrase that ``proposals`` make possible and ``before`` did not; a null phrase counts all words."""
+def _longer(longest: int, proposals, before):
+    """Counts of every phrase of two words or more that ``proposals`` make possible and ``before`` did not."""
     def count(batches):
-        now, old = proposals.value, before and before.value
-        for texts, languages in _portions(batches):
-            total: dict[str, int] = {}
-            for length, (language, phrase, _, counts) in enumerate(phrases_of(texts, languages, longest, now.holds, old and old.holds), 1):
-                counts = pa.array(counts.astype(np.int64))
-                yield pa.record_batch({"lang": language, "phrase": phrase, "count": counts})
-                if length == 1 and old is None:
-                    sums = pa.table({"lang": language, "count": counts}).group_by("lang").aggregate([("count", "sum")])
-                    total = dict(zip(sums["lang"].to_pylist(), sums["count_sum"].to_pylist()))
-            if total:
-                yield pa.record_batch({"lang": pa.array(total.keys(), pa.string()), "phrase": pa.nulls(len(total), pa.string()),
-                                       "count": pa.array(total.values(), pa.int64())})
+        for texts, languages, _ in _portions(batches):
+            found = phrases_of(texts, languages, longest, proposals.value.holds, before and before.value.holds)
+            for length, (language, phrase, _, counts) in enumerate(found, 1):
+                if length > 1 and len(counts):
+                    yield _rows(language, phrase, None, counts)
     return count
 
 
 def _phrase_hashes(batches):
+    """The hashes that :func:`phrases_of` gives to phrases."""
     for batch in batches:
-        rows = []
-        for language, phrase in zip(batch["lang"], batch["phrase"]):
-            words = word_hashes.words(phrase.encode("utf-8", "surrogatepass"))
-            words = word_hashes.mix(words + _language_hashes([language])[0])
-            whole = words[:1]
-            for k in range(1, len(words)):
-                whole = word_hashes.mix(whole * _NEXT_WORD + words[k:k + 1])
-            rows.append(whole.view(np.int64)[0])
-        yield pd.DataFrame({"hash": np.array(rows, np.int64)})
+        if not len(batch):
+            continue
+        sizes = batch["phrase"].str.count(" ").to_numpy() + 1
+        numbers, names = pd.factorize(batch["lang"])
+        words = word_hashes.words("\n".join(batch["phrase"])) + np.repeat(_language_hashes(list(names))[numbers], sizes)
+        words, start = word_hashes.mix(words), np.cumsum(sizes) - sizes
+        found = words[start]
+        for k in range(1, sizes.max()):
+            more = np.flatnonzero(sizes > k)
+            found[more] = word_hashes.mix(found[more] * _NEXT_WORD + words[start[more] + k])
+        yield pd.DataFrame({"hash": found.view(np.int64)})
 
 
 def _add(proposals: Proposals, hashes: DataFrame) -> None:
@@ -205,27 +219,25 @@ def frequent_phrases(documents: DataFrame, least: int = 30, longest: int = LONGE
     and count, exact and with overlaps; a row with a null phrase has the number of
     all words of its language. Null languages become ``und``.
     """
-    texts = documents.where("text is not null").select("text", F.coalesce("lang", F.lit("und")).alias("lang"))
-    context = documents.sparkSession.sparkContext
-    sample = texts.where(F.pmod(F.xxhash64("text"), F.lit(SAMPLE_OF)) == 0)
-    proposed = checkpointed(sample.mapInArrow(_sampled(longest), "hash long, count long").groupBy("hash")
-                            .agg(F.sum("count").alias("count")).where(F.col("count") >= min(SAMPLE_LEAST, least)).select("hash"))
+    # The sample only proposes, so whichever rows it takes, the counts are the same.
+    texts = documents.where("text is not null").select("text", F.coalesce("lang", F.lit("und")).alias("lang"), (F.rand(5) * SAMPLE_OF < 1).alias("chosen"))
+    summed = lambda rows: rows.groupBy("lang", "phrase", "hash").agg(F.sum("count").alias("count"))
+    first = checkpointed(summed(texts.mapInArrow(_words_and_sample(longest), COUNTS))
+                         .where((F.col("count") >= least) | F.col("phrase").isNull() & (F.col("hash").isNull() | (F.col("count") >= SAMPLE_LEAST))))
+    found = first.where("hash is null").select("lang", "phrase", "count")
+    proposed = found.where("phrase is not null").mapInPandas(_phrase_hashes, "hash long").union(first.where("hash is not null").select("hash"))
     size = PART_BITS
     while size < min(MOST_BITS, BITS_EACH * proposed.count()):
         size *= 2
-    proposals, before, found = Proposals(size), None, None
+    proposals, before = Proposals(size), None
     _add(proposals, proposed)
     while True:
-        sent = context.broadcast(proposals)
-        counted = checkpointed(
-            texts.mapInArrow(_counted(longest, sent, before), "lang string, phrase string, count long")
-            .groupBy("lang", "phrase").agg(F.sum("count").alias("count")).where((F.col("count") >= least) | F.col("phrase").isNull()))
-        found = counted if found is None else found.unionByName(counted)
-        extensible = counted.where(F.size(F.split("phrase", " ")) < longest)
-        hashes = extensible.where("phrase is not null").mapInPandas(_phrase_hashes, "hash long")
+        sent = documents.sparkSession.sparkContext.broadcast(proposals)
+        counted = checkpointed(summed(texts.mapInArrow(_longer(longest, sent, before), COUNTS)).where(F.col("count") >= least).select("lang", "phrase", "count"))
+        found = found.union(counted)
         grown = Proposals(size)
         grown.bits |= proposals.bits
-        _add(grown, hashes)
+        _add(grown, counted.where(F.size(F.split("phrase", " ")) < longest).mapInPandas(_phrase_hashes, "hash long"))
         if (grown.bits == proposals.bits).all():
             return found
         proposals, before = grown, sent
