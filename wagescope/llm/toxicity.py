@@ -4,7 +4,8 @@ Boosted trees read densities of insulting words, how close these stand to a
 second-person pronoun, and the rates of capitals, punctuation and obfuscated
 words; isotonic regression turns their output into probabilities. The insult
 lexicon is a short list of common words plus word stems learned from labelled
-texts, so that languages and slang outside the list are covered.
+texts, so that languages and slang outside the list are covered. Whole texts are read,
+in time that grows with their length, whatever they hold.
 """
 
 from __future__ import annotations
@@ -35,7 +36,7 @@ SECOND_PERSON = frozenset("you your yours u ur du dich dir dein deine ihr tu te
 
 WORD = re.compile(r"[^\W\d_]+")
 #: A digit or symbol between letters, and the word around it.
-SYMBOL_INSIDE = re.compile(r"[0-9@$*]+(?<=[a-z][0-9@$*])[a-z]")
+SYMBOL_INSIDE = re.compile(r"(?<=[a-z])[0-9@$*][a-z]")
 OBFUSCATED = re.compile(r"\b[a-z]+[0-9@$*]+[a-z][a-z0-9@$*]*")
 LOOKALIKES = str.maketrans("013457@$*", "oieastasu")
 #: A learned stem is a whole word's first letters; lengths tried.
