@@ -11,7 +11,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import HashingTF, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from .common import ascii_lower, checkpointed
@@ -38,22 +38,27 @@ def find_candidates(documents: DataFrame) -> DataFrame:
     Returns doc_id, path, place (from 1), candidate, the numeric features and
     ``context``: words beside this occurrence and parts of the path. The dictionary
     for coverage is made of the words found beside candidates anywhere in the
-    corpus. Null texts have no candidates.
+    corpus. Null texts have no candidates, repeated rows have theirs repeated, and a
+    text may hold any number of them.
     """
     # Odd parts are candidates, even ones the text between them.
     parts = F.split(F.regexp_replace(F.translate("text", MARK, "\ufffd"), F.lit(CANDIDATE), F.lit(MARKED)), MARK)
-    cut = documents.select("doc_id", "path", parts.alias("parts")).where(F.size("parts") > 1)
-    starts = F.aggregate("parts", F.array(F.lit(1)), lambda done, part: F.array_append(done, F.element_at(done, -1) + F.length(part)))
+    cut = (documents.select("doc_id", "path", parts.alias("parts")).where(F.size("parts") > 1)
+           .withColumn("text_row", F.monotonically_increasing_id()))
+    part = lambda k: F.get("parts", k)
 
     def occurrence(k):
-        # No candidate is empty, so 2 * AROUND parts hold AROUND characters.
-        before = F.array_join(F.slice("parts", F.greatest(k - 2 * AROUND + 1, F.lit(1)), F.least(k, F.lit(2 * AROUND))), "")
-        after = F.array_join(F.slice("parts", k + 2, F.lit(2 * AROUND)), "")
-        return F.struct(F.get("starts", k).alias("place"), F.get("parts", k).alias("candidate"),
+        # No candidate is empty, so 2 * AROUND parts hold AROUND characters; mostly the nearest one does.
+        before = F.when(F.length(part(k - 1)) >= AROUND, part(k - 1)).otherwise(
+            F.array_join(F.slice("parts", F.greatest(k - 2 * AROUND + 1, F.lit(1)), F.least(k, F.lit(2 * AROUND))), ""))
+        after = F.when(F.length(part(k + 1)) >= AROUND, part(k + 1)).otherwise(F.array_join(F.slice("parts", k + 2, F.lit(2 * AROUND)), ""))
+        return F.struct(k.alias("number"), F.length(part(k - 1)).alias("gap"), part(k).alias("candidate"),
                         F.right(before, F.lit(AROUND)).alias("before"), F.left(after, F.lit(AROUND)).alias("after"))
 
-    found = (cut.withColumn("starts", starts)
-             .select("doc_id", "path", F.inline(F.transform(F.sequence(F.lit(1), F.size("parts") - 2, F.lit(2)), occurrence))))
+    found = cut.select("doc_id", "path", "text_row", F.inline(F.transform(F.sequence(F.lit(1), F.size("parts") - 2, F.lit(2)), occurrence)))
+    so_far = Window.partitionBy("text_row").orderBy("number").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    found = (found.withColumn("place", (F.sum(F.col("gap") + F.length("candidate")).over(so_far) - F.length("candidate") + 1).cast("int"))
+             .select("doc_id", "path", "place", "candidate", "before", "after"))
     found = checkpointed(found)
     words = lambda text: F.regexp_extract_all(ascii_lower(text), F.lit(r"\p{L}{2,}"), 0)
     near = F.concat(F.transform(F.slice(F.reverse(words(F.col("before"))), 1, 3), lambda w: F.concat(F.lit("before:"), w)),
