@@ -32,7 +32,7 @@ SKETCH_BITS = 512
 #: Similarity an odd sketch must suggest; over four standard errors under 0.8.
 SKETCH_LEAST = 0.58
 #: Members of a bucket, and word sequences of a group, that one block may hold.
-BUCKET_BLOCK, GROUP_BLOCK = 8192, 3_000_000
+BUCKET_BLOCK, GROUP_BLOCK = 8192, 1_500_000
 
 _RANDOM = np.random.Generator(np.random.PCG64(7))
 _FACTORS = _RANDOM.integers(1, 2**63, BANDS * ROWS, np.uint64) | np.uint64(1)
