@@ -198,6 +198,16 @@ def decode(ids: Column, vocabulary: bytes) -> Column:
     return to_bytes(ids)
 
 
+def encode_and_decode(text: Column, vocabulary: bytes) -> Column:
+    """A struct of the ``ids`` of :func:`encode` and the bytes ``decoded`` from them, made by one worker."""
+    @F.pandas_udf("ids binary, decoded binary")
+    def both(texts: pd.Series) -> pd.DataFrame:
+        coder = _coder(vocabulary)
+        ids = coder.encode(texts.tolist())
+        return pd.DataFrame({"ids": pd.Series(ids, dtype=object), "decoded": pd.Series(coder.decode(ids), dtype=object)})
+    return both(text)
+
+
 def default_vocabulary() -> bytes:
     """The vocabulary in the folder that TOKENIZER_DIR names."""
     return read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY))
@@ -205,9 +215,8 @@ def default_vocabulary() -> bytes:
 
 def encode_documents(documents: DataFrame, vocabulary: bytes) -> DataFrame:
     """``doc_id``, ``ids``, ``n_tokens`` and ``decoded`` (the bytes read back from the ids) of every row."""
-    coded = documents.select("doc_id", encode(F.col("text"), vocabulary).alias("ids"))
-    return coded.select("doc_id", "ids", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
-                        decode(F.col("ids"), vocabulary).alias("decoded"))
+    coded = documents.select("doc_id", encode_and_decode(F.col("text"), vocabulary).alias("coded"))
+    return coded.select("doc_id", "coded.ids", (F.octet_length("coded.ids") / 4).cast("long").alias("n_tokens"), "coded.decoded")
 
 
 def token_report(spark: SparkSession, data_dir: str) -> DataFrame:
