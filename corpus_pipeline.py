@@ -50,11 +50,10 @@ def drop_leaked_tests(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 def tokenise(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Token ids of every document, and whether they decode to its text."""
-    vocabulary = byte_pairs.default_vocabulary()
-    ids = docs.select("doc_id", F.sha2(F.coalesce("text", F.lit("")), 256).alias("text"),
-                      byte_pairs.encode(F.col("text"), vocabulary).alias("ids"))
-    return ids.select("doc_id", "ids", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
-                      (F.sha2(byte_pairs.decode(F.col("ids"), vocabulary), 256) == F.col("text")).alias("intact"))
+    coded = docs.select("doc_id", F.sha2(F.coalesce("text", F.lit("")), 256).alias("text"),
+                        byte_pairs.encode_and_decode(F.col("text"), byte_pairs.default_vocabulary()).alias("coded"))
+    return coded.select("doc_id", "coded.ids", (F.octet_length("coded.ids") / 4).cast("long").alias("n_tokens"),
+                        (F.sha2("coded.decoded", 256) == F.col("text")).alias("intact"))
 
 
 STAGES = [
