@@ -9,17 +9,17 @@ once. Decoding joins the ids with the vocabulary and joins their bytes in order.
 Token ids are kept as little-endian unsigned 32-bit integers in a binary column.
 """
 
-from __future__ import annotations
-
 import base64
 import os
 import re
 from collections import defaultdict
+from collections.abc import Iterator
 from functools import lru_cache
 
 import duckdb
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -199,12 +199,21 @@ def decode(ids: Column, vocabulary: bytes) -> Column:
 
 
 def encode_and_decode(text: Column, vocabulary: bytes) -> Column:
-    """A struct of the ``ids`` of :func:`encode` and the bytes ``decoded`` from them, made by one worker."""
+    """A struct of the ``ids`` of :func:`encode` and the bytes ``decoded`` from them, made by one worker.
+
+    The coder and the words it remembers go when the task ends, so that idle workers hold no memory.
+    """
     @F.pandas_udf("ids binary, decoded binary")
-    def both(texts: pd.Series) -> pd.DataFrame:
-        coder = _coder(vocabulary)
-        ids = coder.encode(texts.tolist())
-        return pd.DataFrame({"ids": pd.Series(ids, dtype=object), "decoded": pd.Series(coder.decode(ids), dtype=object)})
+    def both(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        coder = Coder(vocabulary)
+        try:
+            for texts in batches:
+                ids = coder.encode(texts.tolist())
+                yield pd.DataFrame({"ids": pd.Series(ids, dtype=object), "decoded": pd.Series(coder.decode(ids), dtype=object)})
+        finally:
+            coder.database.close()
+            del coder
+            pa.default_memory_pool().release_unused()
     return both(text)
 
 
