@@ -52,6 +52,11 @@ CASES = {
     "skill_indicators": (modelling.skill_indicators, sql.SKILL_INDICATORS),
     "encode_categories": (modelling.encode_categories, sql.ENCODE_CATEGORIES),
     "prepare_features": (modelling.prepare_features, sql.PREPARE_FEATURES),
+    "advert_pay_history": (curation.advert_pay_history, sql.ADVERT_PAY_HISTORY),
+    "salary_record_reconciliation": (curation.salary_record_reconciliation, sql.SALARY_RECORD_RECONCILIATION),
+    "curate_with_salary_records": (curation.curate_with_salary_records, sql.CURATE_WITH_SALARY_RECORDS),
+    "skill_pay_premium": (analytics.skill_pay_premium, sql.SKILL_PAY_PREMIUM),
+    "posting_pay_percentiles": (analytics.posting_pay_percentiles, sql.POSTING_PAY_PERCENTILES),
     "assemble_features": (modelling.assemble_features, sql.ASSEMBLE_FEATURES),
 }
 

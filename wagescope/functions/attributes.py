@@ -20,8 +20,8 @@ DEFAULT_POSTED_DATE = datetime.date(2024, 1, 1)
 
 # Accepted written dates: an ISO day, optionally followed by 'T' or one blank,
 # a time hh:mm[:ss] and an offset or Z; or a US month/day/year.
-ISO_DATE = r"^(\d{4}-\d{2}-\d{2})([T ]([01]\d|2[0-3]):[0-5]\d(:[0-5]\d)?(Z|[+-]\d{2}(:?\d{2})?)?)?$"
-US_DATE = r"^\d{2}/\d{2}/\d{4}$"
+ISO_DATE = r"^(\d{4}-\d{2}-\d{2})([T ]([01]\d|2[0-3]):[0-5]\d(:[0-5]\d)?(Z|[+-]\d{2}(:?\d{2})?)?)?\z"
+US_DATE = r"^\d{2}/\d{2}/\d{4}\z"
 
 # Score of each exact role level on a one-to-five experience scale; any other
 # value, null included, scores 3.

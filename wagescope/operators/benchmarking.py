@@ -4,21 +4,22 @@ A market is the set of curated posting rows whose JobTitle and Location equal
 an offer's role and location exactly (null never matches), over all pay types
 and with repeats counted.
 
-The offer's percentile (share of market rows paid at most the offer) is
-computed without pairing offers with postings: postings are first reduced to
-(market, salary, rows), the distinct salaries offered are added as zero-weight
-rows, and a running sum over each market ordered by salary gives every one its
-count in one sort. A market's window therefore holds distinct salaries, not
-postings or offers; offers are joined to the result.
+Postings are read once and reduced to (market, salary, rows), which also gives
+the market's statistics. The offer's percentile (share of market rows paid at most
+the offer) is computed without pairing offers with postings: the distinct salaries
+offered are added as zero-weight rows, and running sums over the sorted salaries
+give every one its count. Very large markets are spread over several tasks.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..schemas import OFFER_COLUMNS
+from ..session import checkpointed
 from .frames import attach_row
+from .running import running_totals
 
 MARKET_KEYS = ["JobTitle", "Location"]
 MARKET_COLUMNS = ["market_median", "market_avg", "market_p25", "market_p75", "count"]
@@ -62,6 +63,32 @@ def market_value_counts(postings: DataFrame) -> DataFrame:
     return _markets(postings).groupBy(*MARKET_KEYS, "SalaryMid").agg(F.count(F.lit(1)).alias("rows"))
 
 
+def stats_of_counts(value_counts: DataFrame) -> DataFrame:
+    """:func:`market_stats` from :func:`market_value_counts`."""
+    q = "_q"
+    return (value_counts.groupBy(*MARKET_KEYS)
+            .agg(F.percentile("SalaryMid", [0.25, 0.5, 0.75], F.col("rows")).alias(q),
+                 (F.sum(F.col("SalaryMid") * F.col("rows")) / F.sum("rows")).alias("market_avg"), F.sum("rows").alias("count"))
+            .select(*MARKET_KEYS, F.col(q)[1].alias("market_median"), "market_avg",
+                    F.col(q)[0].alias("market_p25"), F.col(q)[2].alias("market_p75"), "count"))
+
+
+def posting_pay_percentiles(postings: DataFrame) -> DataFrame:
+    """For every posting row, the share of all postings and of its role level's that pay no more a year.
+
+    ``postings`` has SalaryMid_Normalized, the yearly salary, and may repeat. Postings are reduced to their
+    distinct salaries first; these are ranked in ranges, so that no task sorts the whole market.
+    """
+    yearly = postings.select("PostingID", "RoleLevel", F.col("SalaryMid_Normalized").alias("yearly_salary"))
+    values = checkpointed(yearly.groupBy("RoleLevel", "yearly_salary").agg(F.count(F.lit(1)).alias("rows")))
+    whole = values.groupBy("yearly_salary").agg(F.sum("rows").alias("rows")).withColumn("market", F.lit(0))
+    share = (F.lit(100.0) * F.col("at_most") / F.col("total"))
+    market = running_totals(whole, ["market"], "yearly_salary", "rows").select("yearly_salary", share.alias("market_percentile"))
+    level = running_totals(values, ["RoleLevel"], "yearly_salary", "rows").select("RoleLevel", "yearly_salary", share.alias("level_percentile"))
+    return yearly.join(level.join(market, "yearly_salary"), ["RoleLevel", "yearly_salary"]).select(
+        "PostingID", "RoleLevel", "yearly_salary", "market_percentile", "level_percentile")
+
+
 def with_percentiles(offers: DataFrame, value_counts: DataFrame, role: str, location: str, salary: str) -> DataFrame:
     """``offers`` with MarketPercentile = 100 x market rows with SalaryMid <= salary / market rows.
 
@@ -73,12 +100,9 @@ def with_percentiles(offers: DataFrame, value_counts: DataFrame, role: str, loca
     values = value_counts.select(F.col("JobTitle").alias("_title"), F.col("Location").alias("_place"),
                                  F.col("SalaryMid").cast("double").alias("_salary"), F.col("rows").alias("_w"),
                                  F.lit(False).alias("_asked"))
-    market = Window.partitionBy("_title", "_place")
-    upto = market.orderBy("_salary").rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = (values.unionByName(asks)
-              .withColumn("_at_most", F.sum("_w").over(upto)).withColumn("_rows", F.sum("_w").over(market))
-              .where(F.col("_asked") & (F.col("_rows") > 0))
-              .select("_title", "_place", "_salary", (F.lit(100.0) * F.col("_at_most") / F.col("_rows")).alias("MarketPercentile")))
+    points = values.unionByName(asks).groupBy("_title", "_place", "_salary").agg(F.sum("_w").alias("_w"), F.max("_asked").alias("_asked"))
+    ranked = (running_totals(points, ["_title", "_place"], "_salary", "_w").where(F.col("_asked") & (F.col("total") > 0))
+              .select("_title", "_place", "_salary", (F.lit(100.0) * F.col("at_most") / F.col("total")).alias("MarketPercentile")))
     same = ((offers[role] == ranked["_title"]) & (offers[location] == ranked["_place"])
             & (offers[salary].cast("double") == ranked["_salary"]))
     return offers.join(ranked, same, "left").drop("_title", "_place", "_salary")
@@ -92,8 +116,9 @@ def _gaps(df: DataFrame, salary: str) -> DataFrame:
 
 def benchmarking(offers: DataFrame, postings: DataFrame) -> DataFrame:
     """Each employer offer with its market statistics, gap to the median and percentile."""
-    stats = market_stats(postings).withColumnRenamed("JobTitle", "Role")
-    ranked = with_percentiles(offers, market_value_counts(postings), "Role", "Location", "SalaryOffer")
+    counts = checkpointed(market_value_counts(postings))
+    stats = stats_of_counts(counts).withColumnRenamed("JobTitle", "Role")
+    ranked = with_percentiles(offers, counts, "Role", "Location", "SalaryOffer")
     out = ranked.join(stats, ["Role", "Location"], "left")
     out = _gaps(out, "SalaryOffer")
     return out.select(*OFFER_COLUMNS, *MARKET_COLUMNS, "Gap", "GapPct", "MarketPercentile")
@@ -108,8 +133,8 @@ def benchmark_offer_submissions(submissions: DataFrame, postings: DataFrame | No
     ``market`` (:func:`market_stats`) and ``value_counts``
     (:func:`market_value_counts`) are given, e.g. a snapshot used by a stream.
     """
-    stats = market if market is not None else market_stats(postings)
-    counts = value_counts if value_counts is not None else market_value_counts(postings)
+    counts = value_counts if value_counts is not None else checkpointed(market_value_counts(postings))
+    stats = market if market is not None else stats_of_counts(counts)
     stats = stats.withColumnRenamed("JobTitle", "role").withColumnRenamed("Location", "location")
     offers = submissions.select("offer_id", "role", "location", "salary_offer")
     out = (with_percentiles(offers, counts, "role", "location", "salary_offer")

@@ -70,13 +70,16 @@ def curate_postings_ordered(raw: DataFrame, companies: DataFrame | None,
     without a usable salary stay (with null salaries), which incremental merges
     need to retire a job whose latest version lost its salary. ``carry`` names
     raw columns passed through unchanged. The advert's own ``city``, which some
-    exports have, comes before the employer's. Without ``companies`` or ``primary`` that
+    exports have, comes before the employer's; if exports with and without it were put
+    together, ``has_city`` tells them apart. Without ``companies`` or ``primary`` that
     join is left out, and so are the columns that depend on it.
     """
     smin, smid, smax = salary_range(F.col("med_salary"), F.col("min_salary"), F.col("max_salary"))
     title = F.coalesce(F.col("title"), F.col("_company_name"), F.lit("Unknown"))
     cities = ["city", "location", "_company_city"] if "city" in raw.columns else ["_company_city", "location"]
     location = F.coalesce(*map(F.col, cities), F.lit("Unknown"))
+    if "has_city" in raw.columns:
+        location = F.when(F.col("has_city"), location).otherwise(F.coalesce("_company_city", "location", F.lit("Unknown")))
     columns = {
         "PostingID": F.coalesce(F.col("job_id"), F.col(ROW) + 1),
         "JobTitle": title,

@@ -113,10 +113,10 @@ POSTING_COLUMNS_SQL = ("PostingID, JobTitle, RoleLevel, Company, Location, Count
                        "PostedDate, Source, RemoteType, Industry")
 
 
-def with_curation(body: str) -> str:
-    """Prefix ``body`` with the curation steps as common table expressions."""
+def with_curation(body: str, landed: str = LANDED_POSTINGS) -> str:
+    """Prefix ``body`` with the curation steps of the adverts ``landed`` as common table expressions."""
     return (
-        "WITH landed AS (" + LANDED_POSTINGS + "),\n"
+        "WITH landed AS (" + landed + "),\n"
         "salary_ranges AS (" + SALARY_RANGES + "),\n"
         "posting_attributes AS (" + POSTING_ATTRIBUTES + "),\n"
         "\"primary\" AS (" + PRIMARY_INDUSTRY + "),\n"
@@ -483,3 +483,74 @@ SELECT Industry, {_stats().replace('SalaryMid', 'YearlySalary')}
 FROM (SELECT Industry, {_YEARLY} AS YearlySalary FROM postings WHERE {_KNOWN})
 GROUP BY Industry ORDER BY average DESC, Industry
 """)
+
+# ---- pay history and salary records -----------------------------------------
+
+_LAST = """SELECT l.job_id, l.ingested_at, a.CompensationType, s.SalaryMin, s.SalaryMid, s.SalaryMax
+FROM landed l JOIN salary_ranges s USING (_row) JOIN posting_attributes a USING (_row)
+WHERE l.job_id IS NOT NULL QUALIFY row_number() OVER (PARTITION BY l.job_id, l.ingested_at ORDER BY _row DESC) = 1"""
+
+ADVERT_PAY_HISTORY = with_curation(f"""
+SELECT job_id, ingested_at AS valid_from, lead(ingested_at) OVER (PARTITION BY job_id ORDER BY ingested_at) AS valid_to,
+       CompensationType, SalaryMin, SalaryMid, SalaryMax
+FROM (SELECT *, row_number() OVER w = 1 OR lag(CompensationType) OVER w IS DISTINCT FROM CompensationType
+             OR lag(SalaryMin) OVER w IS DISTINCT FROM SalaryMin OR lag(SalaryMid) OVER w IS DISTINCT FROM SalaryMid
+             OR lag(SalaryMax) OVER w IS DISTINCT FROM SalaryMax AS starts
+      FROM ({_LAST}) WINDOW w AS (PARTITION BY job_id ORDER BY ingested_at))
+WHERE starts
+""")
+
+
+def _factor(period: str) -> str:
+    return f"CASE upper({period}) WHEN 'HOURLY' THEN 2080 WHEN 'WEEKLY' THEN 52 WHEN 'BIWEEKLY' THEN 26 WHEN 'MONTHLY' THEN 12 ELSE 1 END"
+
+
+def _differ(c: str) -> str:
+    return (f"count(*) FILTER (WHERE a.{c} > 0 AND r.{c} > 0 AND NOT isnan(r.{c}) AND "
+            f"abs(a.{c} * a.factor - r.{c} * r.factor) > 0.01::DOUBLE * r.{c} * r.factor) AS {c.split('_')[0]}_disagreements")
+
+
+SALARY_RECORD_RECONCILIATION = with_curation(f"""
+SELECT job_id, coalesce(adverts, 0) AS adverts, coalesce(records, 0) AS records, coalesce(period_disagreements, 0) AS period_disagreements,
+       coalesce(min_disagreements, 0) AS min_disagreements, coalesce(med_disagreements, 0) AS med_disagreements,
+       coalesce(max_disagreements, 0) AS max_disagreements
+FROM (SELECT job_id, count(*) AS adverts FROM (SELECT DISTINCT job_id, compensation_type, min_salary, med_salary, max_salary FROM landed)
+      WHERE job_id IS NOT NULL GROUP BY job_id)
+FULL JOIN (SELECT job_id, count(*) AS records FROM job_salaries WHERE job_id IS NOT NULL GROUP BY job_id) USING (job_id)
+LEFT JOIN (SELECT job_id, count(*) FILTER (WHERE a.factor <> r.factor) AS period_disagreements,
+                  {_differ('min_salary')}, {_differ('med_salary')}, {_differ('max_salary')}
+           FROM (SELECT DISTINCT job_id, compensation_type, min_salary, med_salary, max_salary, {_factor('compensation_type')} AS factor FROM landed) a
+           JOIN (SELECT *, {_factor('pay_period')} AS factor FROM job_salaries) r USING (job_id) GROUP BY job_id) USING (job_id)
+""")
+
+_RECORD = """SELECT job_id, arg_min(upper(pay_period), salary_id) AS period, min(salary_id) AS salary_id FROM job_salaries
+WHERE currency = 'USD' AND (med_salary > 0 AND NOT isnan(med_salary) OR min_salary > 0 AND NOT isnan(min_salary) OR max_salary > 0 AND NOT isnan(max_salary))
+GROUP BY job_id"""
+_FILLED = f"""
+SELECT l.* REPLACE (
+    {', '.join(f"CASE WHEN own THEN l.{c} ELSE j.{c} * CASE period WHEN 'MONTHLY' THEN 12 WHEN 'WEEKLY' THEN 52 ELSE 1 END END AS {c}"
+               for c in ("min_salary", "med_salary", "max_salary"))},
+    CASE WHEN own THEN l.compensation_type WHEN period = 'HOURLY' THEN 'HOURLY' END AS compensation_type)
+FROM (SELECT *, coalesce(med_salary > 0, false) OR coalesce(min_salary > 0, false) OR coalesce(max_salary > 0, false) AS own FROM ({LANDED_POSTINGS})) l
+LEFT JOIN ({_RECORD}) r ON r.job_id = l.job_id LEFT JOIN job_salaries j ON j.salary_id = r.salary_id
+"""
+CURATE_WITH_SALARY_RECORDS = with_curation(f"""
+SELECT {POSTING_COLUMNS_SQL}, CASE WHEN l.own THEN 'advert' ELSE 'record' END AS PaySource FROM postings JOIN (SELECT _row, own FROM landed) l USING (_row)
+""", _FILLED)
+
+SKILL_PAY_PREMIUM = with_curation(f""", pay AS (SELECT PostingID, RoleLevel, {_YEARLY} AS yearly, _row FROM postings),
+     names AS (SELECT DISTINCT s.Skills AS skill, p.RoleLevel FROM skills s JOIN pay p USING (PostingID)),
+     split AS (SELECT n.skill, p.RoleLevel, p.yearly, (n.skill, p.PostingID) IN (SELECT (Skills, PostingID) FROM skills) AS has
+               FROM names n JOIN pay p USING (RoleLevel))
+SELECT skill, RoleLevel, count(*) FILTER (WHERE has) AS postings_with, count(*) FILTER (WHERE NOT has) AS postings_without,
+       avg(yearly) FILTER (WHERE has) AS mean_with, avg(yearly) FILTER (WHERE NOT has) AS mean_without,
+       avg(yearly) FILTER (WHERE has) - avg(yearly) FILTER (WHERE NOT has) AS premium
+FROM split GROUP BY skill, RoleLevel
+""")
+
+POSTING_PAY_PERCENTILES = with_curation(f"""
+SELECT PostingID, RoleLevel, yearly AS yearly_salary,
+       100.0::DOUBLE * count(*) OVER (ORDER BY yearly) / count(*) OVER () AS market_percentile,
+       100.0::DOUBLE * count(*) OVER (PARTITION BY RoleLevel ORDER BY yearly) / count(*) OVER (PARTITION BY RoleLevel) AS level_percentile
+FROM (SELECT PostingID, RoleLevel, {_YEARLY} AS yearly FROM postings)
+""")

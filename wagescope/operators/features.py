@@ -12,6 +12,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions.attributes import role_level
 from ..functions.salary import annualized, clipped
 from ..schemas import ROW
 from ..session import checkpointed
@@ -23,6 +24,8 @@ CATEGORY_COLUMNS = ["JobTitle", "RoleLevel", "Location", "Industry", "RemoteType
 # Categories whose values come from a small fixed set (curation rules or the
 # fixed-size industry lookup); their distinct values are ranked in one sort.
 SMALL_DOMAIN_COLUMNS = ["RoleLevel", "Industry", "RemoteType"]
+# Role levels that curation gives to postings.
+LEVELS = ["Junior", "Mid", "Senior"]
 # Stand-in string for a missing category before encoding.
 MISSING_CATEGORY = "nan"
 # Training target bounds.
@@ -169,6 +172,20 @@ def encode_categories(postings: DataFrame) -> DataFrame:
     return apply_category_codes(postings, fit_all_category_codes(postings))
 
 
+def request_inputs(requests: DataFrame, vocabulary: list[str]) -> DataFrame:
+    """Salary requests (job_title, location, role_level) with the columns that a posting gives the models.
+
+    A level that postings do not have is read off the title. Requests say nothing of industry, remote work and
+    skills: they count as unknown, on site and none.
+    """
+    level = F.initcap("role_level")
+    return (requests.withColumns({
+        "JobTitle": F.col("job_title"), "Location": F.col("location"),
+        "RoleLevel": F.when(level.isin(LEVELS), level).otherwise(role_level(F.concat_ws(" ", "role_level", "job_title"))),
+        "Industry": F.lit(None).cast("string"), "RemoteType": F.lit("On-site"), "present_skills": F.array().cast("array<string>"),
+        "vocabulary": F.array(*[F.lit(s) for s in vocabulary]).cast("array<string>")}))
+
+
 def feature_array(vocabulary: Column) -> Column:
     """Five category codes followed by one 0/1 flag per vocabulary skill, as doubles."""
     codes = F.array(*[F.coalesce(F.col(encoded_name(c)), F.lit(0)).cast("double")

@@ -55,6 +55,25 @@ def skill_salary_stats(postings: DataFrame, skills: DataFrame,
                  (F.sum("_pay") / F.sum("_rows")).alias("average_salary")))
 
 
+def skill_pay_premium(postings: DataFrame, skills: DataFrame) -> DataFrame:
+    """Per skill and role level, how much more a year postings with the skill pay than those without it.
+
+    ``postings`` has SalaryMid_Normalized, the yearly salary. A posting row has a skill however often it is
+    linked. Those without the skill are the level's total less those with it, so no posting is paired with
+    skills it lacks. Without any such posting their mean and the premium are null.
+    """
+    pay = (postings.groupBy("PostingID", "RoleLevel")
+           .agg(F.sum("SalaryMid_Normalized").alias("pay"), F.count(F.lit(1)).alias("rows")))
+    having = (skills.select("PostingID", "Skills").distinct().join(pay, "PostingID").groupBy(F.col("Skills").alias("skill"), "RoleLevel")
+              .agg(F.sum("pay").alias("pay"), F.sum("rows").alias("postings_with")))
+    levels = postings.groupBy("RoleLevel").agg(F.sum("SalaryMid_Normalized").alias("all_pay"), F.count(F.lit(1)).alias("all_rows"))
+    mean_with = F.col("pay") / F.col("postings_with")
+    mean_without = F.try_divide(F.col("all_pay") - F.col("pay"), F.col("postings_without"))
+    return (having.join(levels, "RoleLevel").withColumn("postings_without", F.col("all_rows") - F.col("postings_with"))
+            .select("skill", "RoleLevel", "postings_with", "postings_without", mean_with.alias("mean_with"), mean_without.alias("mean_without"),
+                    (mean_with - mean_without).alias("premium")))
+
+
 def highest_paying_skill(postings: DataFrame, skills: DataFrame,
                          f: Filters | None = None) -> DataFrame:
     """The skill whose postings have the highest mean SalaryMid (ties: smallest name)."""

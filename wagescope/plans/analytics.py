@@ -14,9 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import benchmarking as bench
 from ..operators import filters as flt
-from ..operators import kpis, quality, salaries, skills
+from ..operators import dashboard, features, kpis, quality, salaries, skills
 from ..operators.curation import employer_offers as derive_offers
 from ..operators.filters import Filters
+from ..session import checkpointed, data_job_dir
+from ..sources import curated as store
 from ..sources import raw as rawsrc
 from . import inputs
 
@@ -174,6 +176,26 @@ def skill_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     return skills.skill_vocabulary(inputs.skills(spark, data_dir))
 
 
+def skill_pay_premium(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per skill and role level, the yearly pay of postings with the skill against those without."""
+    yearly = features.annualize_salary(inputs.postings(spark, data_dir, industries=False))
+    return skills.skill_pay_premium(yearly, inputs.skills(spark, data_dir))
+
+
+def publish_dashboard(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Every figure of the home and salary pages, for all industries and for each; written and read back."""
+    out = output_dir or data_job_dir(spark, data_dir, "dashboard")
+    postings = checkpointed(inputs.postings(spark, data_dir).select(
+        "PostingID", "Industry", "RoleLevel", "CompensationType", "SalaryMid"))
+    store.write_table(dashboard.dashboard_figures(postings, inputs.skills(spark, data_dir, postings)), out)
+    return spark.read.parquet(out)
+
+
+def posting_pay_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The place of every posting in the whole market and in that of its role level."""
+    return bench.posting_pay_percentiles(features.annualize_salary(inputs.postings(spark, data_dir, industries=False)))
+
+
 def market_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Salary distribution of every job title and location pair."""
     return bench.market_stats(inputs.postings(spark, data_dir))

@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import schemas
-from ..operators import curation, quality
+from ..operators import curation, history, quality, salary_records
 from ..session import data_job_dir
 from ..sources import curated as store
 from ..sources import raw as rawsrc
+from ..sources import raw_csv
 from . import inputs
 
 LOG = logging.getLogger("wagescope.curation")
@@ -56,6 +57,46 @@ def curate_postings(spark: SparkSession, data_dir: str, output_dir: str | None =
     return store.read_postings(spark, out)
 
 
+def curate_csv_exports(spark: SparkSession, data_dir: str, exports: list[str], output_dir: str | None = None) -> DataFrame:
+    """Curate the adverts of CSV exports with differing headers into one postings table, written and read back.
+
+    Employers and industries come from the raw tables in ``data_dir``.
+    """
+    out = output_dir or data_job_dir(spark, data_dir, "curated", "postings_from_exports")
+    store.write_table(curation.curate_postings_ordered(
+        raw_csv.read_exports_csv(spark, exports), rawsrc.read_table(spark, data_dir, "companies"), inputs.primary_industries(spark, data_dir)), out)
+    return store.read_postings(spark, out)
+
+
+def curate_with_salary_records(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Curated postings, those without usable pay filled from the job's salary records; written and read back.
+
+    ``PaySource`` tells which rows were filled. Logs how many were, and how many adverts are still dropped.
+    """
+    out = output_dir or data_job_dir(spark, data_dir, "curated", "postings_with_records")
+    raw = inputs.landed_postings(spark, data_dir)
+    paid = salary_records.fill_from_records(raw, rawsrc.read_table(spark, data_dir, "job_salaries"))
+    store.write_table(curation.curate_postings_ordered(
+        paid, rawsrc.read_table(spark, data_dir, "companies"), inputs.primary_industries(spark, data_dir), carry=("PaySource",)), out)
+    written = spark.read.parquet(out)
+    filled = written.where("PaySource = 'record'").count()
+    LOG.info("%d adverts filled from salary records; %d still dropped without a usable salary",
+             filled, curation.unsalaried_count(raw).first()["rows"] - filled)
+    return written.select(*schemas.POSTING_COLUMNS, "PaySource")
+
+
+def advert_pay_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Which pay every job's advert offered from when to when, written and read back."""
+    out = output_dir or data_job_dir(spark, data_dir, "history", "pay")
+    store.write_table(history.pay_periods(inputs.landed_postings(spark, data_dir)), out)
+    return spark.read.parquet(out)
+
+
+def salary_record_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per job, how often its adverts and its salary records disagree on pay."""
+    return salary_records.reconcile(inputs.landed_postings(spark, data_dir), rawsrc.read_table(spark, data_dir, "job_salaries"))
+
+
 def curate_skills(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Curated skills (links of curated postings, codes mapped to names), written and read back."""
     out = output_dir or data_job_dir(spark, data_dir, "curated", "skills")

@@ -12,7 +12,10 @@ import math
 import logging
 import os
 import uuid
+from functools import reduce
 
+from pyspark.ml.classification import RandomForestClassificationModel
+from pyspark.ml.regression import RandomForestRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +27,7 @@ from ..operators.predictions import (compensation_model_metrics, salary_model_me
 from ..schemas import PREDICTION_COLUMNS, ROW
 from ..session import data_job_dir, path_exists, shared_dir
 from ..sources import curated as store
+from ..sources import raw as rawsrc
 from . import inputs
 
 
@@ -209,9 +213,14 @@ class Training:
                                list(self.vocabulary), self.labels, self.metrics, mdl.now_iso())
 
 
+def kept_model_dir(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Where a training job keeps its fitted model by default."""
+    return os.path.join(default_model_dir(spark, data_dir), "fitted", name)
+
+
 def _keep(training: Training, name: str, model, output_dir: str | None) -> str:
     """Save one fitted forest with its code tables, vocabulary, labels and metrics."""
-    folder = output_dir or os.path.join(default_model_dir(training.spark, training.data_dir), "fitted", name)
+    folder = output_dir or kept_model_dir(training.spark, training.data_dir, name)
     model.write().overwrite().save(os.path.join(folder, "model"))
     for column, table in training.codes.items():
         table.write.mode("overwrite").parquet(os.path.join(folder, "codes", column))
@@ -335,10 +344,45 @@ def generate_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return mdl.predictions_table(score_postings(spark, data_dir, bundle), keep_order=False)
 
 
+def _kept(spark: SparkSession, folder: str, kind) -> tuple:
+    """A model that a training job kept, with its code tables and metadata; fails if there is none."""
+    if not path_exists(spark, os.path.join(folder, "metadata")):
+        raise FileNotFoundError(f"no kept model in {folder}; run its training job first")
+    codes = {c: spark.read.parquet(os.path.join(folder, "codes", c)) for c in feat.CATEGORY_COLUMNS}
+    return kind.load(os.path.join(folder, "model")), codes, json.loads(spark.read.text(os.path.join(folder, "metadata")).first()[0])
+
+
+def predict_salary_requests(spark: SparkSession, data_dir: str, salary_dir: str | None = None,
+                            compensation_dir: str | None = None) -> DataFrame:
+    """Answer salary-estimate requests with the models kept by the two training jobs.
+
+    Equal questions are answered once and so get equal answers. Titles and places that no posting had are
+    answered too. Fails if a model is missing: nothing is trained here.
+    """
+    salary, salary_codes, salary_meta = _kept(
+        spark, salary_dir or kept_model_dir(spark, data_dir, mdl.SALARY_MODEL), RandomForestRegressionModel)
+    pay_type, type_codes, type_meta = _kept(
+        spark, compensation_dir or kept_model_dir(spark, data_dir, mdl.COMPENSATION_MODEL), RandomForestClassificationModel)
+    question = ["job_title", "location", "role_level"]
+    requests = rawsrc.read_table(spark, data_dir, "estimate_requests").select("request_id", *question)
+    asked = requests.select(*question).distinct()
+    encoded = lambda codes, meta: feat.assemble_features(feat.apply_category_codes(feat.request_inputs(asked, meta["vocabulary"]), codes))
+    answers = mdl.salary_intervals(salary, encoded(salary_codes, salary_meta)).select(*question, "prediction", "std", "lower", "upper")
+    types = mdl.predict_compensation_type(pay_type, encoded(type_codes, type_meta), type_meta["labels"]).select(
+        *[F.col(c).alias(f"_{c}") for c in question], "PredictedCompType", "PredictedCompTypeConfidence")
+    same = lambda prefix: reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"{prefix}{c}")) for c in question])
+    answers = answers.join(types, same("_")).drop(*[f"_{c}" for c in question])
+    answers = answers.withColumnsRenamed({c: f"_{c}" for c in question})
+    return requests.join(answers, same("_")).select(
+        "request_id", F.col("prediction").alias("predicted_salary"), F.col("lower").alias("predicted_lower"), F.col("upper").alias("predicted_upper"),
+        F.col("PredictedCompType").alias("predicted_comp_type"),
+        mdl.confidence_score(F.col("prediction"), F.col("std"), F.col("PredictedCompTypeConfidence")).alias("confidence"))
+
+
 def score_new_postings(spark: SparkSession, data_dir: str, model_dir: str | None = None,
                        output_dir: str | None = None) -> DataFrame:
-    """Score curated postings with saved models (no retraining) and write the predictions."""
-    bundle = trained_bundle(spark, data_dir, model_dir)
+    """Score curated postings with saved models and write the predictions. Fails if none are saved."""
+    bundle = trained_bundle(spark, data_dir, model_dir or default_model_dir(spark, data_dir))
     predictions = mdl.predictions_table(score_postings(spark, data_dir, bundle))
     path = output_dir or data_job_dir(spark, data_dir, "scored")
     store.write_table(predictions, path)

@@ -113,11 +113,15 @@ def checkpoint_source(spark: SparkSession, checkpoint_dir: str) -> str:
     """
     path = os.path.join(checkpoint_dir, "source_id")
     try:
-        return spark.read.text(path).first()[0]
+        kept = spark.read.text(path).first()
     except AnalysisException:
-        source = f"{time.time_ns():020d}"
-        spark.createDataFrame([(source,)], "value string").coalesce(1).write.text(path)
-        return source
+        kept = None
+    if kept:
+        return kept[0]
+    # Nothing is there, or a stop while the id was written left an empty folder.
+    source = f"{time.time_ns():020d}"
+    spark.createDataFrame([(source,)], "value string").coalesce(1).write.mode("overwrite").text(path)
+    return source
 
 
 def data_job_dir(spark: SparkSession, data_dir: str, *parts: str) -> str:

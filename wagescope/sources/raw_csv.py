@@ -16,6 +16,8 @@ computed for this, never a sort of the table.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType
@@ -115,6 +117,22 @@ def read_raw_postings_csv(spark: SparkSession, path: str) -> DataFrame:
     return land_postings(resolve_postings(positioned))
 
 
+def read_exports_csv(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """Landed adverts of several CSV exports, each with a header of its own.
+
+    One CSV read takes a single header for all its files, so each export is read and resolved by itself and
+    columns are then matched by name: neither the order of the columns nor that of the exports matters. ``_row``
+    counts within each export. ``has_city`` marks adverts of exports that give their own city.
+    """
+    exports = []
+    for path in paths:
+        landed = read_raw_postings_csv(spark, path)
+        own = OWN_CITY in landed.columns
+        landed = landed.withColumn("has_city", F.lit(own))
+        exports.append(landed if own else landed.withColumn(OWN_CITY, F.lit(None).cast("string")))
+    return reduce(DataFrame.unionByName, exports)
+
+
 def read_csv_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Another raw table from CSV, columns matched by name and cast to the declared schema."""
     strings = read_csv_strings(spark, path)
