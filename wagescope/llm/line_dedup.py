@@ -2,14 +2,15 @@
 
 Lines are reduced to hashes. The hashes are range-partitioned together with the
 document, so that even a line found in every document is spread over many
-tasks, and sorted by document (largest id first) and position: the first
-occurrence of a line is the one that stays. The result holds a compressed
-bitmap of the lines to keep for each document, never its text.
+tasks, and each range is sorted by line, document (largest id first) and position.
+Reading a range in this order shows the first occurrence of every line in it; of a line
+that crosses into further ranges, the first range has the occurrence that stays. The
+result holds a compressed bitmap of the lines to keep for each document, never its text.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from .common import ascii_lower, checkpointed
@@ -44,10 +45,15 @@ def repeated_lines(documents: DataFrame, min_length: int = 40, min_documents: in
     lines = checkpointed(lines)
 
     order = [F.col("key"), F.col("check"), F.col("doc_id").desc()]
-    holders = (lines.repartitionByRange(*order).sortWithinPartitions(*order, "line")
-               .groupBy("key", "check", "doc_id").agg(F.first("line").alias("first_line")))
-    common = (holders.groupBy("key", "check")
-              .agg(F.count("*").alias("documents"), F.max("doc_id").alias("keeper"))
+    ranged = lines.select("key", "check", "doc_id", "line").repartitionByRange(*order).withColumn("range", F.spark_partition_id())
+    sorted_range = Window.partitionBy("range").orderBy(*order, "line")
+    before = F.lag(F.struct("key", "check", "doc_id")).over(sorted_range)
+    first = ranged.select("key", "check", "doc_id", "range", before.alias("before"))
+    new_line = F.col("before").isNull() | (F.col("before.key") != F.col("key")) | (F.col("before.check") != F.col("check"))
+    # A document's equal lines stand in one range, so each document is counted once.
+    firsts = (first.where(new_line | (F.col("before.doc_id") != F.col("doc_id"))).groupBy("key", "check", "range")
+              .agg(F.count("*").alias("documents"), F.max(F.when(new_line, F.col("doc_id"))).alias("first")))
+    common = (firsts.groupBy("key", "check").agg(F.sum("documents").alias("documents"), F.min_by("first", "range").alias("keeper"))
               .where(F.col("documents") >= min_documents))
 
     one = F.lit(1).cast("bigint")
