@@ -13,4 +13,7 @@ tables. Nothing else in the library imports this package.
 - ``importance``       selection of documents that resemble good text
 - ``decontamination``  passages of test items found in documents, edited copies included
 - ``vector_search``    exact top-k inner-product search
+- ``curve_search``     approximate nearest neighbours along space-filling curves
+- ``phrases``          frequent phrases and how firmly their words belong together
+- ``prefix_tree``      the tree of conversation beginnings
 """
