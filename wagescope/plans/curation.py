@@ -57,11 +57,13 @@ def curate_postings(spark: SparkSession, data_dir: str, output_dir: str | None =
     return store.read_postings(spark, out)
 
 
-def curate_csv_exports(spark: SparkSession, data_dir: str, exports: list[str], output_dir: str | None = None) -> DataFrame:
+def curate_csv_exports(spark: SparkSession, data_dir: str, exports: list[str] | str, output_dir: str | None = None) -> DataFrame:
     """Curate the adverts of CSV exports with differing headers into one postings table, written and read back.
 
-    Employers and industries come from the raw tables in ``data_dir``.
+    ``exports`` lists their paths, or joins them by commas. Employers and industries come from the raw tables
+    in ``data_dir``.
     """
+    exports = exports.split(",") if isinstance(exports, str) else exports
     out = output_dir or data_job_dir(spark, data_dir, "curated", "postings_from_exports")
     store.write_table(curation.curate_postings_ordered(
         raw_csv.read_exports_csv(spark, exports), rawsrc.read_table(spark, data_dir, "companies"), inputs.primary_industries(spark, data_dir)), out)
