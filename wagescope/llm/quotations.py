@@ -54,6 +54,25 @@ def _passages(messages: DataFrame, least_length: int) -> DataFrame:
                     F.xxhash64(passage_hash(joined), passage_hash(F.array_join("quoted", ""))).alias("whole")))
 
 
+def _last_writers(passages: DataFrame) -> DataFrame:
+    """Every quoted passage of ``passages`` (whole, message_id, level) with ``parent_id``, its latest earlier writer, if any.
+
+    Passages are cut into ranges sorted by hash and id, so that a very common one
+    ("Thanks!") is spread over many tasks. Each range finds its own writers; where a passage
+    goes on from earlier ranges, their latest writer is carried over. The ranges are
+    stored once, because their borders are sampled.
+    """
+    ranged = checkpointed(passages.select("whole", "message_id", "level").repartitionByRange("whole", "message_id")
+                          .withColumn("range", F.spark_partition_id()))
+    writer = F.when(F.col("level") == 0, F.col("message_id"))
+    before = F.max("last").over(Window.partitionBy("whole").orderBy("range").rowsBetween(Window.unboundedPreceding, -1))
+    carried = (ranged.groupBy("whole", "range").agg(F.max(writer).alias("last"))
+               .select("whole", "range", before.alias("before")).where("before is not null"))
+    earlier = Window.partitionBy("whole", "range").orderBy("message_id").rangeBetween(Window.unboundedPreceding, -1)
+    return (ranged.withColumn("inside", F.max(writer).over(earlier)).where("level > 0").join(carried, ["whole", "range"], "left")
+            .select("message_id", "level", F.coalesce("inside", "before").alias("parent_id")).where("parent_id is not null"))
+
+
 def link_quotations(messages: DataFrame, least_length: int = 12) -> DataFrame:
     """One row per row of ``messages`` (message_id, text): where it belongs and what it adds.
 
@@ -79,11 +98,8 @@ def link_quotations(messages: DataFrame, least_length: int = 12) -> DataFrame:
         F.coalesce(F.array_max(F.transform(lines, quote_level)), F.lit(0)).alias("depth"))
     passages = checkpointed(_passages(messages.where("message_id is not null").select("message_id", lines.alias("lines")), least_length))
 
-    # The latest earlier writer of the same passage that quotes the same.
-    earlier = Window.partitionBy("whole").orderBy("message_id").rangeBetween(Window.unboundedPreceding, -1)
-    writer = F.last(F.when(F.col("level") == 0, F.col("message_id")), ignorenulls=True).over(earlier)
-    answered = (passages.select("message_id", "level", writer.alias("parent_id")).where("level > 0 and parent_id is not null")
-                .select("message_id", "parent_id", "level", F.lit(0).alias("kind"), F.lit(0).alias("length")))
+    # Passages are equal if they also quote the same.
+    answered = _last_writers(passages).select("message_id", "parent_id", "level", F.lit(0).alias("kind"), F.lit(0).alias("length"))
     pieces = passages.select("message_id", "level", F.inline("pieces"))
     wrote = (pieces.where("level = 0").groupBy("hash").agg(F.min("message_id").alias("parent_id"), F.max("message_id").alias("last"))
              .where("parent_id = last").drop("last"))
