@@ -27,19 +27,31 @@ CANDIDATE = (rf"({ASSIGNMENT})(?:(\")((?:[^\"\\\r\n]|\\.)++)(?=\")|(')((?:[^'\\\
 #: Set around candidates to cut them out; Unicode reserves this character for such internal use.
 MARK = "\ufdd0"
 MARKED = f"$1$2$4$6{MARK}$3$5$7$8{MARK}"
+#: A word of the running text: letters alone, between white space or punctuation, so that no part of a key counts.
+WORD = r"(?<![^\s\"'(])\p{L}{3,}(?=[\s.,;:!?)\"']|\z)"
+#: A word is in the dictionary if at least so many documents hold it; a key made of letters is in fewer.
+LEAST_DOCUMENTS = 5
 #: Characters looked at on either side.
 AROUND = 40
 NUMBERS = ["length", "transitions", "digits", "variety", "coverage"]
 
 
+def dictionary(documents: DataFrame) -> DataFrame:
+    """The words, in lower case, that at least ``LEAST_DOCUMENTS`` of the ``documents`` (text) hold in one spelling or another."""
+    found = F.array_distinct(F.regexp_extract_all("text", F.lit(WORD), 0))
+    return (documents.select(F.explode(found).alias("spelling")).groupBy("spelling").agg(F.count("*").alias("n"))
+            .groupBy(ascii_lower(F.col("spelling")).alias("word")).agg(F.sum("n").alias("n"))
+            .where(F.col("n") >= LEAST_DOCUMENTS).select("word"))
+
+
 def find_candidates(documents: DataFrame) -> DataFrame:
     """Every occurrence of a candidate string in the documents (doc_id, path, text), with its features.
 
     Returns doc_id, path, place (from 1), candidate, the numeric features and
-    ``context``: words beside this occurrence and parts of the path. The dictionary
-    for coverage is made of the words found beside candidates anywhere in the
-    corpus. Null texts have no candidates, repeated rows have theirs repeated, and a
-    text may hold any number of them.
+    ``context``: words beside this occurrence and parts of the path. Coverage is the
+    share of a candidate that words of the corpus' :func:`dictionary` make up. Null
+    texts have no candidates, repeated rows have theirs repeated, and a text may
+    have any length and hold any number of them.
     """
     # Odd parts are candidates, even ones the text between them.
     parts = F.split(F.regexp_replace(F.translate("text", MARK, "\ufffd"), F.lit(CANDIDATE), F.lit(MARKED)), MARK)
@@ -64,10 +76,8 @@ def find_candidates(documents: DataFrame) -> DataFrame:
     near = F.concat(F.transform(F.slice(F.reverse(words(F.col("before"))), 1, 3), lambda w: F.concat(F.lit("before:"), w)),
                     F.transform(F.slice(words(F.col("after")), 1, 2), lambda w: F.concat(F.lit("after:"), w)),
                     F.transform(F.split(F.coalesce("path", F.lit("")), r"[/\\.]"), lambda p: F.concat(F.lit("path:"), p)))
-    dictionary = (found.select(F.explode(F.array_union(words(F.col("before")), words(F.col("after")))).alias("word"))
-                  .where(F.length("word") >= 3).distinct())
     parts = found.select("candidate").distinct().select("candidate", F.explode(words(F.col("candidate"))).alias("word"))
-    covered = parts.join(dictionary, "word").groupBy("candidate").agg(F.sum(F.length("word")).alias("covered"))
+    covered = parts.join(dictionary(documents), "word").groupBy("candidate").agg(F.sum(F.length("word")).alias("covered"))
     size = F.length("candidate")
     kind = r"(?<=[a-z])(?=[^a-z])|(?<=[A-Z])(?=[^A-Z])|(?<=[0-9])(?=[^0-9])"
     return (found.join(covered, "candidate", "left")
