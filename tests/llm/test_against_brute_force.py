@@ -57,3 +57,7 @@ def test_quotations_equal_looking_through_all_earlier_messages(spark, coalesce):
     finally:
         spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", before)
     assert {r["message_id"]: r["parent_id"] for r in got} == expected
+    first = {}
+    for k in range(600):
+        first[k] = k if expected[k] is None else first[expected[k]]
+    assert {r["message_id"]: r["conversation_id"] for r in got} == first

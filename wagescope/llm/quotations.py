@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from .common import ascii_lower, checkpointed
-from .components import components
 
 MARKS = r"^[ \t]*(>[> \t]*)"
 #: The line mail programs put above a quotation.
@@ -73,6 +72,25 @@ def _last_writers(passages: DataFrame) -> DataFrame:
             .select("message_id", "level", F.coalesce("inside", "before").alias("parent_id")).where("parent_id is not null"))
 
 
+def _first_messages(parents: DataFrame) -> DataFrame:
+    """``message_id`` and ``first``, the message at the upper end of its line of parents.
+
+    Takes one earlier parent_id per message_id. Each pass doubles how far up a
+    message looks; messages that have reached their first one rest, so only long
+    conversations take part in later passes.
+    """
+    ended, waiting = None, parents.select("message_id", F.col("parent_id").alias("first"), F.lit(False).alias("done"))
+    while True:
+        known = ended.union(waiting) if ended else waiting
+        above = known.select(F.col("message_id").alias("first"), F.col("first").alias("further"), "done")
+        moved = checkpointed(waiting.drop("done").join(above, "first", "left").select(
+            "message_id", F.coalesce("further", "first").alias("first"), F.coalesce("done", F.lit(True)).alias("done")))
+        ended = ended.union(moved.where("done")) if ended else moved.where("done")
+        waiting = moved.where("not done")
+        if waiting.isEmpty():
+            return ended.drop("done")
+
+
 def link_quotations(messages: DataFrame, least_length: int = 12) -> DataFrame:
     """One row per row of ``messages`` (message_id, text): where it belongs and what it adds.
 
@@ -107,7 +125,6 @@ def link_quotations(messages: DataFrame, least_length: int = 12) -> DataFrame:
               .select("message_id", "parent_id", "level", F.lit(1).alias("kind"), "length"))
     best = F.struct("level", "kind", -F.col("length"), -F.col("parent_id"))
     parents = checkpointed(answered.union(shared).groupBy("message_id").agg(F.min_by("parent_id", best).alias("parent_id")))
-    groups = components(parents.select(F.col("message_id").alias("a"), F.col("parent_id").alias("b")))
     return (parsed.join(parents, "message_id", "left")
-            .join(groups.select(F.col("node").alias("message_id"), F.col("component").alias("conversation_id")), "message_id", "left")
+            .join(_first_messages(parents).withColumnRenamed("first", "conversation_id"), "message_id", "left")
             .select(F.coalesce("conversation_id", "message_id").alias("conversation_id"), "message_id", "parent_id", "depth", "text"))
