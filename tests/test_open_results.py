@@ -112,11 +112,15 @@ def test_prediction_pages_on_model_output(spark, data_root, tmp_path):
     modelling.train_and_score(spark, data_dir, path, num_trees=10, max_depth=6)
     table = f"{path}/predictions"
     assert pages.model_validate_predictions(spark, data_dir, table).first()["passed"]
-    gaps = pages.model_prediction_gaps(spark, data_dir, predictions_path=table)
+    gaps = pages.model_prediction_gaps(spark, data_dir, predictions_path=table, output_dir=str(tmp_path / "gaps"))
+    assert all(abs(r["Gap"]) <= r["mae"] + 1e-6 and r["count"] > 0 for r in gaps.collect())
+    residuals = spark.read.parquet(str(tmp_path / "gaps/residuals"))
+    assert residuals.count() == pages.model_list_predictions(spark, data_dir, predictions_path=table).count()
     counts = pages.model_gap_category_counts(spark, data_dir, predictions_path=table).collect()
     assert sum(r["value"] for r in counts) == gaps.count()
     acc = pages.model_prediction_accuracy(spark, data_dir, predictions_path=table).first()
     assert acc["count"] > 0 and acc["mae"] >= 0
+    assert spark.read.parquet(str(tmp_path / "gaps/accuracy")).first()["count"] == acc["count"]
     assert pages.model_prediction_residuals(spark, data_dir, predictions_path=table).count() <= 1000
 
 

@@ -57,6 +57,13 @@ CASES = {
     "curate_with_salary_records": (curation.curate_with_salary_records, sql.CURATE_WITH_SALARY_RECORDS),
     "skill_pay_premium": (analytics.skill_pay_premium, sql.SKILL_PAY_PREMIUM),
     "posting_pay_percentiles": (analytics.posting_pay_percentiles, sql.POSTING_PAY_PERCENTILES),
+    "annualized_salary_by_role": (analytics.annualized_salary_by_role, sql.ANNUALIZED_SALARY_BY_ROLE),
+    "remote_pay_gap": (analytics.remote_pay_gap, sql.REMOTE_PAY_GAP),
+    "skill_demand_trends": (analytics.skill_demand_trends, sql.SKILL_DEMAND_TRENDS),
+    "employer_pay_position": (analytics.employer_pay_position, sql.EMPLOYER_PAY_POSITION),
+    "merge_reposted_adverts": (curation.merge_reposted_adverts, sql.MERGE_REPOSTED_ADVERTS),
+    "repair_yearly_pay": (curation.repair_yearly_pay, sql.REPAIR_YEARLY_PAY),
+    "title_dictionary": (curation.title_dictionary, sql.TITLE_DICTIONARY),
     "assemble_features": (modelling.assemble_features, sql.ASSEMBLE_FEATURES),
 }
 

@@ -554,3 +554,65 @@ SELECT PostingID, RoleLevel, yearly AS yearly_salary,
        100.0::DOUBLE * count(*) OVER (PARTITION BY RoleLevel ORDER BY yearly) / count(*) OVER (PARTITION BY RoleLevel) AS level_percentile
 FROM (SELECT PostingID, RoleLevel, {_YEARLY} AS yearly FROM postings)
 """)
+
+# ---- markets, employers and vacancies ----------------------------------------
+
+ANNUALIZED_SALARY_BY_ROLE = with_curation(f"""
+SELECT JobTitle, {_stats().replace('SalaryMid', 'yearly')} FROM (SELECT JobTitle, {_YEARLY} AS yearly FROM postings)
+GROUP BY JobTitle ORDER BY average DESC, JobTitle
+""")
+
+REMOTE_PAY_GAP = with_curation(f""", medians AS (SELECT RoleLevel, RemoteType, count(*) AS postings, median({_YEARLY}) AS median_salary
+                                                FROM postings GROUP BY RoleLevel, RemoteType)
+SELECT m.*, m.median_salary - o.median_salary AS gap, 100 * (m.median_salary - o.median_salary) / nullif(o.median_salary, 0) AS gap_pct
+FROM medians m LEFT JOIN medians o ON o.RoleLevel = m.RoleLevel AND o.RemoteType = 'On-site'
+""")
+
+SKILL_DEMAND_TRENDS = with_curation(""", dated AS (SELECT PostingID, strftime(PostedDate, '%Y-%m') AS YearMonth FROM postings)
+SELECT YearMonth, skill, count(*) AS postings, 100.0::DOUBLE * count(*) / any_value(n) AS share
+FROM dated JOIN (SELECT DISTINCT PostingID, Skills AS skill FROM skills) USING (PostingID)
+JOIN (SELECT YearMonth, count(*) AS n FROM dated GROUP BY YearMonth) USING (YearMonth)
+GROUP BY YearMonth, skill
+""")
+
+# Every posting is paired with all others of its market here.
+EMPLOYER_PAY_POSITION = with_curation(f""", pay AS (
+    SELECT l.company_id, p.Company, p.JobTitle, p.Location, {_YEARLY} AS yearly FROM postings p JOIN landed l USING (_row)),
+others AS (SELECT k.*, median(q.yearly) AS middle
+           FROM (SELECT DISTINCT company_id, JobTitle, Location FROM pay WHERE company_id IS NOT NULL) k
+           JOIN pay q ON q.JobTitle = k.JobTitle AND q.Location = k.Location AND q.company_id IS DISTINCT FROM k.company_id
+           GROUP BY ALL)
+SELECT *, CASE WHEN GapPct > 5 THEN 'Overpaying' WHEN GapPct < -5 THEN 'Underpaying' WHEN GapPct IS NOT NULL THEN 'Competitive' END AS Category
+FROM (SELECT company_id, any_value(Company) AS Company, count(*) AS postings, count(*) FILTER (WHERE middle > 0) AS compared,
+             median(100.0::DOUBLE * (yearly - middle) / middle) FILTER (WHERE middle > 0) AS GapPct
+      FROM pay LEFT JOIN others USING (company_id, JobTitle, Location) WHERE company_id IS NOT NULL GROUP BY company_id)
+""")
+
+MERGE_REPOSTED_ADVERTS = with_curation(""", adverts AS (
+    SELECT p.PostingID, l.company_id, p.JobTitle, p.Location, p.PostedDate, coalesce(l.company_id, -p.PostingID) AS employer, l.company_id IS NULL AS alone
+    FROM postings p JOIN landed l USING (_row) QUALIFY row_number() OVER (PARTITION BY p.PostingID ORDER BY _row) = 1),
+steps AS (SELECT *, PostedDate - lag(PostedDate) OVER (PARTITION BY alone, employer, JobTitle, Location ORDER BY PostedDate, PostingID) > 30 AS starts FROM adverts),
+numbered AS (SELECT *, count(*) FILTER (WHERE starts) OVER (PARTITION BY alone, employer, JobTitle, Location ORDER BY PostedDate, PostingID) AS n FROM steps)
+SELECT min(PostingID) AS vacancy_id, any_value(company_id) AS company_id, JobTitle, Location, min(PostedDate) AS first_posted,
+       max(PostedDate) AS last_posted, count(*) AS adverts
+FROM numbered GROUP BY alone, employer, JobTitle, Location, n
+""")
+
+REPAIR_YEARLY_PAY = with_curation(f"""
+SELECT _row, job_id, stated AS stated_salary,
+       CASE correction WHEN 'none' THEN stated WHEN 'thousands' THEN 1000 * stated WHEN 'hundredfold' THEN stated / 100 END AS yearly_salary, correction
+FROM (SELECT *, CASE WHEN stated BETWEEN 10000 AND 500000 THEN 'none' WHEN 1000 * stated BETWEEN 10000 AND 500000 THEN 'thousands'
+                     WHEN stated / 100 BETWEEN 10000 AND 500000 THEN 'hundredfold' ELSE 'unresolved' END AS correction
+      FROM (SELECT s._row, s.job_id, CAST(s.SalaryMid * {_factor('l.compensation_type')} AS DOUBLE) AS stated
+            FROM salary_ranges s JOIN landed l USING (_row) WHERE s.SalaryMid IS NOT NULL))
+""")
+
+TITLE_DICTIONARY = with_curation(r""", spellings AS (
+    SELECT spelling, sum(p)::BIGINT AS postings, sum(o)::BIGINT AS offers, sum(r)::BIGINT AS requests,
+           trim(regexp_replace(lower(spelling), '[\t-\r\x{85}\pZ]+', ' ', 'g')) AS title
+    FROM (SELECT JobTitle AS spelling, 1 AS p, 0 AS o, 0 AS r FROM postings UNION ALL SELECT role, 0, 1, 0 FROM offer_submissions
+          UNION ALL SELECT job_title, 0, 0, 1 FROM estimate_requests)
+    WHERE spelling IS NOT NULL GROUP BY spelling)
+SELECT spelling, first_value(spelling) OVER (PARTITION BY title ORDER BY postings DESC, spelling) AS standard_title, postings, offers, requests
+FROM spellings
+""")

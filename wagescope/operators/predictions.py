@@ -10,7 +10,7 @@ pass them with a semi join on PostingID.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..schemas import PREDICTION_COLUMNS, ROW
@@ -77,17 +77,20 @@ def prediction_accuracy(predictions: DataFrame, postings: DataFrame,
     One aggregation pass: the total sum of squares is the population variance
     of the actuals times their count.
     """
-    rows = restrict_to_postings(predictions, postings, f).where(
-        (_actual() >= MIN_PLAUSIBLE) & (_pred() >= MIN_PLAUSIBLE))
+    return _accuracy(restrict_to_postings(predictions, postings, f).where(
+        (_actual() >= MIN_PLAUSIBLE) & (_pred() >= MIN_PLAUSIBLE)))
+
+
+def _accuracy(rows: DataFrame, *keys: str) -> DataFrame:
     actual, pred = _actual().cast("double"), _pred().cast("double")
     err = F.abs(pred - actual)
-    agg = rows.agg(F.avg(err).alias("mae"),
-                   F.avg(F.lit(100.0) * err / actual).alias("mape"),
-                   F.sum((actual - pred) * (actual - pred)).alias("_ss_res"),
-                   (F.var_pop(actual) * F.count(F.lit(1))).alias("_ss_tot"),
-                   F.count(F.lit(1)).alias("count"))
+    agg = rows.groupBy(*keys).agg(F.avg(err).alias("mae"),
+                                  F.avg(F.lit(100.0) * err / actual).alias("mape"),
+                                  F.sum((actual - pred) * (actual - pred)).alias("_ss_res"),
+                                  (F.var_pop(actual) * F.count(F.lit(1))).alias("_ss_tot"),
+                                  F.count(F.lit(1)).alias("count"))
     r2 = F.when(F.col("_ss_tot") > 0, F.lit(1.0) - F.col("_ss_res") / F.col("_ss_tot")).otherwise(0.0)
-    return agg.select(F.coalesce("mae", F.lit(0.0)).alias("mae"),
+    return agg.select(*keys, F.coalesce("mae", F.lit(0.0)).alias("mae"),
                       F.coalesce("mape", F.lit(0.0)).alias("mape"),
                       F.coalesce(r2, F.lit(0.0)).alias("r2"), "count")
 
@@ -100,6 +103,18 @@ def gap_rows(predictions: DataFrame, postings: DataFrame, f: Filters | None = No
         & (_actual() >= MIN_PLAUSIBLE) & (_pred() >= MIN_PLAUSIBLE))
 
 
+def industry_accuracy(predictions: DataFrame, postings: DataFrame, f: Filters | None = None) -> DataFrame:
+    """:func:`prediction_accuracy` of the gap rows of every industry."""
+    return _accuracy(gap_rows(predictions, postings, f), "Industry")
+
+
+def gap_category() -> Column:
+    """Whether ``GapPct``, pay above the expected in percent, is over, under or within the threshold."""
+    return (F.when(F.col("GapPct") > GAP_THRESHOLD, F.lit("Overpaying"))
+            .when(F.col("GapPct") < -GAP_THRESHOLD, F.lit("Underpaying"))
+            .otherwise(F.lit("Competitive")))
+
+
 def modal_role_level(predictions: DataFrame, postings: DataFrame,
                      f: Filters | None = None) -> DataFrame:
     """Per industry of the gap rows: the most common non-null RoleLevel (ties: first by name)."""
@@ -116,11 +131,8 @@ def prediction_gaps(predictions: DataFrame, postings: DataFrame,
                          F.mode("RoleLevel", deterministic=True).alias("RoleLevel")))
     gap = F.col("SalaryMid") - F.col("PredictedSalary")
     pct = F.try_divide(F.lit(100.0) * gap, F.col("SalaryMid"))
-    category = (F.when(F.col("GapPct") > GAP_THRESHOLD, F.lit("Overpaying"))
-                .when(F.col("GapPct") < -GAP_THRESHOLD, F.lit("Underpaying"))
-                .otherwise(F.lit("Competitive")))
     return (per_industry.withColumn("Gap", gap).withColumn("GapPct", pct)
-            .withColumn("Category", category)
+            .withColumn("Category", gap_category())
             .select("Industry", "PredictedSalary", "SalaryMid", "RoleLevel", "Gap", "GapPct", "Category")
             .orderBy(F.desc(F.abs("GapPct")), "Industry"))
 
@@ -140,11 +152,11 @@ def top_gaps(gaps: DataFrame, n: int = 10) -> DataFrame:
 
 
 def prediction_residuals(predictions: DataFrame, postings: DataFrame,
-                         f: Filters | None = None, n: int = 1000) -> DataFrame:
-    """Residuals of the first ``n`` listed predictions in posting order, sorted by prediction."""
+                         f: Filters | None = None, n: int | None = 1000) -> DataFrame:
+    """Residuals of the first ``n`` listed predictions in posting order (None: of all), sorted by prediction."""
     listed = list_predictions(predictions, postings, f, keep_order=True)
     order = ROW if ROW in listed.columns else "PostingID"
-    first = listed.orderBy(order).limit(n)
+    first = listed if n is None else listed.orderBy(order).limit(n)
     predicted, actual = _pred().cast("double"), _actual().cast("double")
     gap = actual - predicted
     band = (F.when(gap > 0, F.lit("actual_above"))

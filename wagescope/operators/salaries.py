@@ -9,7 +9,7 @@ map-side, so a hot group is pre-aggregated before the shuffle).
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.attributes import experience_score as score_of
@@ -217,3 +217,21 @@ def annualized_salary_by_industry(postings: DataFrame, f: Filters | None = None)
         "YearlySalary", annualized(F.col("SalaryMid"), F.col("CompensationType")))
     return (yearly.groupBy("Industry").agg(*_stats(measure="YearlySalary"))
             .orderBy(F.desc("average"), "Industry"))
+
+
+def annualized_salary_by_role(yearly: DataFrame, f: Filters | None = None) -> DataFrame:
+    """Per job title, statistics of SalaryMid_Normalized, the yearly salary, highest mean first."""
+    return (apply_filters(yearly, f).groupBy("JobTitle").agg(*_stats(measure="SalaryMid_Normalized"))
+            .orderBy(F.desc("average"), "JobTitle"))
+
+
+def remote_pay_gap(yearly: DataFrame) -> DataFrame:
+    """Per role level and remote type, the median yearly salary and its gap to that of the level's on-site postings.
+
+    The gap is null for levels without on-site postings.
+    """
+    medians = (yearly.groupBy("RoleLevel", "RemoteType")
+               .agg(F.count(F.lit(1)).alias("postings"), F.median("SalaryMid_Normalized").alias("median_salary")))
+    on_site = F.max(F.when(F.col("RemoteType") == "On-site", F.col("median_salary"))).over(Window.partitionBy("RoleLevel"))
+    return (medians.withColumn("_on_site", on_site).withColumn("gap", F.col("median_salary") - F.col("_on_site"))
+            .withColumn("gap_pct", F.try_divide(F.lit(100.0) * F.col("gap"), F.col("_on_site"))).drop("_on_site"))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ..schemas import ROW
 from .filters import Filters, apply_filters
+from .salaries import year_month
 
 
 def skill_lists(skills_ordered: DataFrame) -> DataFrame:
@@ -74,6 +75,19 @@ def skill_pay_premium(postings: DataFrame, skills: DataFrame) -> DataFrame:
                     (mean_with - mean_without).alias("premium")))
 
 
+def skill_demand_trends(postings: DataFrame, skills: DataFrame) -> DataFrame:
+    """Per month and skill, the posting rows that ask for it and their share (percent) of the month's posting rows.
+
+    A posting row has a skill however often it is linked. Postings are counted by month and id before they meet their skills.
+    """
+    rows = postings.groupBy("PostingID", year_month().alias("YearMonth")).agg(F.count(F.lit(1)).alias("rows"))
+    asking = (skills.select("PostingID", F.col("Skills").alias("skill")).distinct().join(rows, "PostingID")
+              .groupBy("YearMonth", "skill").agg(F.sum("rows").alias("postings")))
+    months = postings.groupBy(year_month().alias("YearMonth")).agg(F.count(F.lit(1)).alias("_all"))
+    return asking.join(months, "YearMonth").select(
+        "YearMonth", "skill", "postings", (F.lit(100.0) * F.col("postings") / F.col("_all")).alias("share"))
+
+
 def highest_paying_skill(postings: DataFrame, skills: DataFrame,
                          f: Filters | None = None) -> DataFrame:
     """The skill whose postings have the highest mean SalaryMid (ties: smallest name)."""

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import benchmarking as bench
 from ..operators import filters as flt
-from ..operators import dashboard, features, kpis, quality, salaries, skills
+from ..operators import dashboard, employers, features, kpis, quality, salaries, skills
 from ..operators.curation import employer_offers as derive_offers
 from ..operators.filters import Filters
 from ..session import checkpointed, data_job_dir
@@ -182,6 +182,11 @@ def skill_pay_premium(spark: SparkSession, data_dir: str) -> DataFrame:
     return skills.skill_pay_premium(yearly, inputs.skills(spark, data_dir))
 
 
+def skill_demand_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly demand for every skill: postings that ask for it and their share of the month."""
+    return skills.skill_demand_trends(inputs.postings(spark, data_dir, employers=False, industries=False), inputs.skills(spark, data_dir))
+
+
 def publish_dashboard(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Every figure of the home and salary pages, for all industries and for each; written and read back."""
     out = output_dir or data_job_dir(spark, data_dir, "dashboard")
@@ -233,3 +238,19 @@ def annualized_salary_by_industry(spark: SparkSession, data_dir: str,
                                   f: Filters | None = None) -> DataFrame:
     """Per known industry, statistics of the yearly salary (hourly and monthly annualised)."""
     return salaries.annualized_salary_by_industry(inputs.postings(spark, data_dir, f, employers=False), f)
+
+
+def annualized_salary_by_role(spark: SparkSession, data_dir: str, f: Filters | None = None) -> DataFrame:
+    """Yearly-salary statistics per job title, hourly and yearly adverts on one scale."""
+    return salaries.annualized_salary_by_role(features.annualize_salary(inputs.postings(spark, data_dir, f, industries=False)), f)
+
+
+def remote_pay_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per role level, the median yearly salary of remote, hybrid and on-site postings."""
+    return salaries.remote_pay_gap(features.annualize_salary(inputs.postings(spark, data_dir, industries=False)))
+
+
+def employer_pay_position(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How every employer pays compared with other employers' postings of the same title and location."""
+    postings = inputs.postings_ordered(spark, data_dir, industries=False, carry=("company_id",))
+    return employers.employer_pay_position(features.annualize_salary(postings))

@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import schemas
-from ..operators import curation, history, quality, salary_records
-from ..session import data_job_dir
+from ..operators import curation, history, pay_repair, quality, salary_records, titles, vacancies
+from ..session import checkpointed, data_job_dir
 from ..sources import curated as store
 from ..sources import raw as rawsrc
 from ..sources import raw_csv
@@ -94,6 +94,43 @@ def advert_pay_history(spark: SparkSession, data_dir: str, output_dir: str | Non
     return spark.read.parquet(out)
 
 
+def merge_reposted_adverts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Vacancies, adverts posted again counted once; written and read back.
+
+    ``adverts`` beside them gives each PostingID its vacancy_id.
+    """
+    out = output_dir or data_job_dir(spark, data_dir, "merged_adverts")
+    adverts, merged = os.path.join(out, "adverts"), os.path.join(out, "vacancies")
+    store.write_table(vacancies.vacancy_adverts(inputs.postings_ordered(spark, data_dir, industries=False, carry=("company_id",))), adverts)
+    store.write_table(vacancies.vacancies(spark.read.parquet(adverts)), merged)
+    return spark.read.parquet(merged)
+
+
+def repair_yearly_pay(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """A plausible yearly salary for every advert that states pay, written and read back.
+
+    Adverts without one are set aside in ``unresolved``, the others are in ``repaired``. Logs the number of rows per correction.
+    """
+    out = output_dir or data_job_dir(spark, data_dir, "repaired_pay")
+    pay = checkpointed(pay_repair.repair_yearly_pay(inputs.landed_postings(spark, data_dir)))
+    repaired, unresolved = os.path.join(out, "repaired"), os.path.join(out, "unresolved")
+    store.write_table(pay.where("correction <> 'unresolved'"), repaired)
+    store.write_table(pay.where("correction = 'unresolved'"), unresolved)
+    for row in pay.groupBy("correction").count().collect():
+        LOG.info("%s: %d adverts", row["correction"], row["count"])
+    return spark.read.parquet(repaired).unionByName(spark.read.parquet(unresolved))
+
+
+def title_dictionary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Every spelling of a job title with its standard spelling, written and read back."""
+    out = output_dir or data_job_dir(spark, data_dir, "title_dictionary")
+    store.write_table(titles.title_dictionary(
+        postings=inputs.postings(spark, data_dir, industries=False).select("JobTitle"),
+        offers=rawsrc.read_table(spark, data_dir, "offer_submissions").select("role"),
+        requests=rawsrc.read_table(spark, data_dir, "estimate_requests").select("job_title")), out)
+    return spark.read.parquet(out)
+
+
 def salary_record_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per job, how often its adverts and its salary records disagree on pay."""
     return salary_records.reconcile(inputs.landed_postings(spark, data_dir), rawsrc.read_table(spark, data_dir, "job_salaries"))

@@ -21,18 +21,18 @@ def primary_industries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def postings_ordered(spark: SparkSession, data_dir: str, f: Filters | None = None,
-                     employers: bool = True, industries: bool = True) -> DataFrame:
+                     employers: bool = True, industries: bool = True, carry: tuple[str, ...] = ()) -> DataFrame:
     """Curated postings with ``_row`` and ``industry_id`` kept for ordering and joins.
 
     Without ``employers`` or ``industries`` those tables are not read and the columns
     that depend on them are missing, unless the filter ``f`` looks at one of them.
-    ``f`` is not applied here.
+    ``f`` is not applied here. ``carry`` names columns of the raw adverts to keep.
     """
     f = f or NO_FILTER
     return curation.curate_postings_ordered(
         landed_postings(spark, data_dir),
         rawsrc.read_table(spark, data_dir, "companies") if employers or f.experience_level else None,
-        primary_industries(spark, data_dir) if industries or f.industry else None)
+        primary_industries(spark, data_dir) if industries or f.industry else None, carry=carry)
 
 
 def postings(spark: SparkSession, data_dir: str, f: Filters | None = None,
