@@ -65,6 +65,15 @@ def test_phrases_the_sample_missed_are_found(spark, monkeypatch):
     assert phrases.collocations(docs.limit(0)).collect() == []
 
 
+def test_phrases_of_one_document_are_found_in_a_full_bitmap(spark, monkeypatch):
+    """Most phrases stand in a document outside the sample, and a small bitmap holds many of them by mistake."""
+    monkeypatch.setattr(phrases, "PART_BITS", 1 << 10)
+    monkeypatch.setattr(phrases, "MOST_BITS", 1 << 10)
+    rows = [("en", f"w{k} " * 40) for k in range(200)]
+    docs = spark.createDataFrame(rows, "lang string, text string")
+    assert sorted(tuple(r) for r in phrases.collocations(docs).collect()) == expected_collocations(rows, 2000, 30)
+
+
 VECTORS = "vec_id long, embedding array<float>"
 
 

@@ -1,15 +1,14 @@
 """Frequent phrases and how firmly their words belong together, per language.
 
-A first pass counts single words, and in a sample of the documents also the phrases
-that are worth proposing (Toivonen's method). A pass over all documents then counts,
-exactly, every phrase whose two parts, the phrase less its last or its first word, were
-proposed: the proposals and their negative border. A border phrase that turns out
-frequent was missed by the sample; it joins the proposals, and another pass counts
-what it makes possible. No phrase can be frequent unless both parts are, so the
-counts are complete once no such phrase is left.
-
-Proposals are held as a bitmap of hashes. A false hit in it only means that a
-phrase is counted in vain.
+Counting takes three passes over the texts. The first counts single words, and in a
+sample of the documents also longer phrases; it proposes what occurs often enough
+(Toivonen's method). The second counts every phrase whose two parts, the phrase less its
+last or its first word, were proposed. Both count hashes, so rare phrases, which
+are by far the most, are never spelled out. The third spells and counts, exactly, the phrases that
+the second found frequent, and those it passed over because the sample missed a part of
+them. No phrase can be frequent unless both parts are, so nothing frequent is left out.
+
+Hashes are held as bitmaps. A false hit in one only means that a phrase is counted in vain.
 """
 
 from __future__ import annotations
@@ -68,132 +67,110 @@ def _language_hashes(languages: list[str]) -> np.ndarray:
     return np.array([word_hashes.sequences(word_hashes.words(name.encode().hex()), 1).sum(dtype=np.uint64) for name in languages], np.uint64)
 
 
-def phrases_of(texts: list[str], languages: list[str], longest: int, extend, done=None) -> Iterator[tuple]:
-    """Phrases of 1 to ``longest`` words in ``texts`` as (languages, phrases, hashes, counts), shortest first.
+class Words:
+    """The words of some texts, in order: ``number`` of each among the distinct ones, and whether it is ``joined`` to the word before.
 
-    ``extend(hashes)`` tells which phrases may be parts of longer ones. Phrases both
-    of whose parts satisfy ``done(hashes)`` are left out.
+    Equal words of different languages are different words. By number there are ``spelling``, ``language`` and ``hashes``.
     """
-    encoded = [t.encode("utf-8", "surrogatepass") for t in texts]
-    data = np.frombuffer(b"\n".join(encoded).translate(_TABLE), np.uint8)
-    breaks = data == 10
-    inside = ~(breaks | (data == 32))
-    edges = np.flatnonzero(np.diff(inside, prepend=False, append=False))
-    starts, ends = edges[::2], edges[1::2]
-    if not len(starts):
-        return
-    offsets = np.concatenate(([0], np.cumsum(ends - starts))).astype(np.int32)
-    words = pa.Array.from_buffers(pa.string(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(data[inside])]).dictionary_encode()
-    names = pa.array(languages, pa.string()).dictionary_encode()
-    first_words = np.searchsorted(starts, np.cumsum([0] + [len(t) + 1 for t in encoded]))
-    language = np.repeat(names.indices.to_numpy(), np.diff(first_words))
-    joined = np.ones(len(starts) + 1, bool)  # whether a word continues the piece of the word before
-    joined[np.searchsorted(starts, np.flatnonzero(breaks))] = False
-    joined = joined[1:-1]
-
-    # Equal words of different languages are different words from here on.
-    word, keys = _numbered(words.indices.to_numpy().astype(np.int64) * len(names.dictionary) + language)
-    spelling, of_language = words.dictionary.take(pa.array(keys // len(names.dictionary))), names.dictionary.take(pa.array(keys % len(names.dictionary)))
-    hashes = _hashes(words.dictionary)[keys // len(names.dictionary)]
-    hashes = word_hashes.mix(hashes + _language_hashes(names.dictionary.to_pylist())[keys % len(names.dictionary)])
-    yield of_language, spelling, hashes, np.bincount(word)
-
-    # at[i]: number of the phrase that starts with word i, -1 if it can't be part of a longer one.
-    at, phrase, phrase_hashes, phrase_language = word, spelling, hashes, of_language
-    for length in range(2, longest + 1):
-        useful = extend(phrase_hashes)[at] & (at >= 0)
-        first = np.flatnonzero(useful[:-1] & useful[1:] & (joined if length == 2 else True))
-        if not len(first):
-            return
-        number, keys = _numbered(at[first].astype(np.int64) * len(spelling) + word[first + length - 1])
-        start, last = keys // len(spelling), keys % len(spelling)
-        wanted = np.ones(len(keys), bool)
-        if done is not None:
-            known = done(phrase_hashes)
-            wanted[number] = ~(known[at[first]] & known[at[first + 1]])
-        at = np.full(len(at), -1, np.int32)
-        at[first] = number
-        phrase = pc.binary_join_element_wise(phrase.take(pa.array(start)), spelling.take(pa.array(last)), " ")
-        phrase_hashes = word_hashes.mix(phrase_hashes[start] * _NEXT_WORD + hashes[last])
-        phrase_language = phrase_language.take(pa.array(start))
-        chosen = pa.array(wanted)
-        yield phrase_language.filter(chosen), phrase.filter(chosen), phrase_hashes[wanted], np.bincount(number)[wanted]
-
-
-def _portions(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[str], list[str], bool]]:
-    """Texts, languages and whether they are in the sample, about TEXT_AT_ONCE characters or one text at a time."""
-    waiting = {True: ([], []), False: ([], [])}
-    sizes = {True: 0, False: 0}
+
+    def __init__(self, texts: list[str], languages: list[str]):
+        encoded = [t.encode("utf-8", "surrogatepass") for t in texts]
+        data = np.frombuffer(b"\n".join(encoded).translate(_TABLE), np.uint8)
+        breaks = data == 10
+        inside = ~(breaks | (data == 32))
+        edges = np.flatnonzero(np.diff(inside, prepend=False, append=False))
+        starts, ends = edges[::2], edges[1::2]
+        offsets = np.concatenate(([0], np.cumsum(ends - starts))).astype(np.int32)
+        words = pa.Array.from_buffers(pa.string(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(data[inside])]).dictionary_encode()
+        names = pa.array(languages, pa.string()).dictionary_encode()
+        first_words = np.searchsorted(starts, np.cumsum([0] + [len(t) + 1 for t in encoded]))
+        language = np.repeat(names.indices.to_numpy(), np.diff(first_words))
+        self.joined = np.ones(len(starts) + 1, bool)
+        self.joined[np.searchsorted(starts, np.flatnonzero(breaks))] = False
+        self.joined[-1] = False
+        self.number, keys = _numbered(words.indices.to_numpy().astype(np.int64) * len(names.dictionary) + language)
+        word, language = keys // len(names.dictionary), keys % len(names.dictionary)
+        self.spelling, self.language = words.dictionary.take(pa.array(word)), names.dictionary.take(pa.array(language))
+        self.hashes = word_hashes.mix(_hashes(words.dictionary)[word] + _language_hashes(names.dictionary.to_pylist())[language])
+
+    def phrases(self, longest: int, proposed: Proposals | None = None, frequent: Proposals | None = None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Where phrases of 1 to ``longest`` words start, and their hashes, shortest first.
+
+        With ``proposed``, only phrases whose two parts it holds. With ``frequent`` as well, which holds
+        the frequent ones of these, it is all phrases that may be frequent: those, and phrases
+        with a part that was not proposed if both parts may be frequent.
+        """
+        starts, hashes = np.arange(len(self.number)), self.hashes[self.number]
+        counted = np.ones(len(starts), bool)  # whether ``frequent`` tells about the phrase
+        for length in range(1, longest + 1):
+            if frequent is not None:
+                kept = frequent.holds(hashes) | ~counted
+                starts, hashes, counted = starts[kept], hashes[kept], counted[kept]
+            yield starts, hashes
+            held = np.ones(len(starts), bool) if proposed is None else proposed.holds(hashes)
+            useful, known = np.zeros((2, len(self.number) + 1), bool)
+            useful[starts] = held if frequent is None else True
+            known[starts] = held & counted
+            longer = useful[starts] & useful[starts + 1]
+            if length == 1:
+                longer &= self.joined[starts + 1]
+            starts = starts[longer]
+            hashes = word_hashes.mix(hashes[longer] * _NEXT_WORD + self.hashes[self.number[starts + length]])
+            counted = known[starts] & known[starts + 1]
+
+
+def _portions(batches: Iterator[pa.RecordBatch]) -> Iterator[Words]:
+    """The words of about TEXT_AT_ONCE characters or one text at a time."""
+    texts, languages, size = [], [], 0
     for batch in batches:
-        for text, language, chosen in zip(*(batch.column(name) for name in ("text", "lang", "chosen"))):
-            text, chosen = text.as_py(), chosen.as_py()
-            texts, languages = waiting[chosen]
-            texts.append(text)
+        for text, language in zip(batch.column("text"), batch.column("lang")):
+            texts.append(text.as_py())
             languages.append(language.as_py())
-            sizes[chosen] += len(text)
-            if sizes[chosen] >= TEXT_AT_ONCE:
-                yield texts, languages, chosen
-                waiting[chosen], sizes[chosen] = ([], []), 0
-    for chosen, (texts, languages) in waiting.items():
-        if texts:
-            yield texts, languages, chosen
-
+            size += len(texts[-1])
+            if size >= TEXT_AT_ONCE:
+                yield Words(texts, languages)
+                texts, languages, size = [], [], 0
+    if texts:
+        yield Words(texts, languages)
 
-COUNTS = "lang string, phrase string, hash long, count long"
 
+def _hash_counts(texts: DataFrame, shortest: int, longest: int, least: int, proposed=None) -> DataFrame:
+    """The hashes of phrases of ``shortest`` to ``longest`` words that occur ``least`` times, see :meth:`Words.phrases`."""
+    def count(batches):
+        for words in _portions(batches):
+            for length, (_, hashes) in enumerate(words.phrases(longest, proposed and proposed.value), 1):
+                if length >= shortest:
+                    found = pa.array(hashes.view(np.int64)).value_counts()
+                    yield pa.record_batch({"hash": found.field("values"), "count": found.field("counts")})
 
-def _rows(language, phrase, hashes, counts) -> pa.RecordBatch:
-    size = len(counts)
-    column = lambda values, kind: pa.nulls(size, kind) if values is None else values
-    return pa.record_batch({"lang": column(language, pa.string()), "phrase": column(phrase, pa.string()),
-                            "hash": column(hashes, pa.int64()), "count": pa.array(counts.astype(np.int64))})
+    return texts.mapInArrow(count, "hash long, count long").groupBy("hash").agg(F.sum("count").alias("count")).where(F.col("count") >= least).select("hash")
 
 
-def _words_and_sample(longest: int):
-    """Counts of words; of all words of a language, as a null phrase; and of the sample's phrases, by hash alone."""
+def _spelled_counts(texts: DataFrame, longest: int, proposed, frequent) -> DataFrame:
+    """Exact counts of all phrases that may be frequent; and of all words of a language, as a null phrase."""
     def count(batches):
-        for texts, languages, chosen in _portions(batches):
-            for length, (language, phrase, hashes, counts) in enumerate(
-                    phrases_of(texts, languages, longest - 1 if chosen else 1, lambda h: np.ones(len(h), bool)), 1):
-                if length > 1:
-                    yield _rows(None, None, pa.array(hashes.view(np.int64)), counts)
-                    continue
-                yield _rows(language, phrase, None, counts)
-                names = language.dictionary_encode()
-                yield _rows(names.dictionary, None, None, np.bincount(names.indices.to_numpy(), counts))
-    return count
-
-
-def _longer(longest: int, proposals, before):
-    """Counts of every phrase of two words or more that ``proposals`` make possible and ``before`` did not."""
-    def count(batches):
-        for texts, languages, _ in _portions(batches):
-            found = phrases_of(texts, languages, longest, proposals.value.holds, before and before.value.holds)
-            for length, (language, phrase, _, counts) in enumerate(found, 1):
-                if length > 1 and len(counts):
-                    yield _rows(language, phrase, None, counts)
-    return count
-
-
-def _phrase_hashes(batches):
-    """The hashes that :func:`phrases_of` gives to phrases."""
-    for batch in batches:
-        if not len(batch):
-            continue
-        sizes = batch["phrase"].str.count(" ").to_numpy() + 1
-        numbers, names = pd.factorize(batch["lang"])
-        words = word_hashes.words("\n".join(batch["phrase"])) + np.repeat(_language_hashes(list(names))[numbers], sizes)
-        words, start = word_hashes.mix(words), np.cumsum(sizes) - sizes
-        found = words[start]
-        for k in range(1, sizes.max()):
-            more = np.flatnonzero(sizes > k)
-            found[more] = word_hashes.mix(found[more] * _NEXT_WORD + words[start[more] + k])
-        yield pd.DataFrame({"hash": found.view(np.int64)})
-
-
-def _add(proposals: Proposals, hashes: DataFrame) -> None:
-    """Set the bits of the column ``hash``. Tasks send finished parts of the bitmap, so the driver never sees the hashes."""
-    size = proposals.size
+        for words in _portions(batches):
+            totals = pa.Table.from_arrays([words.language, pa.array(np.bincount(words.number, minlength=len(words.language)))], ["lang", "count"]).group_by("lang").aggregate([("count", "sum")])
+            yield pa.record_batch({"lang": totals["lang"].combine_chunks(), "phrase": pa.nulls(len(totals), pa.string()), "count": totals["count_sum"].combine_chunks()})
+            before = np.zeros(len(words.number), np.int64)  # number of the phrase less its last word, by start
+            for length, (starts, _) in enumerate(words.phrases(longest, proposed.value, frequent.value), 1):
+                number, keys = _numbered(before[starts] * len(words.spelling) + words.number[starts + length - 1])
+                before[starts] = number
+                place = np.empty(len(keys), np.int64)
+                place[number] = starts
+                spelled = [words.spelling.take(pa.array(words.number[place + k])) for k in range(length)]
+                yield pa.record_batch({"lang": words.language.take(pa.array(words.number[place])), "phrase": pc.binary_join_element_wise(*spelled, " "),
+                                       "count": pa.array(np.bincount(number, minlength=len(keys)))})
+
+    return texts.mapInArrow(count, "lang string, phrase string, count long").groupBy("lang", "phrase").agg(F.sum("count").alias("count"))
+
+
+def _held(hashes: DataFrame) -> Proposals:
+    """A bitmap of the column ``hash``. Tasks send finished parts of it, so the driver never sees the hashes."""
+    hashes, size = checkpointed(hashes), PART_BITS
+    while size < min(MOST_BITS, BITS_EACH * hashes.count()):
+        size *= 2
+    proposals = Proposals(size)
     part = F.expr(f"cast((hash & {size - 1}) div {PART_BITS} as int)")
 
     def parts(batches):
@@ -210,6 +187,7 @@ def _add(proposals: Proposals, hashes: DataFrame) -> None:
     for row in dealt.mapInPandas(parts, "part int, bits binary").toLocalIterator():
         start = row["part"] * PART_BITS // 8
         proposals.bits[start:start + PART_BITS // 8] |= np.frombuffer(row["bits"], np.uint8)
+    return proposals
 
 
 def frequent_phrases(documents: DataFrame, least: int = 30, longest: int = LONGEST) -> DataFrame:
@@ -219,28 +197,14 @@ def frequent_phrases(documents: DataFrame, least: int = 30, longest: int = LONGE
     and count, exact and with overlaps; a row with a null phrase has the number of
     all words of its language. Null languages become ``und``.
     """
+    sent = documents.sparkSession.sparkContext.broadcast
+    texts = documents.where("text is not null").select("text", F.coalesce("lang", F.lit("und")).alias("lang"))
     # The sample only proposes, so whichever rows it takes, the counts are the same.
-    texts = documents.where("text is not null").select("text", F.coalesce("lang", F.lit("und")).alias("lang"), (F.rand(5) * SAMPLE_OF < 1).alias("chosen"))
-    summed = lambda rows: rows.groupBy("lang", "phrase", "hash").agg(F.sum("count").alias("count"))
-    first = checkpointed(summed(texts.mapInArrow(_words_and_sample(longest), COUNTS))
-                         .where((F.col("count") >= least) | F.col("phrase").isNull() & (F.col("hash").isNull() | (F.col("count") >= SAMPLE_LEAST))))
-    found = first.where("hash is null").select("lang", "phrase", "count")
-    proposed = found.where("phrase is not null").mapInPandas(_phrase_hashes, "hash long").union(first.where("hash is not null").select("hash"))
-    size = PART_BITS
-    while size < min(MOST_BITS, BITS_EACH * proposed.count()):
-        size *= 2
-    proposals, before = Proposals(size), None
-    _add(proposals, proposed)
-    while True:
-        sent = documents.sparkSession.sparkContext.broadcast(proposals)
-        counted = checkpointed(summed(texts.mapInArrow(_longer(longest, sent, before), COUNTS)).where(F.col("count") >= least).select("lang", "phrase", "count"))
-        found = found.union(counted)
-        grown = Proposals(size)
-        grown.bits |= proposals.bits
-        _add(grown, counted.where(F.size(F.split("phrase", " ")) < longest).mapInPandas(_phrase_hashes, "hash long"))
-        if (grown.bits == proposals.bits).all():
-            return found
-        proposals, before = grown, sent
+    sample = texts.where(F.rand(5) * SAMPLE_OF < 1)
+    words = checkpointed(_hash_counts(texts, 1, 1, least))
+    proposed = sent(_held(words.union(_hash_counts(sample, 2, longest - 1, SAMPLE_LEAST))))
+    frequent = sent(_held(words.union(_hash_counts(texts, 2, longest, least, proposed))))
+    return _spelled_counts(texts, longest, proposed, frequent).where(F.col("phrase").isNull() | (F.col("count") >= least))
 
 
 def _cuts(phrases: DataFrame, known: DataFrame) -> DataFrame:
