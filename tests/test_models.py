@@ -2,11 +2,13 @@
 
 
 import pytest
+from pyspark.ml.regression import RandomForestRegressionModel
 from pyspark.sql import functions as F
 
 from wagescope.operators import features as feat
 from wagescope.operators import models as mdl
 from wagescope.operators.predictions import salary_model_metrics, validate_predictions
+from wagescope.plans.modelling import Training
 
 
 def _postings(spark, n=240):
@@ -104,6 +106,28 @@ def test_forests_intervals_confidence_and_roundtrip(spark, assembled, tmp_path):
         assert all(v >= 0 for v in values) and abs(sum(values) - 1) < 1e-6 or sum(values) == 0
 
 
+def test_groups_of_trees_join_in_one_forest(spark, assembled, tmp_path):
+    df, _ = assembled
+    forest = mdl.train_salary_model(df, num_trees=25, max_depth=4)
+    assert forest.getNumTrees == len(forest.trees) == 25
+    assert len({tree.toDebugString.split("\n", 1)[1] for tree in forest.trees}) > 20      # each group has a sample of its own
+    assert abs(sum(forest.featureImportances.toArray()) - 1) < 1e-9
+    forest.write().save(str(tmp_path / "forest"))
+    again = RandomForestRegressionModel.load(str(tmp_path / "forest"))
+    for row in df.limit(20).collect():
+        mean = sum(tree.predict(row["feature_vector"]) for tree in forest.trees) / 25
+        assert abs(forest.predict(row["feature_vector"]) - mean) < 1e-6
+        assert again.predict(row["feature_vector"]) == forest.predict(row["feature_vector"])
+    types = mdl.train_compensation_model(feat.stratified_split(df), num_trees=25, max_depth=4)
+    assert types.getNumTrees == len(types.trees) == 25 and types.numClasses == 2
+
+
+def test_training_rows_lie_in_few_partitions(spark):
+    """Each partition sends statistics of every tree node."""
+    rows = spark.range(20_000).selectExpr("id as _row", "'train' as split")
+    assert Training._training_rows(rows).rdd.getNumPartitions() == 1
+
+
 def test_single_pay_type_still_trains(spark, assembled):
     df, _ = assembled
     yearly = feat.stratified_split(df.where("CompensationType = 'Yearly'"))
