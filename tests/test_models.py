@@ -128,6 +128,24 @@ def test_training_rows_lie_in_few_partitions(spark):
     assert Training._training_rows(rows).rdd.getNumPartitions() == 1
 
 
+def test_many_training_rows_still_lie_in_few_partitions(spark):
+    rows = spark.range(150_000).selectExpr("id as _row", "'train' as split")
+    assert Training._training_rows(rows).rdd.getNumPartitions() == 1
+
+
+def test_one_scoring_gives_metrics_and_predictions(spark, sf0001, tmp_path, monkeypatch):
+    """Applying a forest to every posting takes long, so the metrics are taken from the scores that are kept."""
+    applied = []
+    transform = RandomForestRegressionModel.transform
+    monkeypatch.setattr(RandomForestRegressionModel, "transform", lambda self, *a: applied.append(1) or transform(self, *a))
+    training = Training(spark, sf0001, num_trees=5, max_depth=4)
+    bundle, scored = training.fit_and_score(str(tmp_path))
+    assert len(applied) == 1 and scored.count() == training.postings.count()
+    again = salary_model_metrics(feat.train_test_split(training.salary_model.transform(training.assembled))).first().asDict()
+    assert bundle.metrics["salary_model"] == pytest.approx(again)
+    assert mdl.bundle_metadata(mdl.load_bundle(spark, str(tmp_path))) == mdl.bundle_metadata(bundle)
+
+
 def test_single_pay_type_still_trains(spark, assembled):
     df, _ = assembled
     yearly = feat.stratified_split(df.where("CompensationType = 'Yearly'"))
