@@ -1,5 +1,6 @@
 """Model invariants on a small made-up posting set where the title decides the pay type."""
 
+import statistics
 
 import pytest
 from pyspark.ml.regression import RandomForestRegressionModel
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from wagescope.operators import features as feat
 from wagescope.operators import models as mdl
 from wagescope.operators.predictions import salary_model_metrics, validate_predictions
+from wagescope.plans import modelling
 from wagescope.plans.modelling import Training
 
 
@@ -168,3 +170,28 @@ def test_capping_keeps_rows(spark):
     got = feat.cap_salary(feat.annualize_salary(df)).orderBy("PostingID").collect()
     assert [(r["SalaryMid_Normalized_Original"], r["SalaryMid_Normalized"]) for r in got] == [
         (5000, 20000), (600000, 400000), (None, None), (62400, 62400)]
+
+
+def test_a_query_that_trains_first_scores_once(spark, sf0001, tmp_path, monkeypatch):
+    """Training scores every posting, so what it returns is not curated and scored again."""
+    monkeypatch.setattr(modelling, "default_model_dir", lambda *a: str(tmp_path))
+    monkeypatch.setattr(modelling._modelled, "__defaults__", (5, 4))
+    applied = []
+    score = mdl.score
+    monkeypatch.setattr(mdl, "score", lambda *a: applied.append(1) or score(*a))
+    columns = ["PostingID", "prediction", "std", "class_confidence", "ConfidenceScore"]
+    rows = lambda df: sorted(map(tuple, df.select(columns).collect()))
+    trained = rows(modelling.confidence_score(spark, sf0001))
+    assert len(applied) == 1
+    assert trained == rows(modelling.confidence_score(spark, sf0001))       # by the models as they were saved
+
+
+def test_trees_of_the_spread_are_sent_once(spark, assembled):
+    """A single tree would be sent with every task; a forest of one tree is broadcast."""
+    df, _ = assembled
+    forest = mdl.train_salary_model(df, num_trees=12, max_depth=4)
+    scored = mdl.salary_intervals(forest, df, spread_trees=4)
+    assert "DecisionTreeRegressionModel" not in scored._jdf.queryExecution().optimizedPlan().toString()
+    for row in scored.limit(20).collect():
+        each = [forest.trees[i].predict(row["feature_vector"]) for i in (0, 3, 6, 9)]
+        assert row["std"] == pytest.approx(statistics.pstdev(each))
