@@ -186,6 +186,25 @@ def test_a_query_that_trains_first_scores_once(spark, sf0001, tmp_path, monkeypa
     assert trained == rows(modelling.confidence_score(spark, sf0001))       # by the models as they were saved
 
 
+@pytest.fixture
+def no_kept_models(tmp_path, monkeypatch):
+    """A folder without models, and forests of five small trees."""
+    monkeypatch.setattr(modelling, "default_model_dir", lambda *a: str(tmp_path))
+    monkeypatch.setattr(Training.__init__, "__defaults__", (5, 4))
+    monkeypatch.setattr(modelling._modelled, "__defaults__", (5, 4))
+
+
+def test_salary_intervals_train_only_the_salary_forest(spark, sf0001, no_kept_models, monkeypatch):
+    with monkeypatch.context() as patched:
+        patched.setattr(mdl, "train_compensation_model", lambda *a: pytest.fail("no pay type was asked for"))
+        rows = lambda: sorted(map(tuple, modelling.salary_intervals(spark, sf0001).collect()))
+        trained = rows()
+        patched.setattr(mdl, "train_salary_model", lambda *a: pytest.fail("the forest was kept"))
+        assert trained == rows()                                           # by the forest as it was saved
+    modelling.train_and_score(spark, sf0001, num_trees=5, max_depth=4)
+    assert trained == rows()                                               # the whole job grows the same forest
+
+
 def test_trees_of_the_spread_are_sent_once(spark, assembled):
     """A single tree would be sent with every task; a forest of one tree is broadcast."""
     df, _ = assembled
