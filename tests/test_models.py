@@ -205,6 +205,17 @@ def test_salary_intervals_train_only_the_salary_forest(spark, sf0001, no_kept_mo
     assert trained == rows()                                               # the whole job grows the same forest
 
 
+def test_pay_types_train_only_the_pay_type_forest(spark, sf0001, no_kept_models, monkeypatch):
+    with monkeypatch.context() as patched:
+        patched.setattr(mdl, "train_salary_model", lambda *a: pytest.fail("no salary was asked for"))
+        rows = lambda: sorted(map(tuple, modelling.predict_compensation_type(spark, sf0001).collect()))
+        trained = rows()
+        patched.setattr(mdl, "train_compensation_model", lambda *a: pytest.fail("the forest was kept"))
+        assert trained == rows()                                           # by the forest as it was saved
+    modelling.train_and_score(spark, sf0001, num_trees=5, max_depth=4)
+    assert trained == rows()                                               # the whole job grows the same forest
+
+
 def test_trees_of_the_spread_are_sent_once(spark, assembled):
     """A single tree would be sent with every task; a forest of one tree is broadcast."""
     df, _ = assembled
