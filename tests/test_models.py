@@ -1,5 +1,6 @@
 """Model invariants on a small made-up posting set where the title decides the pay type."""
 
+import json
 import statistics
 
 import pytest
@@ -216,6 +217,20 @@ def test_pay_types_train_only_the_pay_type_forest(spark, sf0001, no_kept_models,
     assert trained == rows()                                               # the whole job grows the same forest
 
 
+def test_top_features_score_nothing_and_train_only_what_is_missing(spark, sf0001, tmp_path, no_kept_models, monkeypatch):
+    modelling.predict_compensation_type(spark, sf0001)                     # keeps the pay-type forest
+    with monkeypatch.context() as patched:
+        patched.setattr(mdl, "train_compensation_model", lambda *a: pytest.fail("the forest was kept"))
+        patched.setattr(mdl, "score", lambda *a: pytest.fail("no scores were asked for"))
+        trained = modelling.top_features(spark, sf0001).collect()
+        patched.setattr(mdl, "train_salary_model", lambda *a: pytest.fail("the forest was kept"))
+        assert modelling.top_features(spark, sf0001).collect() == trained
+    written = json.loads(spark.read.text(str(tmp_path / "feature_importance")).first()[0])
+    assert written == [r.asDict() for r in trained]
+    modelling.train_and_score(spark, sf0001, num_trees=5, max_depth=4)
+    assert modelling.top_features(spark, sf0001).collect() == trained
+
+
 def test_trees_of_the_spread_are_sent_once(spark, assembled):
     """A single tree would be sent with every task; a forest of one tree is broadcast."""
     df, _ = assembled
