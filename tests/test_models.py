@@ -7,6 +7,7 @@ import pytest
 from pyspark.ml.regression import RandomForestRegressionModel
 from pyspark.sql import functions as F
 
+from wagescope.operators import curation
 from wagescope.operators import features as feat
 from wagescope.operators import models as mdl
 from wagescope.operators.predictions import salary_model_metrics, validate_predictions
@@ -231,6 +232,16 @@ def test_top_features_score_nothing_and_train_only_what_is_missing(spark, sf0001
     assert modelling.top_features(spark, sf0001).collect() == trained
 
 
+def test_new_postings_are_curated_once(spark, sf0001, tmp_path, no_kept_models, monkeypatch):
+    """Scores and the check of the written predictions use the same curated postings."""
+    expected = sorted(map(tuple, modelling.train_and_score(spark, sf0001, num_trees=5, max_depth=4).collect()))
+    curated = []
+    curate = curation.curate_postings_ordered
+    monkeypatch.setattr(curation, "curate_postings_ordered", lambda *a, **k: curated.append(1) or curate(*a, **k))
+    scored = modelling.score_new_postings(spark, sf0001, output_dir=str(tmp_path / "scored"))
+    assert len(curated) == 1 and sorted(map(tuple, scored.collect())) == expected
+
+
 def test_trees_of_the_spread_are_sent_once(spark, assembled):
     """A single tree would be sent with every task; a forest of one tree is broadcast."""
     df, _ = assembled
