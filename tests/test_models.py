@@ -2,6 +2,7 @@
 
 import json
 import statistics
+import threading
 
 import pytest
 from pyspark.ml.regression import RandomForestRegressionModel
@@ -242,6 +243,15 @@ def test_new_postings_are_curated_once(spark, sf0001, tmp_path, no_kept_models,
     assert len(curated) == 1 and sorted(map(tuple, scored.collect())) == expected
 
 
+def test_kept_models_are_loaded_while_postings_are_curated(spark, sf0001, no_kept_models, monkeypatch):
+    expected = sorted(map(tuple, modelling.generate_predictions(spark, sf0001).collect()))
+    both = threading.Barrier(2, timeout=30)
+    for owner, step in ((mdl, "load_bundle"), (curation, "curate_postings_ordered")):
+        run = getattr(owner, step)
+        monkeypatch.setattr(owner, step, lambda *a, run=run, **k: (both.wait(), run(*a, **k))[1])
+    assert sorted(map(tuple, modelling.generate_predictions(spark, sf0001).collect())) == expected
+
+
 def test_trees_of_the_spread_are_sent_once(spark, assembled):
     """A single tree would be sent with every task; a forest of one tree is broadcast."""
     df, _ = assembled
